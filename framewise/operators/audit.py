@@ -232,3 +232,56 @@ def compact_detection_table(df: DataFrame) -> DataFrame:
     map side before the shuffle.
     """
     return drop_header_rows(df).select(*ROW_IDENTITY).distinct()
+
+
+DERIVED_COLUMN_AUDIT_SQL = """
+WITH c AS (SELECT *, greatest(x_max::BIGINT - x_min, 1) AS ew, greatest(y_max::BIGINT - y_min, 1) AS eh
+           FROM staged_detections
+           WHERE x_min IS NOT NULL AND y_min IS NOT NULL AND x_max IS NOT NULL AND y_max IS NOT NULL
+             AND frame_width > 0 AND frame_height > 0),
+e AS (SELECT *, ew * eh AS ea, x_min + ew / 2.0 AS ecx, y_min + eh / 2.0 AS ecy FROM c),
+f AS (SELECT *, ea::DOUBLE / greatest(frame_width::BIGINT * frame_height, 1) AS er,
+             ecx / frame_width AS exn, ecy / frame_height AS eyn FROM e),
+g AS (SELECT *, (CASE WHEN eyn < 1/3 THEN 'top' WHEN eyn < 2/3 THEN 'middle' ELSE 'bottom' END)
+             || '-' || (CASE WHEN exn < 1/3 THEN 'left' WHEN exn < 2/3 THEN 'center' ELSE 'right' END)
+             AS epr FROM f),
+m AS (SELECT staging_file, line_no, detection_id, list_filter([
+        CASE WHEN width IS NULL OR width <> ew THEN 'width' END,
+        CASE WHEN height IS NULL OR height <> eh THEN 'height' END,
+        CASE WHEN area_pixels IS NULL OR area_pixels <> ea THEN 'area_pixels' END,
+        CASE WHEN bbox_area_ratio IS NULL OR isnan(bbox_area_ratio)
+               OR abs(bbox_area_ratio - er) > 1e-9 * greatest(abs(bbox_area_ratio), abs(er))
+             THEN 'bbox_area_ratio' END,
+        CASE WHEN center_x IS NULL OR isnan(center_x)
+               OR abs(center_x - ecx) > 1e-9 * greatest(abs(center_x), abs(ecx)) THEN 'center_x' END,
+        CASE WHEN center_y IS NULL OR isnan(center_y)
+               OR abs(center_y - ecy) > 1e-9 * greatest(abs(center_y), abs(ecy)) THEN 'center_y' END,
+        CASE WHEN center_x_norm IS NULL OR isnan(center_x_norm)
+               OR abs(center_x_norm - exn) > 1e-9 * greatest(abs(center_x_norm), abs(exn))
+             THEN 'center_x_norm' END,
+        CASE WHEN center_y_norm IS NULL OR isnan(center_y_norm)
+               OR abs(center_y_norm - eyn) > 1e-9 * greatest(abs(center_y_norm), abs(eyn))
+             THEN 'center_y_norm' END,
+        CASE WHEN position_region IS NULL OR position_region <> epr THEN 'position_region' END
+      ], lambda x: x IS NOT NULL) AS mismatched FROM g)
+SELECT * FROM m WHERE len(mismatched) > 0
+"""
+
+BATCH_NAME_COLLISIONS_SQL = """
+WITH n AS (SELECT DISTINCT
+             CASE WHEN regexp_matches(source_id, '^\\.*[^.].*\\.[^.]*$', 's')
+                  THEN regexp_extract(source_id, '^(\\.*[^.].*)\\.[^.]*$', 1, 's')
+                  ELSE source_id END AS stem, source_id
+           FROM staged_detections WHERE source_type = 'video' AND source_id IS NOT NULL)
+SELECT stem, COUNT(*) AS sources, list_sort(list(source_id)) AS source_ids
+FROM n GROUP BY stem HAVING COUNT(*) >= 2
+"""
+
+COMPACT_DETECTION_TABLE_SQL = """
+SELECT DISTINCT source_type, source_id, frame_number, class_id, class_name, confidence, x_min,
+       y_min, x_max, y_max, width, height, area_pixels, frame_width, frame_height,
+       bbox_area_ratio, center_x, center_y, center_x_norm, center_y_norm, position_region,
+       dominant_color_name, dom_r, dom_g, dom_b, timestamp_sec, ingestion_date, detection_id,
+       window_10s
+FROM detections WHERE class_name IS NOT NULL AND class_name <> 'class_name'
+"""

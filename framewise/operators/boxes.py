@@ -270,3 +270,56 @@ def roi_mean_color(boxes: DataFrame, frames: DataFrame) -> DataFrame:
             "dominant_color_name"
         ),
     )
+
+
+# DuckDB statements of the same results over the tables as views.
+
+EXPLODED_CTE_SQL = """
+ex AS (SELECT media_id, frame_number, CAST(i - 1 AS INTEGER) AS object_index,
+              boxes[i].x1 AS x1, boxes[i].y1 AS y1, boxes[i].x2 AS x2, boxes[i].y2 AS y2,
+              boxes[i].confidence AS confidence, boxes[i].class_id AS class_id
+       FROM detector_boxes, range(1, len(boxes) + 1) t(i))
+"""
+
+EXPLODE_BOXES_SQL = f"WITH {EXPLODED_CTE_SQL} SELECT * FROM ex"
+
+LABEL_CLASSES_SQL = f"""
+WITH {EXPLODED_CTE_SQL}
+SELECT ex.class_id,
+       CASE WHEN ex.class_id IS NULL THEN NULL
+            ELSE COALESCE(MIN(n.class_name), 'class_' || ex.class_id) END AS class_name,
+       COUNT(*) AS boxes, COUNT(DISTINCT (media_id, frame_number)) AS frames
+FROM ex LEFT JOIN class_names n ON ex.class_id = n.class_id
+GROUP BY ex.class_id
+"""
+
+UNKNOWN_CLASS_REPORT_SQL = f"""
+WITH {EXPLODED_CTE_SQL}
+SELECT class_id, 'class_' || class_id AS fallback_name, COUNT(*) AS boxes,
+       COUNT(DISTINCT (media_id, frame_number)) AS frames, COUNT(DISTINCT media_id) AS media
+FROM ex WHERE class_id IS NOT NULL AND class_id NOT IN (SELECT class_id FROM class_names)
+GROUP BY 1
+"""
+
+BOX_GEOMETRY_SQL = f"""
+WITH {EXPLODED_CTE_SQL},
+c AS (SELECT ex.media_id, ex.frame_number, object_index,
+             TRY_CAST(trunc(x1) AS INTEGER) AS x_min, TRY_CAST(trunc(y1) AS INTEGER) AS y_min,
+             TRY_CAST(trunc(x2) AS INTEGER) AS x_max, TRY_CAST(trunc(y2) AS INTEGER) AS y_max,
+             f.frame_width AS w, f.frame_height AS h
+      FROM ex JOIN frames f ON ex.media_id = f.media_id AND ex.frame_number = f.frame_number),
+s AS (SELECT *, greatest(x_max::BIGINT - x_min, 1)::INTEGER AS width,
+             greatest(y_max::BIGINT - y_min, 1)::INTEGER AS height FROM c),
+t AS (SELECT *, (width::BIGINT * height)::INTEGER AS area_pixels,
+             x_min + width / 2.0 AS center_x, y_min + height / 2.0 AS center_y FROM s),
+u AS (SELECT *, area_pixels::DOUBLE / greatest(w::BIGINT * h, 1) AS bbox_area_ratio,
+             center_x / w AS center_x_norm, center_y / h AS center_y_norm FROM t)
+SELECT media_id, frame_number, object_index, x_min, y_min, x_max, y_max, width, height,
+       area_pixels, bbox_area_ratio, center_x, center_y, center_x_norm, center_y_norm,
+       CASE WHEN center_x_norm IS NULL OR center_y_norm IS NULL THEN NULL ELSE
+       (CASE WHEN center_y_norm < 1/3 THEN 'top' WHEN center_y_norm < 2/3 THEN 'middle'
+             ELSE 'bottom' END) || '-' ||
+       (CASE WHEN center_x_norm < 1/3 THEN 'left' WHEN center_x_norm < 2/3 THEN 'center'
+             ELSE 'right' END) END AS position_region
+FROM u
+"""

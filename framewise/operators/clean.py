@@ -201,3 +201,75 @@ def bad_row_files(df: DataFrame, kept: DataFrame | None = None) -> DataFrame:
         F.col("null_frame_rows").cast("bigint"),
         F.col("null_time_rows").cast("bigint"),
     )
+
+
+# DuckDB statements of the same results over the table `staged_detections`.
+
+_PASSES_NULL_SQL = (
+    "source_type IS NOT NULL AND source_id IS NOT NULL AND class_id IS NOT NULL "
+    "AND class_name IS NOT NULL AND confidence IS NOT NULL AND NOT isnan(confidence) "
+    "AND detection_id IS NOT NULL"
+)
+_PASSES_CONF_SQL = "confidence >= 0 AND confidence <= 1"
+_PASSES_BOX_SQL = "x_min >= 0 AND y_min >= 0 AND x_max > x_min AND y_max > y_min"
+
+CLEANED_CTE_SQL = f"""
+nk AS (SELECT * FROM staged_detections WHERE {_PASSES_NULL_SQL}),
+rej AS (SELECT DISTINCT staging_file FROM nk WHERE frame_number IS NULL),
+fl AS (SELECT * FROM nk WHERE {_PASSES_CONF_SQL} AND {_PASSES_BOX_SQL}),
+dd AS (SELECT * FROM fl QUALIFY row_number() OVER (
+         PARTITION BY staging_file, detection_id ORDER BY line_no) = 1),
+cleaned AS (SELECT * FROM dd WHERE staging_file NOT IN (SELECT staging_file FROM rej))
+"""
+
+DROP_NULL_KEYS_SQL = f"SELECT * FROM staged_detections WHERE {_PASSES_NULL_SQL}"
+
+FILTER_CONFIDENCE_SQL = (
+    "SELECT * FROM staged_detections WHERE confidence IS NOT NULL AND NOT isnan(confidence) "
+    f"AND {_PASSES_CONF_SQL}"
+)
+
+FILTER_VALID_BOXES_SQL = f"SELECT * FROM staged_detections WHERE {_PASSES_BOX_SQL}"
+
+DEDUP_DETECTIONS_SQL = """
+SELECT * FROM staged_detections WHERE detection_id IS NULL
+UNION ALL
+SELECT * FROM staged_detections WHERE detection_id IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY staging_file, detection_id ORDER BY line_no) = 1
+"""
+
+SPLIT_BY_SOURCE_TYPE_SQL = (
+    "SELECT * FROM staged_detections WHERE source_type IN ('image', 'video')"
+)
+
+CLEAN_DETECTIONS_SQL = f"WITH {CLEANED_CTE_SQL} SELECT * FROM cleaned"
+
+BAD_ROW_FILES_SQL = f"""
+WITH {CLEANED_CTE_SQL},
+a AS (SELECT staging_file, COUNT(*) FILTER (WHERE frame_number IS NULL) AS null_frame_rows
+      FROM nk GROUP BY 1),
+b AS (SELECT staging_file, COUNT(*) FILTER (WHERE source_type = 'video'
+        AND (timestamp_sec IS NULL OR isnan(timestamp_sec))) AS null_time_rows FROM dd GROUP BY 1)
+SELECT staging_file, COALESCE(a.null_frame_rows, 0) AS null_frame_rows,
+       COALESCE(b.null_time_rows, 0) AS null_time_rows
+FROM a FULL JOIN b USING (staging_file)
+WHERE COALESCE(a.null_frame_rows, 0) > 0 OR COALESCE(b.null_time_rows, 0) > 0
+"""
+
+CLEANING_REPORT_SQL = f"""
+WITH s AS (SELECT *, CASE WHEN NOT ({_PASSES_NULL_SQL}) THEN 1
+                          WHEN NOT ({_PASSES_CONF_SQL}) THEN 2
+                          WHEN NOT COALESCE({_PASSES_BOX_SQL}, false) THEN 3 ELSE 0 END AS st
+           FROM staged_detections),
+d AS (SELECT staging_file, COUNT(*) AS dup FROM (
+        SELECT staging_file, row_number() OVER (PARTITION BY staging_file, detection_id
+               ORDER BY line_no) AS rk FROM s WHERE st = 0) WHERE rk > 1 GROUP BY 1),
+c AS (SELECT staging_file, COUNT(*) AS rows_in,
+             COUNT(*) FILTER (WHERE st = 1) AS dropped_null_key,
+             COUNT(*) FILTER (WHERE st = 2) AS dropped_confidence,
+             COUNT(*) FILTER (WHERE st = 3) AS dropped_box FROM s GROUP BY 1)
+SELECT c.staging_file, rows_in, dropped_null_key, dropped_confidence, dropped_box,
+       COALESCE(dup, 0) AS dropped_duplicate,
+       rows_in - dropped_null_key - dropped_confidence - dropped_box - COALESCE(dup, 0) AS rows_out
+FROM c LEFT JOIN d USING (staging_file)
+"""

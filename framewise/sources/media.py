@@ -218,3 +218,69 @@ def video_window_coverage(
             "active_share", F.col("active_frames").cast("double") / F.col("frames").cast("double")
         )
     )
+
+
+# DuckDB statements of the same results over the tables as views.
+
+_IMAGE_OK_SQL = (
+    "NOT is_dir AND folder = 'images' AND (suffix(lower(file_name), '.jpg') "
+    "OR suffix(lower(file_name), '.jpeg') OR suffix(lower(file_name), '.png'))"
+)
+_VIDEO_OK_SQL = (
+    "NOT is_dir AND folder = 'videos' AND (suffix(lower(file_name), '.mp4') "
+    "OR suffix(lower(file_name), '.avi') OR suffix(lower(file_name), '.mov') "
+    "OR suffix(lower(file_name), '.mkv'))"
+)
+_FPS_SQL = (
+    "CASE WHEN container_fps > 0 AND NOT isnan(container_fps) THEN container_fps ELSE 25.0 END"
+)
+
+SCAN_IMAGES_SQL = (
+    f"SELECT media_id, file_name, size_bytes, modified_at FROM media_files WHERE {_IMAGE_OK_SQL}"
+)
+SCAN_VIDEOS_SQL = (
+    f"SELECT media_id, file_name, size_bytes, modified_at FROM media_files WHERE {_VIDEO_OK_SQL}"
+)
+
+READ_IMAGE_FRAMES_SQL = f"""
+SELECT m.media_id, 'image' AS source_type, m.file_name AS source_id, 0 AS frame_number,
+       f.frame_width, f.frame_height, f.channels, 0.0::DOUBLE AS timestamp_sec
+FROM media_files m JOIN frames f USING (media_id) WHERE {_IMAGE_OK_SQL}
+"""
+
+EXPLODE_VIDEO_FRAMES_SQL = f"""
+SELECT m.media_id, 'video' AS source_type, m.file_name AS source_id, f.frame_number,
+       {_FPS_SQL} AS fps, f.frame_number / ({_FPS_SQL}) AS timestamp_sec,
+       f.frame_width, f.frame_height
+FROM media_files m JOIN frames f USING (media_id) WHERE {_VIDEO_OK_SQL}
+"""
+
+MEDIA_DECODE_REPORT_SQL = f"""
+WITH acc AS (SELECT media_id, 'image' AS source_type, file_name, NULL::INTEGER AS declared_frames
+             FROM media_files WHERE {_IMAGE_OK_SQL}
+             UNION ALL
+             SELECT media_id, 'video', file_name, declared_frames FROM media_files
+             WHERE {_VIDEO_OK_SQL}),
+d AS (SELECT media_id, COUNT(*) AS n FROM frames GROUP BY 1),
+b AS (SELECT media_id, COUNT(*) FILTER (WHERE len(boxes) > 0) AS fb, SUM(len(boxes)) AS nb
+      FROM detector_boxes GROUP BY 1)
+SELECT acc.media_id, source_type, file_name, declared_frames, COALESCE(d.n, 0) AS decoded_frames,
+       COALESCE(b.fb, 0) AS frames_with_boxes, COALESCE(b.nb, 0)::BIGINT AS boxes,
+       CASE WHEN COALESCE(d.n, 0) = 0 THEN 'unreadable'
+            WHEN source_type = 'video' AND declared_frames IS NOT NULL
+                 AND COALESCE(d.n, 0) < declared_frames THEN 'cut_short'
+            ELSE 'ok' END AS status
+FROM acc LEFT JOIN d USING (media_id) LEFT JOIN b USING (media_id)
+"""
+
+VIDEO_WINDOW_COVERAGE_SQL = f"""
+WITH v AS (SELECT m.media_id, m.file_name AS source_id, f.frame_number,
+                  CAST(floor(f.frame_number / ({_FPS_SQL}) / 10) AS INTEGER) AS window_10s
+           FROM media_files m JOIN frames f USING (media_id) WHERE {_VIDEO_OK_SQL})
+SELECT v.media_id, source_id, window_10s, COUNT(*) AS frames,
+       COUNT(*) FILTER (WHERE len(b.boxes) > 0) AS active_frames,
+       COALESCE(SUM(len(b.boxes)), 0)::BIGINT AS boxes,
+       COUNT(*) FILTER (WHERE len(b.boxes) > 0) / COUNT(*) AS active_share
+FROM v LEFT JOIN detector_boxes b USING (media_id, frame_number)
+GROUP BY 1, 2, 3
+"""
