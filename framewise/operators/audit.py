@@ -231,7 +231,8 @@ def compact_detection_table(df: DataFrame) -> DataFrame:
     The distinct runs as a partial aggregate, so copies are combined on the
     map side before the shuffle.
     """
-    return drop_header_rows(df).select(*ROW_IDENTITY).distinct()
+    columns = [c for c in ROW_IDENTITY if c in df.columns]
+    return drop_header_rows(df).select(*columns).distinct()
 
 
 DERIVED_COLUMN_AUDIT_SQL = """

@@ -45,17 +45,30 @@ def register_detection_table(
     return spark.table(f"{database}.{table}")
 
 
+CSV_TABLE_WRITE = {
+    "header": "false",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+
+
 def compact_table(
-    spark: SparkSession, table_name: str, new_location_root: str
+    spark: SparkSession, table_name: str, new_location_root: str, file_format: str = "csv"
 ) -> DataFrame:
     """Rewrite a published table without header rows and with replayed copies collapsed.
 
-    The compacted rows are written to a fresh folder first; only after that
-    write has committed is the table pointed at it, so readers never see a
-    half-written table. The old files are left in place.
+    The compacted rows are written, in the table's own file format and column
+    order, to a fresh folder first; only after that write has committed is the
+    table pointed at it, so readers never see a half-written table. The old
+    files are left in place.
     """
     target = f"{new_location_root.rstrip('/')}/compacted-{uuid.uuid4().hex[:12]}"
-    compact_detection_table(spark.table(table_name)).write.parquet(target)
+    compacted = compact_detection_table(spark.table(table_name))
+    writer = compacted.write.format(file_format)
+    if file_format == "csv":
+        writer = writer.options(**CSV_TABLE_WRITE)
+    writer.save(target)
     spark.sql(f"ALTER TABLE {table_name} SET LOCATION '{target}'")
     spark.catalog.refreshTable(table_name)
     return spark.table(table_name)
