@@ -3,7 +3,7 @@ late arrivals, derived columns that disagree with their corners, replays."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from framewise.functions.geometry import geometry_columns
@@ -132,7 +132,12 @@ def derived_column_audit(staged: DataFrame) -> DataFrame:
 
 
 def _row_group_key() -> Column:
-    """A 128-bit key of the published row's 29 values; nulls compare equal."""
+    """A 128-bit key of a published row's 29 values; nulls compare equal.
+
+    Two different rows share a key with probability about n^2 / 2^129, far
+    below any hardware error rate, and the key lets the first shuffle carry
+    one short string instead of 29 columns.
+    """
     values = [F.col(c) for c in ROW_IDENTITY]
     return F.concat(short_hash(*values), short_hash(F.lit("fw"), *values))
 
@@ -140,32 +145,38 @@ def _row_group_key() -> Column:
 def table_replay_report(df: DataFrame) -> DataFrame:
     """Batch files with data rows that also appear in another batch file.
 
-    Rows are grouped by their full value (29 columns). For other_files, groups
-    are first collapsed to their distinct set of files, identified by an
-    order-independent hash, so a group of many identical copies costs one
-    set, and pairs are formed only between files of one distinct set.
+    Rows are keyed by their full value (29 columns) on the map side and
+    counted per (key, file). Per key, a window gives the number of files and
+    an order-independent signature of that set of files; for other_files,
+    keys are collapsed to their distinct file sets first, so a huge group of
+    identical copies costs one set, and pairs are formed only between the
+    files of one distinct set.
     """
-    data = drop_header_rows(df)
-    per_file = data.groupBy(*ROW_IDENTITY, "batch_file").agg(F.count(F.lit(1)).alias("n"))
-    per_file = per_file.select(_row_group_key().alias("g"), "batch_file", "n")
-    file_hash = F.xxhash64("batch_file")
-    groups = per_file.groupBy("g").agg(
-        F.count(F.lit(1)).alias("k"),
-        F.sum(file_hash.cast("decimal(38,0)")).alias("h1"),
-        F.sum(F.xxhash64(F.lit("fw"), "batch_file").cast("decimal(38,0)")).alias("h2"),
+    per_file = (
+        drop_header_rows(df)
+        .select(_row_group_key().alias("g"), "batch_file")
+        .groupBy("g", "batch_file")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    by_key = Window.partitionBy("g")
+    tagged = per_file.select(
+        "batch_file",
+        "n",
+        F.count(F.lit(1)).over(by_key).alias("k"),
+        F.concat_ws(
+            ":",
+            F.count(F.lit(1)).over(by_key),
+            F.sum(F.xxhash64("batch_file").cast("decimal(38,0)")).over(by_key),
+            F.sum(F.xxhash64(F.lit("fw"), "batch_file").cast("decimal(38,0)")).over(by_key),
+        ).alias("s"),
     )
-    tagged = per_file.join(groups, on="g")
     rows = tagged.groupBy("batch_file").agg(
         F.sum("n").cast("bigint").alias("rows"),
         F.sum(F.when(F.col("k") >= 2, F.col("n")).otherwise(0)).cast("bigint").alias(
             "replayed_rows"
         ),
     )
-    sets = (
-        tagged.where(F.col("k") >= 2)
-        .select(F.concat_ws(":", "k", "h1", "h2").alias("s"), "batch_file")
-        .distinct()
-    )
+    sets = tagged.where(F.col("k") >= 2).select("s", "batch_file").distinct()
     pairs = (
         sets.alias("a")
         .join(sets.alias("b"), on="s")
