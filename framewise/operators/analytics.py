@@ -447,3 +447,24 @@ FROM (SELECT source_id, COUNT(DISTINCT ingestion_date) AS runs,
 LEFT JOIN (SELECT source_id, COUNT(*) FILTER (WHERE dates >= 2) AS several FROM i GROUP BY 1) m
   ON s.source_id IS NOT DISTINCT FROM m.source_id
 """
+
+
+def confidence_profile_per_class(df: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Per class: detections, mean, smallest and largest confidence, approximate median.
+
+    NaN confidences are left out of the statistics. The median comes from
+    Spark's percentile sketch; its rank error is at most 1 / accuracy of the
+    class's count.
+    """
+    c = F.when(~F.isnan("confidence"), F.col("confidence"))
+    return (
+        drop_header_rows(df)
+        .groupBy("class_name")
+        .agg(
+            F.count(F.lit(1)).alias("detections"),
+            F.avg(c).alias("mean_confidence"),
+            F.min(c).alias("min_confidence"),
+            F.max(c).alias("max_confidence"),
+            F.percentile_approx(c, 0.5, accuracy).alias("median_confidence"),
+        )
+    )

@@ -147,10 +147,16 @@ def cleaning_report(df: DataFrame) -> DataFrame:
         .when(~passes_box, F.lit(3))
         .otherwise(F.lit(0))
     )
-    flagged = df.select(FILE, ORDER, "detection_id", stage.alias("_stage"))
-    survivors = flagged.where("_stage = 0").withColumn("_rank", first_copy_rank())
-    duplicates = survivors.where("_rank > 1").groupBy(FILE).agg(
-        F.count(F.lit(1)).alias("dropped_duplicate")
+    flagged = df.select(FILE, "detection_id", stage.alias("_stage"))
+    # Every copy after the first of an id in a file is a duplicate: per group,
+    # its size minus one. Both steps are partial aggregates, so a hot id is
+    # combined before the shuffle.
+    duplicates = (
+        flagged.where("_stage = 0")
+        .groupBy(FILE, "detection_id")
+        .agg(F.count(F.lit(1)).alias("_copies"))
+        .groupBy(FILE)
+        .agg(F.sum(F.col("_copies") - 1).cast("bigint").alias("dropped_duplicate"))
     )
     counts = flagged.groupBy(FILE).agg(
         F.count(F.lit(1)).alias("rows_in"),

@@ -111,6 +111,10 @@ def rerun_overlap_per_source_job(spark: SparkSession, table_dir: str) -> DataFra
     return analytics.rerun_overlap_per_source(_detections(spark, table_dir))
 
 
+def confidence_profile_per_class_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    return analytics.confidence_profile_per_class(_detections(spark, table_dir))
+
+
 def table_replay_report_job(spark: SparkSession, table_dir: str) -> DataFrame:
     return audit.table_replay_report(_detections(spark, table_dir))
 

@@ -132,3 +132,29 @@ def test_approx_sources_within_error(spark, sf001):
     assert approx.keys() == exact.keys()
     for name, n in exact.items():
         assert abs(approx[name] - n) <= 0.15 * n
+
+
+def test_confidence_profile_against_direct_statistics(spark, sf001):
+    import duckdb
+
+    profile = {r["class_name"]: r for r in jobs.confidence_profile_per_class_job(spark, sf001).collect()}
+    con = duckdb.connect()
+    path = os.path.join(sf001, "detections.parquet")
+    rows = con.execute(
+        f"""SELECT class_name, COUNT(*), AVG(CASE WHEN isnan(confidence) THEN NULL ELSE confidence END),
+                   list(confidence ORDER BY confidence) FILTER (WHERE NOT isnan(confidence))
+            FROM read_parquet('{path}')
+            WHERE class_name IS NOT NULL AND class_name <> 'class_name' GROUP BY 1"""
+    ).fetchall()
+    assert set(profile) == {r[0] for r in rows}
+    for name, count, mean, values in rows:
+        got = profile[name]
+        assert got["detections"] == count
+        values = [v for v in (values or []) if v is not None]
+        if not values:
+            assert got["median_confidence"] is None
+            continue
+        assert got["mean_confidence"] == pytest.approx(mean)
+        assert got["min_confidence"] == values[0] and got["max_confidence"] == values[-1]
+        rank = sum(1 for v in values if v <= got["median_confidence"])
+        assert abs(rank - len(values) / 2) <= max(1, len(values) / 1000) + 1
