@@ -1,4 +1,4 @@
-"""The detector contract, and a small pixel-rule detector that meets it.
+"""The detector interface, and a small pixel-rule detector that implements it.
 
 A detector factory `make_detector()` returns an object with `names` (class id
 to name) and a call `detect(frame)` from a height x width x 3 B,G,R uint8

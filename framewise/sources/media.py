@@ -284,3 +284,73 @@ SELECT v.media_id, source_id, window_10s, COUNT(*) AS frames,
 FROM v LEFT JOIN detector_boxes b USING (media_id, frame_number)
 GROUP BY 1, 2, 3
 """
+
+
+DECODED_FRAME_DDL = (
+    "media_id long, frame_number int, fps double, frame_width int, frame_height int, "
+    "channels int, pixels binary"
+)
+
+
+def video_segments(videos: DataFrame, segment_frames: int | None = None) -> DataFrame:
+    """(media_id, path, start, stop) work units for decoding.
+
+    With `segment_frames` and a known declared_frames, a video is split into
+    segments of that many frames so that one long video spreads over many
+    tasks; otherwise it is one unit from frame 0 to the end (stop null).
+    """
+    declared = F.col("declared_frames")
+    if segment_frames:
+        starts = F.when(
+            declared.isNotNull() & (declared > 0),
+            F.sequence(F.lit(0), declared - 1, F.lit(segment_frames)),
+        ).otherwise(F.array(F.lit(0)))
+        units = videos.select("media_id", "path", declared, F.explode(starts).alias("start"))
+        stop = F.when(declared.isNotNull() & (declared > 0), F.col("start") + segment_frames)
+        return units.select("media_id", "path", "start", stop.alias("stop"))
+    return videos.select("media_id", "path", F.lit(0).alias("start"), F.lit(None).cast("int").alias("stop"))
+
+
+def decode_videos(videos: DataFrame, decoder, segment_frames: int | None = None,
+                  frames_per_batch: int = 16) -> DataFrame:
+    """One row per decoded frame of each video, numbered from 0, with its fps.
+
+    `videos` holds media_id, path and declared_frames. `decoder(path, start,
+    stop)` returns (fps, iterator of height x width x channels uint8 arrays for
+    frames start, start + 1, ...), stopping at stop or at the first frame it
+    cannot read, or None when the file cannot be opened. Work units are
+    spread across tasks by media and segment, and frames leave the worker in
+    small Arrow batches. Segments match one sequential decode when read
+    failures are terminal, as in a clip cut short.
+    """
+    import pandas as pd
+
+    def run(batches):
+        for units in batches:
+            for mid, path, start, stop in zip(
+                units["media_id"], units["path"], units["start"], units["stop"]
+            ):
+                stop = None if pd.isna(stop) else int(stop)
+                opened = decoder(path, int(start), stop)
+                if opened is None:
+                    continue
+                fps, frames = opened
+                rows = []
+                for offset, frame in enumerate(frames):
+                    h, w = frame.shape[:2]
+                    c = 1 if frame.ndim == 2 else frame.shape[2]
+                    rows.append((int(mid), int(start) + offset, float(fps), int(w), int(h), int(c),
+                                 frame.tobytes()))
+                    if len(rows) >= frames_per_batch:
+                        yield pd.DataFrame(rows, columns=_DECODED_COLUMNS)
+                        rows = []
+                if rows:
+                    yield pd.DataFrame(rows, columns=_DECODED_COLUMNS)
+
+    units = video_segments(videos, segment_frames).repartition("media_id", "start")
+    return units.mapInPandas(run, DECODED_FRAME_DDL)
+
+
+_DECODED_COLUMNS = [
+    "media_id", "frame_number", "fps", "frame_width", "frame_height", "channels", "pixels"
+]

@@ -157,3 +157,38 @@ def test_grey_and_alpha_frames(spark, channels):
         px = bytes([1, 2, 3, 255] * 6)
         want = (6, 3, 2, 1)
     assert region_mean(px, w, h, channels, {"x1": 0.0, "y1": 0.0, "x2": 3.0, "y2": 2.0}) == want
+
+
+def test_decode_videos_whole_and_segmented(spark):
+    from framewise.sources.media import decode_videos
+
+    def _stack_decoder(path, start, stop):
+        """Reads a test clip stored as a NumPy stack; a broken file cannot be opened."""
+        import numpy
+
+        try:
+            stack = numpy.load(path, mmap_mode="r")
+        except (OSError, ValueError):
+            return None
+        end = len(stack) if stop is None else min(stop, len(stack))
+        return 30.0, (numpy.asarray(stack[i]) for i in range(start, end))
+
+    folder = tempfile.mkdtemp(prefix="framewise-clips-")
+    rng = np.random.default_rng(3)
+    full = rng.integers(0, 256, size=(23, 4, 5, 3), dtype=np.uint8)
+    np.save(os.path.join(folder, "long.npy"), full)
+    np.save(os.path.join(folder, "short.npy"), full[:5])  # cut short: declares 9
+    with open(os.path.join(folder, "broken.npy"), "wb") as fh:
+        fh.write(b"not a clip")  # deliberately unreadable file for the test
+    videos = spark.createDataFrame(
+        [(1, os.path.join(folder, "long.npy"), 23), (2, os.path.join(folder, "short.npy"), 9),
+         (3, os.path.join(folder, "broken.npy"), 4), (4, os.path.join(folder, "gone.npy"), None)],
+        "media_id long, path string, declared_frames int",
+    )
+    whole = decode_videos(videos, _stack_decoder)
+    split = decode_videos(videos, _stack_decoder, segment_frames=4)
+    assert whole.exceptAll(split).count() == 0 and split.exceptAll(whole).count() == 0
+    counts = {r["media_id"]: r["count"] for r in whole.groupBy("media_id").count().collect()}
+    assert counts == {1: 23, 2: 5}
+    row = whole.where("media_id = 1 AND frame_number = 17").first()
+    assert bytes(row["pixels"]) == full[17].tobytes() and row["fps"] == 30.0
