@@ -31,11 +31,13 @@ def drop_header_rows(df: DataFrame) -> DataFrame:
 
 
 def is_class(name: str) -> Column:
-    return F.coalesce(F.col("class_name") == name, F.lit(False))
+    """class_name equals the name exactly; a plain comparison, so scans can push it down."""
+    return F.col("class_name") == name
 
 
 def is_video() -> Column:
-    return F.coalesce(F.col("source_type") == "video", F.lit(False))
+    """source_type is exactly 'video'."""
+    return F.col("source_type") == "video"
 
 
 def objects_per_class(df: DataFrame) -> DataFrame:

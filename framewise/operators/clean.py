@@ -40,18 +40,17 @@ def confidence_rule() -> Column:
 
 def box_rule() -> Column:
     """x_min >= 0, y_min >= 0, x_max > x_min, y_max > y_min on stored ints; nulls fail."""
-    cond = (
+    return (
         (F.col("x_min") >= 0)
         & (F.col("y_min") >= 0)
         & (F.col("x_max") > F.col("x_min"))
         & (F.col("y_max") > F.col("y_min"))
     )
-    return F.coalesce(cond, F.lit(False))
 
 
 def source_type_rule() -> Column:
     """source_type is exactly 'image' or 'video'."""
-    return F.coalesce(F.col("source_type").isin("image", "video"), F.lit(False))
+    return F.col("source_type").isin("image", "video")
 
 
 def missing_time() -> Column:
@@ -138,9 +137,10 @@ def cleaning_report(df: DataFrame) -> DataFrame:
 
     File rejection is not applied here.
     """
-    passes_null = null_key_rule()
-    passes_conf = confidence_rule()
-    passes_box = box_rule()
+    # A null comparison fails a rule, so each rule is made two-valued here.
+    passes_null = F.coalesce(null_key_rule(), F.lit(False))
+    passes_conf = F.coalesce(confidence_rule(), F.lit(False))
+    passes_box = F.coalesce(box_rule(), F.lit(False))
     stage = (
         F.when(~passes_null, F.lit(1))
         .when(~passes_conf, F.lit(2))
