@@ -226,6 +226,7 @@ def _incremental(spark: SparkSession, table_dir: str):
         read_table(spark, table_dir, "staging_files"),
         record,
         scratch_path(spark, "published"),
+        batches=scratch_path(spark, "batches"),
     )
     return record, outcome
 

@@ -134,14 +134,19 @@ def test_stop_between_publish_and_record(spark, folder):
     staging = _load_setup(spark, folder, ["g1.csv", "g2.csv", "g3.csv"])
     record = LoadRecord(spark, os.path.join(folder, "record"))
     location = os.path.join(folder, "table")
+    exports = os.path.join(folder, "batches")
 
     def stop(number):
         raise RuntimeError("stopped")
 
     with pytest.raises(RuntimeError):
-        _run(spark, staging, record, location, after_publish=stop, files_per_publish=2)
+        _run(spark, staging, record, location, after_publish=stop, files_per_publish=2,
+             batches=exports)
     assert load.read_published(spark, location).count() == 12
-    _run(spark, staging, record, location, files_per_publish=2)
+    _run(spark, staging, record, location, files_per_publish=2, batches=exports)
+    exported = spark.read.option("header", "true").csv(os.path.join(exports, "videos"))
+    assert exported.count() == 15
+    assert exported.select("batch_key").distinct().count() == 6
     table = load.read_published(spark, location)
     assert table.count() == 18
     assert table.select("staging_file", "detection_id").distinct().count() == 18
