@@ -136,10 +136,12 @@ def _row_group_key() -> Column:
 
     Two different rows share a key with probability about n^2 / 2^129, far
     below any hardware error rate, and the key lets the first shuffle carry
-    one short string instead of 29 columns.
+    two longs instead of 29 columns.
     """
     values = [F.col(c) for c in ROW_IDENTITY]
-    return F.concat(short_hash(*values), short_hash(F.lit("fw"), *values))
+    return F.struct(
+        F.xxhash64(*values).alias("h1"), F.xxhash64(F.lit("fw"), *values).alias("h2")
+    )
 
 
 def table_replay_report(df: DataFrame) -> DataFrame:

@@ -243,10 +243,12 @@ def _mean_colors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def frame_colors(boxes: DataFrame, frames: DataFrame) -> DataFrame:
     """Per frame, its size, its box list and the mean-colour stats of each box.
 
-    Each frame's pixels cross to Python once, together with its box list; only
-    the boxes and a few integers per box come back.
+    Only frames with at least one box take part, so pixels of empty frames
+    never move. Each frame's pixels cross to Python once, together with its
+    box list; only the boxes and a few integers per box come back.
     """
-    joined = boxes.join(
+    found = boxes.where(F.size("boxes") > 0)
+    joined = found.join(
         frames.select(*FRAME_KEY, "frame_width", "frame_height", "channels", "pixels"),
         on=FRAME_KEY,
         how="inner",

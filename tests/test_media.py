@@ -192,3 +192,87 @@ def test_decode_videos_whole_and_segmented(spark):
     assert counts == {1: 23, 2: 5}
     row = whole.where("media_id = 1 AND frame_number = 17").first()
     assert bytes(row["pixels"]) == full[17].tobytes() and row["fps"] == 30.0
+
+
+def _table_colours(folder):
+    """Brute-force mean colours of every box in the tables, keyed by (media, frame, index)."""
+    import duckdb
+
+    con = duckdb.connect()
+    frames = con.execute(
+        f"SELECT media_id, frame_number, frame_width, frame_height, channels, pixels "
+        f"FROM read_parquet('{folder}/frames.parquet')"
+    ).fetchall()
+    by_frame = {(m, f): (w, h, c, bytes(p)) for m, f, w, h, c, p in frames}
+    boxes = con.execute(
+        f"SELECT media_id, frame_number, boxes FROM read_parquet('{folder}/detector_boxes.parquet')"
+    ).fetchall()
+    out = {}
+    for m, f, bxs in boxes:
+        if (m, f) not in by_frame:
+            continue
+        w, h, c, px = by_frame[(m, f)]
+        for i, box in enumerate(bxs):
+            out[(m, f, i)] = _slow_mean(px, w, h, c, box)
+    return out
+
+
+def test_roi_mean_color_on_tables(spark, sf001):
+    from framewise.functions.color import name_color_py
+    from framewise.plans import jobs
+
+    want = _table_colours(sf001)
+    got = {
+        (r["media_id"], r["frame_number"], r["object_index"]): r
+        for r in jobs.roi_mean_color_job(spark, sf001).collect()
+    }
+    assert set(got) == set(want)
+    for key, (n, r, g, b) in want.items():
+        row = got[key]
+        assert (row["pixel_count"], row["dom_r"], row["dom_g"], row["dom_b"]) == (n, r, g, b)
+        assert row["dominant_color_name"] == name_color_py(r, g, b, n)
+
+
+def test_classify_media_on_tables(spark, sf001):
+    import duckdb
+
+    from framewise.operators.boxes import BOX_GEOMETRY_SQL
+    from framewise.plans import jobs
+    from framewise.sources.media import _FPS_SQL, _IMAGE_OK_SQL, _VIDEO_OK_SQL
+
+    con = duckdb.connect()
+    for name in ("media_files", "frames", "detector_boxes", "class_names"):
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{sf001}/{name}.parquet')")
+    con.execute(f"CREATE VIEW geo AS {BOX_GEOMETRY_SQL}")
+    expected = con.execute(
+        f"""
+        WITH acc AS (SELECT media_id, 'image' AS source_type, file_name, NULL::DOUBLE AS fps
+                     FROM media_files WHERE {_IMAGE_OK_SQL}
+                     UNION ALL SELECT media_id, 'video', file_name, {_FPS_SQL}
+                     FROM media_files WHERE {_VIDEO_OK_SQL}),
+        ex AS (SELECT media_id, frame_number, CAST(i - 1 AS INTEGER) AS object_index,
+                      boxes[i].class_id AS class_id, boxes[i].confidence AS confidence
+               FROM detector_boxes, range(1, len(boxes) + 1) t(i))
+        SELECT acc.source_type, acc.file_name || '_' || ex.frame_number || '_' || ex.object_index
+                 AS detection_id, ex.media_id, ex.frame_number, ex.object_index,
+               COALESCE(n.class_name, 'class_' || ex.class_id) AS class_name, ex.confidence,
+               geo.x_min, geo.width, geo.center_y_norm, geo.position_region,
+               CASE WHEN acc.source_type = 'image' THEN 0.0 ELSE ex.frame_number / acc.fps END
+                 AS timestamp_sec
+        FROM ex JOIN acc USING (media_id)
+        JOIN geo USING (media_id, frame_number, object_index)
+        LEFT JOIN class_names n ON n.class_id = ex.class_id
+        """
+    ).fetchall()
+    colours = _table_colours(sf001)
+    got = {(r["source_type"], r["detection_id"]): r for r in jobs.classify_media_job(spark, sf001).collect()}
+    assert len(got) == len(expected)
+    for st_, did, mid, fno, idx, cname, conf, xmin, width, cyn, region, ts in expected:
+        row = got[(st_, did)]
+        assert row["class_name"] == cname and row["confidence"] == conf
+        assert row["x_min"] == xmin and row["width"] == width
+        assert row["position_region"] == region
+        assert row["center_y_norm"] == pytest.approx(cyn, rel=1e-12)
+        assert row["timestamp_sec"] == pytest.approx(ts, rel=1e-12)
+        n, r, g, b = colours[(mid, fno, idx)]
+        assert (row["dom_r"], row["dom_g"], row["dom_b"]) == (r, g, b)
