@@ -158,3 +158,19 @@ def test_confidence_profile_against_direct_statistics(spark, sf001):
         assert got["min_confidence"] == values[0] and got["max_confidence"] == values[-1]
         rank = sum(1 for v in values if v <= got["median_confidence"])
         assert abs(rank - len(values) / 2) <= max(1, len(values) / 1000) + 1
+
+
+def test_analytics_report_holds_the_six_results(spark, sf001):
+    import json
+
+    from framewise.plans.report import REPORT_QUERIES
+    from framewise.sources.tables import read_table
+
+    table = read_table(spark, sf001, "detections")
+    report = jobs.detection_analytics_report_job(spark, sf001).collect()
+    for name, query in REPORT_QUERIES.items():
+        got = sorted(json.dumps(json.loads(r["row"]), sort_keys=True)
+                     for r in report if r["query"] == name)
+        want = sorted(json.dumps(json.loads(r[0]), sort_keys=True)
+                      for r in query(table).selectExpr("to_json(struct(*))").collect())
+        assert got == want, name
