@@ -470,3 +470,34 @@ def confidence_profile_per_class(df: DataFrame, accuracy: int = 10_000) -> DataF
             F.percentile_approx(c, 0.5, accuracy).alias("median_confidence"),
         )
     )
+
+
+def class_dwell_per_source(df: DataFrame, seconds: int = 10) -> DataFrame:
+    """Per video and class: detections, first and last second seen, windows with the class.
+
+    Rows are reduced to one per (source, class, window) before the per-class
+    counts, so the distinct window count runs on the smaller set.
+    """
+    t = F.when(~F.isnan("timestamp_sec"), F.col("timestamp_sec"))
+    per_window = (
+        video_rows(drop_header_rows(df), seconds)
+        .groupBy("source_id", "class_name", "window_start_sec")
+        .agg(F.count(F.lit(1)).alias("n"), F.min(t).alias("t0"), F.max(t).alias("t1"))
+    )
+    return per_window.groupBy("source_id", "class_name").agg(
+        F.sum("n").cast("bigint").alias("detections"),
+        F.min("t0").alias("first_sec"),
+        F.max("t1").alias("last_sec"),
+        F.count("window_start_sec").alias("windows"),
+    )
+
+
+CLASS_DWELL_PER_SOURCE_SQL = f"""
+SELECT source_id, class_name, COUNT(*) AS detections,
+       MIN(CASE WHEN isnan(timestamp_sec) THEN NULL ELSE timestamp_sec END) AS first_sec,
+       MAX(CASE WHEN isnan(timestamp_sec) THEN NULL ELSE timestamp_sec END) AS last_sec,
+       COUNT(DISTINCT {_WINDOW_SQL}) AS windows
+FROM detections
+WHERE source_type = 'video' AND class_name IS NOT NULL AND class_name <> 'class_name'
+GROUP BY 1, 2
+"""

@@ -115,6 +115,10 @@ def confidence_profile_per_class_job(spark: SparkSession, table_dir: str) -> Dat
     return analytics.confidence_profile_per_class(_detections(spark, table_dir))
 
 
+def class_dwell_per_source_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    return analytics.class_dwell_per_source(_detections(spark, table_dir))
+
+
 def table_replay_report_job(spark: SparkSession, table_dir: str) -> DataFrame:
     return audit.table_replay_report(_detections(spark, table_dir))
 
@@ -289,6 +293,14 @@ def video_window_coverage_job(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
+def gap_windows_per_video_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    return media.gap_windows_per_video(
+        _listing(spark, table_dir),
+        read_table(spark, table_dir, "frames"),
+        _detections(spark, table_dir),
+    )
+
+
 def explode_boxes_job(spark: SparkSession, table_dir: str) -> DataFrame:
     return boxes.explode_boxes(read_table(spark, table_dir, "detector_boxes"))
 

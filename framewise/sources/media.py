@@ -354,3 +354,61 @@ def decode_videos(videos: DataFrame, decoder, segment_frames: int | None = None,
 _DECODED_COLUMNS = [
     "media_id", "frame_number", "fps", "frame_width", "frame_height", "channels", "pixels"
 ]
+
+
+def gap_windows_per_video(
+    listing: DataFrame, frames: DataFrame, detections: DataFrame, seconds: int = 10
+) -> DataFrame:
+    """Windows inside each accepted video's decoded frames with no published detection.
+
+    A video's windows run from 0 to the window of its last decoded frame
+    (fps as in explode_video_frames); published rows are matched by
+    source_id = file name. The window list per video is generated from its
+    length, so it grows with the video, not with the number of rows.
+    """
+    span = (
+        explode_video_frames(listing, frames)
+        .groupBy("media_id", "source_id")
+        .agg(
+            F.floor(F.max("timestamp_sec") / F.lit(float(seconds))).cast("int").alias("last_window"),
+            F.count(F.lit(1)).alias("frames"),
+        )
+    )
+    windows = span.select(
+        "media_id",
+        "source_id",
+        F.explode(F.sequence(F.lit(0), F.col("last_window"))).alias("window_10s"),
+    )
+    seen = (
+        detections.where((F.col("source_type") == "video") & F.col("class_name").isNotNull()
+                         & (F.col("class_name") != "class_name"))
+        .select(
+            "source_id",
+            F.floor(F.col("timestamp_sec") / F.lit(float(seconds))).cast("int").alias("window_10s"),
+        )
+        .where(F.col("window_10s").isNotNull())
+        .distinct()
+    )
+    gaps = windows.join(seen, on=["source_id", "window_10s"], how="left_anti")
+    return gaps.select(
+        "media_id",
+        "source_id",
+        "window_10s",
+        (F.col("window_10s").cast("bigint") * seconds).alias("window_start_sec"),
+    )
+
+
+GAP_WINDOWS_PER_VIDEO_SQL = f"""
+WITH v AS (SELECT m.media_id, m.file_name AS source_id,
+                  CAST(floor(MAX(f.frame_number / ({_FPS_SQL})) / 10) AS INTEGER) AS last_window
+           FROM media_files m JOIN frames f USING (media_id) WHERE {_VIDEO_OK_SQL}
+           GROUP BY 1, 2),
+w AS (SELECT media_id, source_id, CAST(unnest(range(0, last_window + 1)) AS INTEGER) AS window_10s
+      FROM v),
+s AS (SELECT DISTINCT source_id, CAST(floor(timestamp_sec / 10) AS INTEGER) AS window_10s
+      FROM detections WHERE source_type = 'video' AND class_name IS NOT NULL
+        AND class_name <> 'class_name' AND timestamp_sec IS NOT NULL AND NOT isnan(timestamp_sec))
+SELECT media_id, source_id, window_10s, CAST(window_10s AS BIGINT) * 10 AS window_start_sec
+FROM w WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.source_id = w.source_id
+                         AND s.window_10s = w.window_10s)
+"""

@@ -44,6 +44,8 @@ CASES = {
         analytics.RERUN_OVERLAP_PER_SOURCE_SQL,
     ),
     "table_replay_report": (jobs.table_replay_report_job, audit.TABLE_REPLAY_REPORT_SQL),
+    "class_dwell_per_source": (jobs.class_dwell_per_source_job, analytics.CLASS_DWELL_PER_SOURCE_SQL),
+    "gap_windows_per_video": (jobs.gap_windows_per_video_job, media.GAP_WINDOWS_PER_VIDEO_SQL),
     "compact_detection_table": (
         jobs.compact_detection_table_job,
         audit.COMPACT_DETECTION_TABLE_SQL,
