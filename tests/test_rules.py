@@ -205,3 +205,33 @@ def test_nan_confidence_is_not_a_key_value(spark):
     df = _staged(spark, [{"confidence": math.nan}])
     assert clean.drop_null_keys(df).count() == 0
     assert df.where(F.col("confidence").isNull()).count() == 0
+
+
+def test_stem_collisions_and_late_arrivals(spark):
+    import datetime as dt
+
+    from framewise.operators.audit import batch_name_collisions, late_window_arrivals
+
+    rows = _staged(spark, [
+        {"source_type": "video", "source_id": "x.mp4", "detection_id": "1", "timestamp_sec": 3.0},
+        {"source_type": "video", "source_id": "x.avi", "detection_id": "2", "timestamp_sec": 3.0},
+        {"source_type": "video", "source_id": "x.mp4", "detection_id": "3", "timestamp_sec": 4.0},
+        {"source_type": "video", "source_id": ".cam", "detection_id": "4", "timestamp_sec": 1.0},
+        {"source_type": "image", "source_id": "x.png", "detection_id": "5"},
+    ])
+    found = batch_name_collisions(rows).collect()
+    assert [(r["stem"], r["sources"], r["source_ids"]) for r in found] == [
+        ("x", 2, ["x.avi", "x.mp4"])
+    ]
+    # The same window of x.mp4 arrives again in a second, later file.
+    later = rows.where("detection_id = '3'").withColumn("staging_file", F.lit("f2.csv"))
+    both = rows.unionByName(later)
+    files = spark.createDataFrame(
+        [("f1.csv", dt.datetime(2026, 3, 1)), ("f2.csv", dt.datetime(2026, 4, 1))],
+        "file_path string, modified_at timestamp",
+    )
+    late = late_window_arrivals(both, files).collect()
+    assert [(r["source_id"], r["window_10s"], r["files"], r["rows"]) for r in late] == [
+        ("x.mp4", 0, 2, 3)
+    ]
+    assert late[0]["first_arrival"] < late[0]["last_arrival"]
