@@ -205,12 +205,13 @@ def pending_files_job(spark: SparkSession, table_dir: str) -> DataFrame:
 def load_staging_files_job(spark: SparkSession, table_dir: str) -> DataFrame:
     location = scratch_path(spark, "published")
     exports = scratch_path(spark, "batches")
-    load.load_staging_files(
+    result = load.load_staging_files(
         _staged(spark, table_dir),
         read_table(spark, table_dir, "staging_files"),
         location,
         batches=exports,
     )
+    load.release(result)
     return load.read_published(spark, location).select(*load.LOADED_COLUMNS)
 
 
