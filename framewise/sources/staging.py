@@ -109,9 +109,3 @@ def read_staging_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
         out = out.unionByName(part)
     return out
 
-
-def read_record(spark: SparkSession, path: str) -> DataFrame:
-    """The loaded-files record as (line_no, line); a missing record is empty."""
-    from framewise.plans.record import LoadRecord
-
-    return LoadRecord(spark, path).lines()
