@@ -189,3 +189,17 @@ def test_register_and_compact(spark, folder):
     compacted = compact_table(spark, "fw_test.t", os.path.join(folder, "compact"))
     assert compacted.count() == 2
     assert os.path.exists(os.path.join(location, "part-1.csv"))
+
+
+def test_command_line_load_and_report(spark, folder, capsys):
+    from framewise.__main__ import main
+
+    staging = _load_setup(spark, folder, ["c1.csv"])
+    table = os.path.join(folder, "table")
+    record = os.path.join(folder, "record")
+    main(["load", "--staging", staging, "--table", table, "--record", record])
+    main(["load", "--staging", staging, "--table", table, "--record", record])
+    out = capsys.readouterr().out
+    assert "loaded 6 rows from 1 files" in out and "loaded 0 rows from 0 files" in out
+    main(["report", "--table", table, "--rows", "5"])
+    assert "-- objects_per_window" in capsys.readouterr().out
