@@ -40,6 +40,17 @@ def is_video() -> Column:
     return F.col("source_type") == "video"
 
 
+def filter_detections(
+    df: DataFrame, class_name: str | None = None, source_type: str | None = None
+) -> DataFrame:
+    """Rows of one class and/or source type, matched exactly; pushed down to the scan."""
+    if class_name is not None:
+        df = df.where(is_class(class_name))
+    if source_type is not None:
+        df = df.where(F.col("source_type") == source_type)
+    return df
+
+
 def objects_per_class(df: DataFrame) -> DataFrame:
     """class_name, total_objetos: rows per class, largest first."""
     return (

@@ -193,6 +193,11 @@ def classify_with_detector(
     return build_detections(scored, listing, class_names, image_stamp, video_stamp)
 
 
+def union_detections(images: DataFrame, videos: DataFrame) -> DataFrame:
+    """Image and video records of one run together, duplicates kept."""
+    return images.select(*DETECTION_COLUMNS).unionByName(videos.select(*DETECTION_COLUMNS))
+
+
 def write_staging(
     spark: SparkSession, detections: DataFrame, folder: str, run_id: str, scratch: str
 ) -> str | None:
