@@ -51,14 +51,19 @@ def filter_detections(
     return df
 
 
-def objects_per_class(df: DataFrame) -> DataFrame:
+def _ordered(df: DataFrame, ordered: bool, *keys) -> DataFrame:
+    """The result sorted by its keys, or as it is when a caller needs no order."""
+    return df.orderBy(*keys) if ordered else df
+
+
+def objects_per_class(df: DataFrame, ordered: bool = True) -> DataFrame:
     """class_name, total_objetos: rows per class, largest first."""
-    return (
+    counts = (
         drop_header_rows(df)
         .groupBy("class_name")
         .agg(F.count(F.lit(1)).alias("total_objetos"))
-        .orderBy(F.desc("total_objetos"), F.asc("class_name"))
     )
+    return _ordered(counts, ordered, F.desc("total_objetos"), F.asc("class_name"))
 
 
 OBJECTS_PER_CLASS_SQL = """
@@ -70,14 +75,16 @@ ORDER BY total_objetos DESC, class_name
 """
 
 
-def detections_per_source(df: DataFrame, class_name: str = PERSON) -> DataFrame:
+def detections_per_source(
+    df: DataFrame, class_name: str = PERSON, ordered: bool = True
+) -> DataFrame:
     """source_id, total_detecciones_persona: boxes of the class per source, images included."""
-    return (
+    counts = (
         df.where(is_class(class_name))
         .groupBy("source_id")
         .agg(F.count(F.lit(1)).alias("total_detecciones_persona"))
-        .orderBy(F.desc("total_detecciones_persona"), F.asc("source_id"))
     )
+    return _ordered(counts, ordered, F.desc("total_detecciones_persona"), F.asc("source_id"))
 
 
 DETECTIONS_PER_SOURCE_SQL = """
@@ -98,14 +105,14 @@ def persons_per_frame(df: DataFrame, class_name: str = PERSON) -> DataFrame:
     )
 
 
-def peak_per_source(df: DataFrame, class_name: str = PERSON) -> DataFrame:
+def peak_per_source(df: DataFrame, class_name: str = PERSON, ordered: bool = True) -> DataFrame:
     """source_id, max_personas_simultaneas: the largest per-frame count of the class."""
-    return (
+    peaks = (
         persons_per_frame(df, class_name)
         .groupBy("source_id")
         .agg(F.max("persons").alias("max_personas_simultaneas"))
-        .orderBy(F.desc("max_personas_simultaneas"), F.asc("source_id"))
     )
+    return _ordered(peaks, ordered, F.desc("max_personas_simultaneas"), F.asc("source_id"))
 
 
 PEAK_PER_SOURCE_SQL = """
@@ -117,17 +124,17 @@ ORDER BY max_personas_simultaneas DESC, source_id
 """
 
 
-def mean_area_per_class(df: DataFrame) -> DataFrame:
+def mean_area_per_class(df: DataFrame, ordered: bool = True) -> DataFrame:
     """class_name, area_media_pixels, ratio_area_medio: stored values averaged per class."""
-    return (
+    means = (
         drop_header_rows(df)
         .groupBy("class_name")
         .agg(
             F.avg("area_pixels").alias("area_media_pixels"),
             F.avg("bbox_area_ratio").alias("ratio_area_medio"),
         )
-        .orderBy(F.desc_nulls_last("area_media_pixels"), F.asc("class_name"))
     )
+    return _ordered(means, ordered, F.desc_nulls_last("area_media_pixels"), F.asc("class_name"))
 
 
 MEAN_AREA_PER_CLASS_SQL = """
@@ -140,13 +147,15 @@ ORDER BY area_media_pixels DESC, class_name
 """
 
 
-def colors_per_class(df: DataFrame) -> DataFrame:
+def colors_per_class(df: DataFrame, ordered: bool = True) -> DataFrame:
     """class_name, dominant_color_name, total: rows per class and stored colour name."""
-    return (
+    counts = (
         drop_header_rows(df)
         .groupBy("class_name", "dominant_color_name")
         .agg(F.count(F.lit(1)).alias("total"))
-        .orderBy(F.desc("total"), F.asc("class_name"), F.asc("dominant_color_name"))
+    )
+    return _ordered(
+        counts, ordered, F.desc("total"), F.asc("class_name"), F.asc("dominant_color_name")
     )
 
 
@@ -166,14 +175,14 @@ def video_rows(df: DataFrame, seconds: int = 10) -> DataFrame:
     )
 
 
-def objects_per_window(df: DataFrame, seconds: int = 10) -> DataFrame:
+def objects_per_window(df: DataFrame, seconds: int = 10, ordered: bool = True) -> DataFrame:
     """source_id, window_start_sec, objetos_en_ventana: rows per video window, loads summed."""
-    return (
+    counts = (
         video_rows(df, seconds)
         .groupBy("source_id", "window_start_sec")
         .agg(F.count(F.lit(1)).alias("objetos_en_ventana"))
-        .orderBy("source_id", "window_start_sec")
     )
+    return _ordered(counts, ordered, "source_id", "window_start_sec")
 
 
 _WINDOW_SQL = (

@@ -20,11 +20,11 @@ REPORT_QUERIES = {
 def analytics_report(detections: DataFrame) -> DataFrame:
     """All six result sets as one frame of (query, row), each row as JSON text.
 
-    The six aggregates read the same scan, so one job computes them all; each
-    set's order is given by its own query and is not repeated here.
+    The six aggregates run in one job without their final sorts, which a
+    union would not keep; each set's order is its own query's.
     """
     parts = [
-        query(detections).select(
+        query(detections, ordered=False).select(
             F.lit(name).alias("query"), F.to_json(F.struct("*")).alias("row")
         )
         for name, query in REPORT_QUERIES.items()

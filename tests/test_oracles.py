@@ -176,3 +176,13 @@ def test_analytics_report_holds_the_six_results(spark, sf001):
         want = sorted(json.dumps(json.loads(r[0]), sort_keys=True)
                       for r in query(table).selectExpr("to_json(struct(*))").collect())
         assert got == want, name
+
+
+def test_sorted_results_come_in_order(spark, sf001):
+    rows = jobs.objects_per_class_job(spark, sf001).collect()
+    counts = [r["total_objetos"] for r in rows]
+    assert counts == sorted(counts, reverse=True)
+    windows = [(r["source_id"], r["window_start_sec"]) for r in jobs.objects_per_window_job(spark, sf001).collect()]
+    assert windows == sorted(windows, key=lambda k: (k[0] is not None, k[0] or "", k[1] is not None, k[1] or 0))
+    means = [r["area_media_pixels"] for r in jobs.mean_area_per_class_job(spark, sf001).collect()]
+    assert means == sorted(means, reverse=True)
