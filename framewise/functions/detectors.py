@@ -68,3 +68,26 @@ class ColorRegionDetector:
             fill = n / float((x2 - x1) * (y2 - y1))
             boxes.append((float(x1), float(y1), float(x2), float(y2), fill, 0))
         return boxes
+
+
+class UltralyticsDetector:
+    """Adapter for an Ultralytics YOLO model file, with the library's default thresholds.
+
+    The library is imported when a task builds the detector, so it is needed
+    only on executors that run detection. Not exercised by the test suite,
+    which has no model weights.
+    """
+
+    def __init__(self, weights: str = "yolov8n.pt"):
+        from ultralytics import YOLO
+
+        self.model = YOLO(weights)
+        self.names = {int(k): str(v) for k, v in dict(self.model.names).items()}
+
+    def detect(self, frame: np.ndarray) -> list[Box]:
+        result = self.model(frame, verbose=False)[0]
+        out: list[Box] = []
+        for box in result.boxes:
+            x1, y1, x2, y2 = (float(v) for v in box.xyxy[0].tolist())
+            out.append((x1, y1, x2, y2, float(box.conf[0]), int(box.cls[0])))
+        return out

@@ -412,3 +412,34 @@ SELECT media_id, source_id, window_10s, CAST(window_10s AS BIGINT) * 10 AS windo
 FROM w WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.source_id = w.source_id
                          AND s.window_10s = w.window_10s)
 """
+
+
+def opencv_decoder(path: str, start: int = 0, stop: int | None = None):
+    """A `decode_videos` decoder backed by OpenCV: (fps, frames) or None if unopenable.
+
+    Frames are B,G,R arrays; reading stops at `stop` or at the first failed
+    read. OpenCV is imported inside the task; it is not installed in the
+    test environment, so this adapter is not exercised by the test suite.
+    """
+    import cv2
+
+    capture = cv2.VideoCapture(path)
+    if not capture.isOpened():
+        return None
+    fps = float(capture.get(cv2.CAP_PROP_FPS) or 0.0)
+    if start:
+        capture.set(cv2.CAP_PROP_POS_FRAMES, start)
+
+    def frames():
+        number = start
+        try:
+            while stop is None or number < stop:
+                ok, frame = capture.read()
+                if not ok:
+                    return
+                yield frame
+                number += 1
+        finally:
+            capture.release()
+
+    return fps, frames()
