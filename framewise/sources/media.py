@@ -443,3 +443,16 @@ def opencv_decoder(path: str, start: int = 0, stop: int | None = None):
             capture.release()
 
     return fps, frames()
+
+
+def with_decoded_fps(listing: DataFrame, decoded: DataFrame) -> DataFrame:
+    """The listing with container_fps filled from the frame rate decode_videos reported.
+
+    A folder listing read from storage knows no frame rate; the decoder does.
+    One row per video is aggregated from the decoded frames and joined back.
+    """
+    rates = decoded.groupBy("media_id").agg(F.max("fps").alias("_decoded_fps"))
+    joined = listing.join(rates, on="media_id", how="left")
+    return joined.withColumn(
+        "container_fps", F.coalesce(F.col("container_fps"), F.col("_decoded_fps"))
+    ).drop("_decoded_fps")

@@ -193,6 +193,17 @@ def test_decode_videos_whole_and_segmented(spark):
     row = whole.where("media_id = 1 AND frame_number = 17").first()
     assert bytes(row["pixels"]) == full[17].tobytes() and row["fps"] == 30.0
 
+    from framewise.sources.media import explode_video_frames, with_decoded_fps
+
+    listing = videos.selectExpr(
+        "media_id", "'videos' AS folder", "concat('clip', media_id, '.mp4') AS file_name",
+        "false AS is_dir", "0L AS size_bytes", "CAST(NULL AS timestamp) AS modified_at",
+        "CAST(NULL AS double) AS container_fps", "declared_frames",
+    )
+    timed = explode_video_frames(with_decoded_fps(listing, whole), whole)
+    last = timed.where("media_id = 1 AND frame_number = 22").first()
+    assert last["fps"] == 30.0 and last["timestamp_sec"] == 22 / 30
+
 
 def _table_colours(folder):
     """Brute-force mean colours of every box in the tables, keyed by (media, frame, index)."""
