@@ -33,19 +33,40 @@ def _factory(spec: str):
 
 
 def classify(args) -> None:
-    from framewise.plans.classify import classify_with_detector, write_staging
+    from framewise.plans.classify import classify_with_detector, union_detections, write_staging
     from framewise.session import scratch_path
-    from framewise.sources.media import decode_image_folder, list_media_folder
+    from framewise.sources.media import (
+        accepted,
+        decode_image_folder,
+        decode_videos,
+        list_media_folder,
+        with_decoded_fps,
+        VIDEO_EXTENSIONS,
+        VIDEO_FOLDER,
+    )
 
     spark = _session("framewise-classify")
+    detector = _factory(args.detector)
+    names = spark.createDataFrame(
+        list(detector().names.items()), "class_id int, class_name string"
+    )
     now = dt.datetime.now()
+    image_stamp = now.strftime("%Y-%m-%d %H:%M:%S")
     listing = list_media_folder(spark, args.images, "images")
-    frames = decode_image_folder(spark, args.images)
-    names = spark.createDataFrame(
-        list(_factory(args.detector)().names.items()), "class_id int, class_name string"
+    records = classify_with_detector(
+        listing.drop("path"), decode_image_folder(spark, args.images), names, detector,
+        image_stamp, image_stamp,
     )
-    stamp = now.strftime("%Y-%m-%d %H:%M:%S")
-    records = classify_with_detector(listing, frames, names, _factory(args.detector), stamp, stamp)
+    if args.videos:
+        video_stamp = dt.datetime.now().strftime("%Y-%m-%d %H:%M:%S")
+        videos = list_media_folder(spark, args.videos, VIDEO_FOLDER)
+        wanted = accepted(videos, VIDEO_FOLDER, VIDEO_EXTENSIONS)
+        decoded = decode_videos(wanted, _factory(args.decoder), segment_frames=args.segment_frames)
+        video_records = classify_with_detector(
+            with_decoded_fps(videos.drop("path"), decoded), decoded, names, detector,
+            video_stamp, video_stamp,
+        )
+        records = union_detections(records, video_records)
     run_id = now.strftime("%Y%m%d_%H%M%S")
     written = write_staging(spark, records, args.staging, run_id, scratch_path(spark, "classify"))
     print(written or "no detections; nothing written")
@@ -82,6 +103,9 @@ def main(argv: list[str] | None = None) -> None:
     c = sub.add_parser("classify")
     c.add_argument("--images", required=True)
     c.add_argument("--staging", required=True)
+    c.add_argument("--videos")
+    c.add_argument("--decoder", default="framewise.sources.media:opencv_decoder")
+    c.add_argument("--segment-frames", type=int, default=None)
     c.add_argument("--detector", default="framewise.functions.detectors:ColorRegionDetector")
     c.set_defaults(run=classify)
     ld = sub.add_parser("load")

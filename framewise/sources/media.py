@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from framewise.functions.timing import effective_fps
+from framewise.sources.staging import decoded_file_path
 
 # File endings a classification run reads, compared in lower case.
 IMAGE_EXTENSIONS = (".jpg", ".jpeg", ".png")
@@ -107,6 +108,7 @@ def explode_video_frames(listing: DataFrame, frames: DataFrame) -> DataFrame:
 def list_media_folder(spark: SparkSession, path: str, folder: str) -> DataFrame:
     """A listing of one media folder, read from storage without file contents.
 
+    Rows have the media listing's columns plus `path`, the file's full path.
     Hidden-file rules of Spark's file sources apply: names starting with '_'
     or '.' are not listed, unlike a plain directory walk.
     """
@@ -126,6 +128,7 @@ def list_media_folder(spark: SparkSession, path: str, folder: str) -> DataFrame:
         F.col("modificationTime").alias("modified_at"),
         F.lit(None).cast("double").alias("container_fps"),
         F.lit(None).cast("int").alias("declared_frames"),
+        F.col("path"),
     )
 
 
@@ -134,6 +137,7 @@ def decode_image_folder(spark: SparkSession, path: str) -> DataFrame:
 
     Returns (media_id, frame_number, frame_width, frame_height, channels,
     pixels) with B,G,R byte order; files that fail to decode are dropped.
+    media_id is the same hash of the file path as in `list_media_folder`.
     """
     glob = "*.{[jJ][pP][gG],[jJ][pP][eE][gG],[pP][nN][gG]}"
     images = (
@@ -143,7 +147,7 @@ def decode_image_folder(spark: SparkSession, path: str) -> DataFrame:
         .load(path)
     )
     return images.select(
-        F.xxhash64("image.origin").alias("media_id"),
+        F.xxhash64(decoded_file_path()).alias("media_id"),
         F.lit(0).alias("frame_number"),
         F.col("image.width").alias("frame_width"),
         F.col("image.height").alias("frame_height"),

@@ -29,6 +29,15 @@ CSV_OPTIONS = {
 }
 
 
+def decoded_file_path() -> F.Column:
+    """The scanned file's path as the file listing spells it.
+
+    `_metadata.file_path` is percent-encoded; a literal '+' is protected
+    before decoding so it is not read as a space.
+    """
+    return F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
+
+
 def list_staging_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The staging folder's files as (file_path, file_name, is_dir, size_bytes, modified_at).
 
@@ -79,7 +88,7 @@ def read_staging_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
     heads = (
         spark.read.text(paths)
         .select(
-            F.col("_metadata.file_path").alias("file"),
+            decoded_file_path().alias("file"),
             F.col("_metadata.file_block_start").alias("block"),
             "value",
             F.monotonically_increasing_id().alias("seq"),
@@ -97,7 +106,7 @@ def read_staging_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
         require_columns(part)
         frames.append(
             part.select(
-                F.col("_metadata.file_path").alias("staging_file"),
+                decoded_file_path().alias("staging_file"),
                 # multiLine keeps each file in one split, so the id rises
                 # with the line order inside a file.
                 F.monotonically_increasing_id().alias("line_no"),

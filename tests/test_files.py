@@ -120,9 +120,9 @@ def test_incremental_rerun_new_file_and_restart(spark, folder):
     assert again.rows.count() == 0
     assert load.read_published(spark, location).count() == 12
 
-    _load_setup(spark, folder, ["f3.csv"])
+    _load_setup(spark, folder, ["f 3+x.csv"])
     old = time.time() - 10 * 365 * 86400
-    os.utime(os.path.join(staging, "f3.csv"), (old, old))
+    os.utime(os.path.join(staging, "f 3+x.csv"), (old, old))
     third = _run(spark, staging, record, location)
     assert third.rows.count() == 6
     assert load.read_published(spark, location).count() == 18

@@ -287,3 +287,19 @@ def test_classify_media_on_tables(spark, sf001):
         assert row["timestamp_sec"] == pytest.approx(ts, rel=1e-12)
         n, r, g, b = colours[(mid, fno, idx)]
         assert (row["dom_r"], row["dom_g"], row["dom_b"]) == (r, g, b)
+
+
+def test_command_line_classify_images(spark, capsys):
+    from framewise.__main__ import main
+
+    folder = tempfile.mkdtemp(prefix="framewise-cli-images-")
+    staging = tempfile.mkdtemp(prefix="framewise-cli-staging-")
+    img = _painted()[:, :, ::-1].copy()  # R,G,B for the PNG writer
+    _png(os.path.join(folder, "yard.png"), img)
+    main(["classify", "--images", folder, "--staging", staging])
+    written = capsys.readouterr().out.strip().splitlines()[-1]
+    from framewise.plans.classify import read_staging_run
+
+    rows = read_staging_run(spark, written).orderBy("detection_id").collect()
+    assert [r["detection_id"] for r in rows] == ["yard.png_0_0", "yard.png_0_1"]
+    assert [r["dominant_color_name"] for r in rows] == ["red", "blue"]
