@@ -31,16 +31,21 @@ RECOMMENDED_CONF: dict[str, str] = {
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by spark.checkpoint.dir.
+    """The cluster-wide folder jobs write below: spark.checkpoint.dir.
 
-    Jobs that cut lineage or keep state write below it. It must be set on
-    the session; a machine-local folder would not survive a lost executor.
+    Jobs that cut lineage or keep state write below it. When the session
+    names no checkpoint folder, a folder under the session's warehouse
+    location (spark.sql.warehouse.dir, shared storage on a cluster) is used
+    instead; the session's own settings decide both.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise RuntimeError("set spark.checkpoint.dir to a shared folder")
+        path = f"{warehouse.rstrip('/')}/_framewise_shared"
     return path.rstrip("/")
 
 
