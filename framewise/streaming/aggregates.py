@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -68,12 +69,74 @@ def run_update_stream(aggregated: DataFrame, sink: str, checkpoint: str) -> None
         raise query.exception()
 
 
+def _batch_ids(spark: SparkSession, folder_glob: str, column: str) -> DataFrame | None:
+    """The partition numbers present under a glob, from the listing alone."""
+    try:
+        base = folder_glob.split(f"/{column}=")[0]
+        return (
+            spark.read.format("binaryFile")
+            .option("basePath", base)
+            .load(folder_glob)
+            .select(column)
+        )
+    except AnalysisException:
+        return None
+
+
+def _latest_base(spark: SparkSession, sink: str) -> int | None:
+    ids = _batch_ids(spark, f"{sink}/_base/upto=*", "upto")
+    if ids is None:
+        return None
+    row = ids.agg(F.max("upto").alias("m")).first()
+    return None if row is None or row["m"] is None else int(row["m"])
+
+
 def read_updates(spark: SparkSession, sink: str, schema: StructType) -> DataFrame:
-    """Every update written by a stream's sink; empty before the first batch."""
+    """The updates a result needs: the newest compacted base plus the batches after it.
+
+    Empty before the first batch.
+    """
+    base = _latest_base(spark, sink)
+    parts = []
+    if base is not None:
+        parts.append(spark.read.schema(schema).parquet(f"{sink}/_base/upto={base}"))
     try:
-        return spark.read.schema(schema).option("basePath", sink).parquet(f"{sink}/batch_id=*")
-    except Exception:
+        batches = spark.read.option("basePath", sink).parquet(f"{sink}/batch_id=*")
+        if base is not None:
+            batches = batches.where(F.col("batch_id") > base)
+        parts.append(batches.select(*schema.fieldNames()))
+    except AnalysisException:
+        pass
+    if not parts:
         return spark.createDataFrame([], schema)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
+
+
+def compact_updates(spark: SparkSession, sink: str, keys: list[str], value: str) -> int | None:
+    """Fold all updates so far into one base of final counts per key.
+
+    The base is written as `_base/upto=<last batch>` and read in place of the
+    batches it covers, so reading a result stays bounded as batches pile up.
+    Batch folders are left in place. Returns the last batch folded in.
+    """
+    ids = _batch_ids(spark, f"{sink}/batch_id=*", "batch_id")
+    if ids is None:
+        return None
+    row = ids.agg(F.max("batch_id").alias("m")).first()
+    if row is None or row["m"] is None:
+        return None
+    upto = int(row["m"])
+    schema = spark.read.parquet(f"{sink}/batch_id={upto}").schema
+    updates = read_updates(spark, sink, schema)
+    folded = latest_counts(updates, keys, value)
+    ordered = folded.select(*schema.fieldNames())
+    base = _latest_base(spark, sink)
+    if base is None or base < upto:
+        ordered.write.parquet(f"{sink}/_base/upto={upto}")
+    return upto
 
 
 def latest_counts(updates: DataFrame, keys: list[str], value: str) -> DataFrame:
@@ -136,6 +199,14 @@ def person_activity_result(updates: DataFrame) -> DataFrame:
     )
 
 
+# name -> (keys, count column) of the updates each stream writes
+UPDATE_KEYS = {
+    "objects_per_class": (["class_name"], "total_objetos"),
+    "objects_per_window": (["source_id", "window_start_sec"], "objetos_en_ventana"),
+    "peak_per_source": (["source_id", "frame_number"], "persons"),
+    "person_activity": (["source_id", "window_start_sec", "frame_number"], "persons"),
+}
+
 # name -> (stream aggregate, final result from updates)
 STREAM_QUERIES = {
     "objects_per_class": (class_counts_stream, objects_per_class_result),
@@ -151,9 +222,16 @@ def maintain(
     source: DataFrame,
     sink: str,
     checkpoint: str,
+    compact: bool = False,
 ) -> DataFrame:
-    """Run one streamed query over the files available now and return its current result."""
+    """Run one streamed query over the files available now and return its current result.
+
+    With `compact`, the updates so far are folded into a base first.
+    """
     aggregate, result = STREAM_QUERIES[name]
     aggregated = aggregate(source)
     run_update_stream(aggregated, sink, checkpoint)
+    if compact:
+        keys, value = UPDATE_KEYS[name]
+        compact_updates(spark, sink, keys, value)
     return result(read_updates(spark, sink, aggregated.schema))

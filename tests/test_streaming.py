@@ -42,16 +42,18 @@ def test_stream_restart_counts_each_file_once(spark, sf001):
                 if name.endswith(".parquet"):
                     os.link(os.path.join(folder, name), os.path.join(landing, f"p{k}-{name}"))
 
-    def run(name):
+    def run(name, compact=False):
         stream = aggregates.read_file_stream(spark, landing, table.schema)
-        return aggregates.maintain(spark, name, stream, sinks[name], checkpoints[name])
+        return aggregates.maintain(
+            spark, name, stream, sinks[name], checkpoints[name], compact=compact
+        )
 
     land(0)
     for name in aggregates.STREAM_QUERIES:
-        run(name)
+        run(name, compact=True)
     land(1)
     results = {name: run(name) for name in aggregates.STREAM_QUERIES}
-    again = {name: run(name) for name in aggregates.STREAM_QUERIES}
+    again = {name: run(name, compact=True) for name in aggregates.STREAM_QUERIES}
 
     assert _same(results["objects_per_class"], analytics.objects_per_class(table))
     assert _same(results["objects_per_window"], analytics.objects_per_window(table))
