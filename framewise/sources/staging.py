@@ -71,13 +71,44 @@ def _as_value(col: str, dtype) -> F.Column:
     return text.try_cast(dtype.simpleString()).alias(col)
 
 
-def read_staging_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
+def _dense_line_numbers(part: DataFrame) -> DataFrame:
+    """Replace a split-local order with 1-based line numbers per file.
+
+    Rows of one split are contiguous and in file order within a task, so the
+    row's position in its split is its id minus the split's smallest id; the
+    splits' row counts, summed in file order, give each split's offset. The
+    per-split table has one row per split and joins back by broadcast when
+    AQE measures it small.
+    """
+    from pyspark.sql import Window
+
+    splits = part.groupBy("staging_file", "_block").agg(
+        F.count(F.lit(1)).alias("_n"), F.min("_seq").alias("_first")
+    )
+    before = Window.partitionBy("staging_file").orderBy("_block").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    offsets = splits.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    numbered = part.join(offsets, on=["staging_file", "_block"])
+    return numbered.withColumn(
+        "line_no", F.col("_offset") + (F.col("_seq") - F.col("_first")) + F.lit(1)
+    ).drop("_block", "_seq", "_n", "_first", "_offset")
+
+
+def read_staging_csv(
+    spark: SparkSession, paths: list[str], split_files: bool = False
+) -> DataFrame:
     """Rows of staging CSV files as (staging_file, line_no, 28 detection columns).
 
     Files are grouped by header line and each group is read as text with its
     own column names, then unioned by name; a missing required column raises
-    ValueError. line_no orders rows within a file in line order (it is an
-    order key, not a dense count). Missing-value tokens become null.
+    ValueError. Missing-value tokens become null.
+
+    By default each file is parsed whole by one task (quoted newlines are
+    allowed) and line_no is an order key that follows the file's line order.
+    With `split_files`, large files are parsed by many tasks (no quoted
+    newlines) and line_no is the exact 1-based data line, from a second,
+    count-only pass over the splits.
     """
     if not paths:
         schema = StructType(
@@ -100,10 +131,24 @@ def read_staging_csv(spark: SparkSession, paths: list[str]) -> DataFrame:
     groups: dict[str, list[str]] = {}
     for row in heads.collect():
         groups.setdefault(row["header"], []).append(row["file"])
+    options = dict(CSV_OPTIONS, multiLine="false" if split_files else "true")
     frames = []
     for header, files in groups.items():
-        part = spark.read.options(**CSV_OPTIONS).csv(files)
+        part = spark.read.options(**options).csv(files)
         require_columns(part)
+        if split_files:
+            keyed = part.select(
+                decoded_file_path().alias("staging_file"),
+                F.col("_metadata.file_block_start").alias("_block"),
+                F.monotonically_increasing_id().alias("_seq"),
+                *[_as_value(n, t) for n, t in DETECTION_FIELDS],
+            )
+            frames.append(
+                _dense_line_numbers(keyed).select(
+                    "staging_file", "line_no", *[n for n, _ in DETECTION_FIELDS]
+                )
+            )
+            continue
         frames.append(
             part.select(
                 decoded_file_path().alias("staging_file"),

@@ -203,3 +203,30 @@ def test_command_line_load_and_report(spark, folder, capsys):
     assert "loaded 6 rows from 1 files" in out and "loaded 0 rows from 0 files" in out
     main(["report", "--table", table, "--rows", "5"])
     assert "-- objects_per_window" in capsys.readouterr().out
+
+
+def test_split_reads_number_lines_exactly(spark, folder):
+    from framewise.operators.clean import clean_detections
+
+    path = os.path.join(folder, "big.csv")
+    rows = [
+        _row(detection_id=f"d{i % 150}", confidence=f"0.{(i * 7) % 10}", x_min=str(i % 40))
+        for i in range(600)
+    ]
+    _write_csv(path, rows)
+    previous = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        blocks = spark.read.option("header", "true").csv(path).select(
+            "_metadata.file_block_start"
+        ).distinct().count()
+        assert blocks > 1
+        split = read_staging_csv(spark, [path], split_files=True)
+        got = sorted((r["line_no"], r["detection_id"]) for r in split.collect())
+        assert got == [(i + 1, f"d{i % 150}") for i in range(600)]
+        whole = read_staging_csv(spark, [path])
+        a = clean_detections(split).rows.drop("line_no")
+        b = clean_detections(whole).rows.drop("line_no")
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
