@@ -80,7 +80,7 @@ def load(args) -> None:
     spark = _session("framewise-load")
     files = list_staging_folder(spark, args.staging)
     paths = [r["file_path"] for r in loader.loadable_files(files).collect()]
-    staged = read_staging_csv(spark, paths)
+    staged = read_staging_csv(spark, paths, split_files=args.split_files)
     outcome = loader.load_incremental(
         spark, staged, files, LoadRecord(spark, args.record), args.table,
         files_per_publish=args.files_per_publish, batches=args.batches,
@@ -114,6 +114,8 @@ def main(argv: list[str] | None = None) -> None:
     ld.add_argument("--record", required=True)
     ld.add_argument("--batches")
     ld.add_argument("--files-per-publish", type=int, default=None)
+    ld.add_argument("--split-files", action="store_true",
+                    help="parse large staging files in many tasks (no quoted newlines)")
     ld.set_defaults(run=load)
     r = sub.add_parser("report")
     r.add_argument("--table", required=True)
