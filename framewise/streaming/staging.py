@@ -10,12 +10,29 @@ itself and no file is processed twice across restarts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BinaryType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from framewise.operators.clean import clean_detections
 from framewise.sources.staging import read_staging_csv
 from framewise.streaming.aggregates import read_file_stream
 
+# The fixed schema of Spark's binaryFile source; only `path` is read.
+BINARY_FILE_SCHEMA = StructType(
+    [
+        StructField("path", StringType()),
+        StructField("modificationTime", TimestampType()),
+        StructField("length", LongType()),
+        StructField("content", BinaryType()),
+    ]
+)
+
 
 def _write_batch(rows_sink: str, rejected_sink: str):
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -54,13 +71,15 @@ def stream_clean_staging(
     carries only their paths, and each batch reads them by header.
     """
     if file_format == "csv":
-        stream = (
+        reader = (
             spark.readStream.format("binaryFile")
+            .schema(BINARY_FILE_SCHEMA)
             .option("maxFileAge", "3650d")
             .option("pathGlobFilter", glob or "*.csv")
-            .load(source)
-            .select("path")
         )
+        if max_files_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+        stream = reader.load(source).select("path")
         writer = _write_csv_batch(spark, rows_sink, rejected_sink)
     else:
         stream = read_file_stream(spark, source, schema, file_format, glob, max_files_per_trigger)

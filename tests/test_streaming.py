@@ -90,3 +90,33 @@ def test_stream_clean_staging_per_file(spark, sf001):
     got = read_batches(spark, rows_sink, staged.schema)
     want = clean_detections(staged).rows.select(*staged.columns)
     assert _same(got.select(*staged.columns), want)
+
+
+def test_stream_clean_staging_csv_files(spark):
+    import sys
+
+    sys.path.insert(0, os.path.dirname(__file__))
+    from test_files import _row, _write_csv
+
+    from framewise.sources.staging import read_staging_csv
+
+    work = tempfile.mkdtemp(prefix="framewise-stream-csv-")
+    landing = os.path.join(work, "landing")
+    os.makedirs(landing)
+    for k in range(3):
+        rows = [_row(detection_id=f"id{i % 4}", confidence=f"0.{i + 1}") for i in range(6)]
+        rows.append(_row(detection_id="bad", confidence="1.5"))
+        _write_csv(os.path.join(landing, f"s{k}.csv"), rows)
+    rows_sink = os.path.join(work, "rows")
+    args = dict(
+        spark=spark, source=landing, rows_sink=rows_sink,
+        rejected_sink=os.path.join(work, "rejected"), checkpoint=os.path.join(work, "ck"),
+        file_format="csv",
+    )
+    stream_clean_staging(**args)
+    stream_clean_staging(**args)
+    staged = read_staging_csv(spark, [os.path.join(landing, f"s{k}.csv") for k in range(3)])
+    want = clean_detections(staged).rows.drop("line_no")
+    got = read_batches(spark, rows_sink, staged.schema).drop("line_no")
+    assert got.count() == 12
+    assert _same(got, want)
