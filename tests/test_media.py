@@ -303,3 +303,21 @@ def test_command_line_classify_images(spark, capsys):
     rows = read_staging_run(spark, written).orderBy("detection_id").collect()
     assert [r["detection_id"] for r in rows] == ["yard.png_0_0", "yard.png_0_1"]
     assert [r["dominant_color_name"] for r in rows] == ["red", "blue"]
+
+
+def test_no_detections_write_no_staging_file(spark):
+    from framewise.plans.classify import classify_with_detector, write_staging
+
+    blank = np.full((10, 10, 3), 90, dtype=np.uint8)
+    frames = _frames_df(spark, [(5, 0, 10, 10, 3, bytearray(blank.tobytes()))])
+    listing = spark.createDataFrame(
+        [(5, "images", "empty.png", False, 1, None, None, None)],
+        "media_id long, folder string, file_name string, is_dir boolean, size_bytes long, "
+        "modified_at timestamp, container_fps double, declared_frames int",
+    )
+    names = spark.createDataFrame([(0, "object")], "class_id int, class_name string")
+    records = classify_with_detector(listing, frames, names, ColorRegionDetector, "s", "s")
+    staging = tempfile.mkdtemp(prefix="framewise-empty-staging-")
+    scratch = os.path.join(tempfile.mkdtemp(prefix="framewise-empty-scratch-"), "run")
+    assert write_staging(spark, records, staging, "20260101_000000", scratch) is None
+    assert os.listdir(staging) == []
