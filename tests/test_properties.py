@@ -72,3 +72,52 @@ def test_window_class_counts_sum_to_window_counts(spark, rows):
     top = frames.groupBy(F.col("source_id").alias("sid")).agg(F.max("persons").alias("m"))
     check = peaks.join(top, peaks["source_id"].eqNullSafe(top["sid"]))
     assert check.where(F.col("m") != F.col("max_personas_simultaneas")).count() == 0
+
+
+_STAGED = st.fixed_dictionaries(
+    {
+        "staging_file": st.sampled_from(["a.csv", "b.csv"]),
+        "source_type": st.sampled_from(["video", "image", "audio", None]),
+        "source_id": st.sampled_from(["v.mp4", "p.png", None]),
+        "frame_number": st.one_of(st.none(), st.integers(0, 5)),
+        "class_id": st.sampled_from([0, 2, None]),
+        "class_name": st.sampled_from(["person", "car", None]),
+        "confidence": st.sampled_from([0.0, 0.5, 1.0, 1.5, -0.1, float("nan"), None]),
+        "x_min": st.sampled_from([0, 5, -1, None]),
+        "y_min": st.sampled_from([0, 3]),
+        "x_max": st.sampled_from([5, 10, 0]),
+        "y_max": st.sampled_from([3, 8]),
+        "timestamp_sec": st.sampled_from([0.0, 9.99, 10.0, float("nan"), None]),
+        "detection_id": st.sampled_from(["d1", "d2", "d3", None]),
+    }
+)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(_STAGED, min_size=1, max_size=25))
+def test_cleaning_agrees_with_statements_on_generated_rows(spark, rows):
+    import os
+    import tempfile
+
+    from framewise.operators import clean
+    from oracle import compare
+
+    folder = tempfile.mkdtemp(prefix="framewise-generated-")
+    full = []
+    for line_no, r in enumerate(rows, start=1):
+        rec = {f.name: r.get(f.name) for f in DETECTION_SCHEMA.fields}
+        full.append((r["staging_file"], line_no, *[rec[f.name] for f in DETECTION_SCHEMA.fields]))
+    schema = "staging_file string, line_no long, " + ", ".join(
+        f"{f.name} {f.dataType.simpleString()}" for f in DETECTION_SCHEMA.fields
+    )
+    staged = spark.createDataFrame(full, schema)
+    staged.coalesce(1).write.parquet(os.path.join(folder, "staged_detections.parquet"))
+    table = spark.read.parquet(os.path.join(folder, "staged_detections.parquet"))
+    for job, sql in (
+        (lambda df: clean.clean_detections(df).rows, clean.CLEAN_DETECTIONS_SQL),
+        (clean.cleaning_report, clean.CLEANING_REPORT_SQL),
+        (clean.bad_row_files, clean.BAD_ROW_FILES_SQL),
+        (clean.dedup_detections, clean.DEDUP_DETECTIONS_SQL),
+    ):
+        ok, message = compare(job(table), folder, sql)
+        assert ok, message
