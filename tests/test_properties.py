@@ -121,3 +121,54 @@ def test_cleaning_agrees_with_statements_on_generated_rows(spark, rows):
     ):
         ok, message = compare(job(table), folder, sql)
         assert ok, message
+
+
+_PUBLISHED = st.fixed_dictionaries(
+    {
+        "batch_file": st.sampled_from(["b1.csv", "b2.csv", "b3.csv"]),
+        "source_type": st.sampled_from(["video", "image", "source_type", None]),
+        "source_id": st.sampled_from(["v.mp4", "w.mp4", "p.png", None]),
+        "frame_number": st.one_of(st.none(), st.integers(0, 3)),
+        "class_name": st.sampled_from(["person", "car", "class_name", None]),
+        "timestamp_sec": st.sampled_from([0.0, 9.99, 10.0, 25.0, float("nan"), None]),
+        "ingestion_date": st.sampled_from(["2026-01-01 00:00:00", "2026-02-01", None]),
+        "detection_id": st.sampled_from(["v_0_0", "v_1_0", None]),
+        "window_10s": st.sampled_from([0, 1, None]),
+    }
+)
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(rows=st.lists(_PUBLISHED, min_size=1, max_size=30), copies=st.integers(1, 3))
+def test_analytics_agree_with_statements_on_generated_rows(spark, rows, copies):
+    import os
+    import tempfile
+
+    from framewise.operators import analytics, audit
+    from framewise.schema import PUBLISHED_COLUMNS
+    from oracle import compare
+    from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+
+    folder = tempfile.mkdtemp(prefix="framewise-generated-published-")
+    fields = [StructField("batch_file", StringType())] + list(DETECTION_SCHEMA.fields) + [
+        StructField("window_10s", IntegerType())
+    ]
+    # Made-up rows; the first rows repeat in another batch file as a replayed load would.
+    data = [tuple(r.get(c) for c in PUBLISHED_COLUMNS) for r in rows]
+    data += [("b9.csv", *row[1:]) for row in data[:copies]]
+    spark.createDataFrame(data, StructType(fields)).coalesce(1).write.parquet(
+        os.path.join(folder, "detections.parquet")
+    )
+    table = spark.read.parquet(os.path.join(folder, "detections.parquet"))
+    for job, sql in (
+        (analytics.objects_per_window, analytics.OBJECTS_PER_WINDOW_SQL),
+        (analytics.person_activity_per_window, analytics.PERSON_ACTIVITY_PER_WINDOW_SQL),
+        (analytics.peak_frames_per_source, analytics.PEAK_FRAMES_PER_SOURCE_SQL),
+        (analytics.source_summary, analytics.SOURCE_SUMMARY_SQL),
+        (analytics.rerun_overlap_per_source, analytics.RERUN_OVERLAP_PER_SOURCE_SQL),
+        (analytics.top_busy_windows, analytics.TOP_BUSY_WINDOWS_SQL),
+        (audit.table_replay_report, audit.TABLE_REPLAY_REPORT_SQL),
+        (audit.compact_detection_table, audit.COMPACT_DETECTION_TABLE_SQL),
+    ):
+        ok, message = compare(job(table), folder, sql)
+        assert ok, f"{job.__name__}: {message}"
