@@ -310,8 +310,11 @@ c AS (SELECT ex.media_id, ex.frame_number, object_index,
              TRY_CAST(trunc(x2) AS INTEGER) AS x_max, TRY_CAST(trunc(y2) AS INTEGER) AS y_max,
              f.frame_width AS w, f.frame_height AS h
       FROM ex JOIN frames f ON ex.media_id = f.media_id AND ex.frame_number = f.frame_number),
-s AS (SELECT *, greatest(x_max::BIGINT - x_min, 1)::INTEGER AS width,
-             greatest(y_max::BIGINT - y_min, 1)::INTEGER AS height FROM c),
+s AS (SELECT *,
+             CASE WHEN x_min IS NULL OR x_max IS NULL THEN NULL
+                  ELSE greatest(x_max::BIGINT - x_min, 1)::INTEGER END AS width,
+             CASE WHEN y_min IS NULL OR y_max IS NULL THEN NULL
+                  ELSE greatest(y_max::BIGINT - y_min, 1)::INTEGER END AS height FROM c),
 t AS (SELECT *, (width::BIGINT * height)::INTEGER AS area_pixels,
              x_min + width / 2.0 AS center_x, y_min + height / 2.0 AS center_y FROM s),
 u AS (SELECT *, area_pixels::DOUBLE / greatest(w::BIGINT * h, 1) AS bbox_area_ratio,

@@ -172,3 +172,61 @@ def test_analytics_agree_with_statements_on_generated_rows(spark, rows, copies):
     ):
         ok, message = compare(job(table), folder, sql)
         assert ok, f"{job.__name__}: {message}"
+
+
+_CORNER = st.sampled_from([-5.5, -0.9, 0.0, 0.5, 3.0, 10.0, 33.4, 1e10, float("nan")])
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(
+    boxes=st.lists(st.tuples(_CORNER, _CORNER, _CORNER, _CORNER), min_size=1, max_size=12),
+    size=st.sampled_from([(30, 30), (1, 1), (64, 48)]),
+)
+def test_geometry_agrees_with_statements_on_generated_boxes(spark, boxes, size):
+    import os
+    import tempfile
+
+    from framewise.operators import audit
+    from framewise.operators.boxes import BOX_GEOMETRY_SQL, box_geometry
+    from oracle import compare
+
+    folder = tempfile.mkdtemp(prefix="framewise-generated-boxes-")
+    w, h = size
+    box_rows = [(1, 0, [(x1, y1, x2, y2, 0.5, 0) for x1, y1, x2, y2 in boxes])]
+    spark.createDataFrame(
+        box_rows,
+        "media_id long, frame_number int, boxes array<struct<x1: double, y1: double, "
+        "x2: double, y2: double, confidence: double, class_id: int>>",
+    ).write.parquet(os.path.join(folder, "detector_boxes.parquet"))
+    spark.createDataFrame(
+        [(1, 0, w, h, 3, bytearray(w * h * 3))],
+        "media_id long, frame_number int, frame_width int, frame_height int, channels int, "
+        "pixels binary",
+    ).write.parquet(os.path.join(folder, "frames.parquet"))
+    got = box_geometry(
+        spark.read.parquet(os.path.join(folder, "detector_boxes.parquet")),
+        spark.read.parquet(os.path.join(folder, "frames.parquet")),
+    )
+    ok, message = compare(got, folder, BOX_GEOMETRY_SQL)
+    assert ok, message
+
+    # Stored rows built from the recomputed geometry, so the audit finds nothing,
+    # plus copies with one field changed, which it must flag.
+    geo = got.where("x_min IS NOT NULL AND y_min IS NOT NULL AND x_max IS NOT NULL "
+                    "AND y_max IS NOT NULL AND width IS NOT NULL AND height IS NOT NULL "
+                    "AND area_pixels IS NOT NULL")
+    staged = geo.selectExpr(
+        "'f.csv' AS staging_file", "CAST(object_index AS BIGINT) AS line_no", "x_min", "y_min",
+        "x_max", "y_max", "width", "height", "area_pixels", f"{w} AS frame_width",
+        f"{h} AS frame_height", "bbox_area_ratio", "center_x", "center_y", "center_x_norm",
+        "center_y_norm", "position_region", "CAST(object_index AS STRING) AS detection_id",
+    )
+    changed = staged.selectExpr(*[c if c != "width" else "width + 1 AS width" for c in staged.columns])
+    changed = changed.withColumn("line_no", changed["line_no"] + 1000)
+    table = staged.unionByName(changed)
+    table.write.parquet(os.path.join(folder, "staged_detections.parquet"))
+    reread = spark.read.parquet(os.path.join(folder, "staged_detections.parquet"))
+    ok, message = compare(audit.derived_column_audit(reread), folder, audit.DERIVED_COLUMN_AUDIT_SQL)
+    assert ok, message
+    flagged = audit.derived_column_audit(reread).collect()
+    assert {r["line_no"] for r in flagged} == {r["line_no"] for r in changed.collect()}
