@@ -98,6 +98,7 @@ def _differs(stored: Column, expected: Column, is_double: bool) -> Column:
     return (
         stored.isNull()
         | F.isnan(stored)
+        | expected.isNull()
         | (gap > F.lit(RELATIVE_TOLERANCE) * scale)
     )
 
