@@ -24,6 +24,7 @@ SKETCH, RANK = 144, 128
 COSINE = 0.5
 WORDS_SHARE, ANSWER_SHARE = 0.7, 0.5  # of an item's words, and of its answer's, found in order
 COMMON_SHARE = 0.05  # words in more items than this do not tell items apart
+LEAST_TERMS = 8  # telling words of an item: the longer half of those left, but so many at least
 ITEMS_AT_ONCE = 2_000
 TERMS_PER_ROW, SUMS_PER_TERM_ROW = 512, 64
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n+")
@@ -95,13 +96,14 @@ class Benchmark:
         most = max(2, COMMON_SHARE * len(self.items))
         telling = set()
         for item in self.items:
-            rare = {w for w in item.place if held_by[w] <= most}
-            telling |= rare if len(rare) >= 3 else set(item.place)
+            rare = [w for w in item.place if held_by[w] <= most]
+            longest = sorted(rare if len(rare) >= LEAST_TERMS else item.place, key=lambda w: (-len(w), w))
+            telling.update(longest[: max(LEAST_TERMS, len(longest) // 2)])
         self.terms = {w: i for i, w in enumerate(sorted(telling))}
 
-    def entries(self, tokens: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    def entries(self, tokens: list[bytes], ids: Memo) -> tuple[np.ndarray, np.ndarray]:
         """Passage number and term of every telling word; a word lies in up to two passages."""
-        terms = np.array(tokens, np.int64)
+        terms = np.fromiter(map(ids.__getitem__, tokens), np.int64, len(tokens))
         at = np.flatnonzero(terms >= 0)
         block, terms = at // STEP, terms[at]
         before = block > 0
@@ -159,7 +161,7 @@ def sketch_passages(texts: DataFrame, known: Benchmark) -> tuple[np.ndarray, np.
             rows, terms, first = [], [], 0
             for text in utf8(batch, "text"):
                 tokens = text.lower().split()
-                row, term = known.entries(list(map(ids.__getitem__, tokens)))
+                row, term = known.entries(tokens, ids)
                 rows.append(row + first)
                 terms.append(term)
                 first += -(-len(tokens) // STEP)
@@ -202,7 +204,7 @@ def _search(texts: DataFrame, known: Benchmark) -> DataFrame:
             found = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), utf8(batch, "text")):
                 tokens = text.lower().split()
-                row, term = own.entries(list(map(ids.__getitem__, tokens)))
+                row, term = own.entries(tokens, ids)
                 if not len(row):
                     continue
                 order = np.argsort(row, kind="stable")
