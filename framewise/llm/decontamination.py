@@ -22,6 +22,7 @@ from framewise.llm.common import Memo, read_table, utf8
 PASSAGE, STEP = 32, 16  # words
 SKETCH, RANK = 144, 128
 COSINE = 0.5
+LEAST_PART = 0.2  # of an item's latent length that a passage must reach along it
 WORDS_SHARE, ANSWER_SHARE = 0.7, 0.5  # of an item's words, and of its answer's, found in order
 COMMON_SHARE = 0.05  # words in more items than this do not tell items apart
 LEAST_TERMS = 8  # telling words of an item: the longer half of those left, but so many at least
@@ -77,7 +78,7 @@ class Item:
             return None
         size = len(self.words)
         slack = 2 + size // 5
-        first = max(0, int(np.median(votes)) - slack)
+        first = max(0, sorted(votes)[len(votes) // 2] - slack)
         region = tokens[first : first + size + 2 * slack]
         found = self._common(self.masks, size, region) / size
         answer = self._common(self.answer_masks, len(self.answer), region) / len(self.answer)
@@ -136,9 +137,10 @@ class Benchmark:
         good = values > values[-1] * 1e-9
         axes, sizes, _ = np.linalg.svd(image @ (turn[:, good] / np.sqrt(values[good])), full_matrices=False)
         axes = axes[:, :RANK][:, sizes[:RANK] > 0]
-        self.axes = (idf[:, None] * axes).astype(np.float32)
-        latent = items @ axes
-        self.latent = (latent / (np.linalg.norm(latent, axis=1, keepdims=True) + 1e-12)).astype(np.float32)
+        self.axes = np.ascontiguousarray((idf[:, None] * axes).T, np.float32)
+        latent = self.vectors() @ self.axes.T
+        self.lengths = np.linalg.norm(latent, axis=1) + 1e-12
+        self.latent = latent / self.lengths[:, None]
 
 
 def probes(terms: int) -> np.ndarray:
@@ -153,7 +155,7 @@ def sketch_passages(texts: DataFrame, known: Benchmark) -> tuple[np.ndarray, np.
     size = len(known.terms)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        random = probes(size).astype(np.float32)
+        random = np.ascontiguousarray(probes(size).T, np.float32)
         total, count = np.zeros((size, SKETCH + 1)), 0
         ids = Memo(lambda w: known.terms.get(plain(w), -1))
         for batch in batches:
@@ -171,10 +173,12 @@ def sketch_passages(texts: DataFrame, known: Benchmark) -> tuple[np.ndarray, np.
             for at in range(0, len(row), 100_000):
                 r, t = row[at : at + 100_000], term[at : at + 100_000]
                 starts = np.flatnonzero(np.r_[True, r[1:] != r[:-1]])
-                seen = np.add.reduceat(random[t], starts)[np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, len(r)]))]
+                # Sums run along the last axis, where numpy adds neighbours in memory.
+                passage = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, len(r)]))
+                seen = np.add.reduceat(random[:, t], starts, axis=1)[:, passage]
                 by_term = np.argsort(t, kind="stable")
                 edges = np.flatnonzero(np.r_[True, np.diff(t[by_term]) > 0])
-                total[t[by_term][edges], :SKETCH] += np.add.reduceat(seen[by_term], edges)
+                total[t[by_term][edges], :SKETCH] += np.add.reduceat(seen[:, by_term], edges, axis=1).T
                 total[:, SKETCH] += np.bincount(t, minlength=size)
         parts = range(0, size, TERMS_PER_ROW)
         sums = [total[p : p + TERMS_PER_ROW].tobytes() for p in parts]
@@ -210,9 +214,10 @@ def _search(texts: DataFrame, known: Benchmark) -> DataFrame:
                 order = np.argsort(row, kind="stable")
                 row = row[order]
                 starts = np.flatnonzero(np.r_[True, row[1:] != row[:-1]])
-                latent = np.add.reduceat(own.axes[term[order]], starts)
-                latent /= np.linalg.norm(latent, axis=1, keepdims=True) + 1e-12
-                near = np.argwhere(latent @ own.latent.T >= COSINE)
+                latent = np.add.reduceat(own.axes[:, term[order]], starts, axis=1)
+                along = latent.T @ own.latent.T
+                length = np.linalg.norm(latent, axis=0)[:, None]
+                near = np.argwhere((along >= COSINE * length) & (along >= LEAST_PART * own.lengths))
                 best: dict[int, tuple] = {}
                 words = list(map(plain, tokens)) if len(near) else []
                 for passage, item in near.tolist():
