@@ -124,7 +124,7 @@ class Benchmark:
         The items join the passages with as much weight as all of those have,
         so that the axes tell items apart.
         """
-        idf = np.log1p(passages / np.maximum(spread, 1))
+        idf = np.log1p(max(passages, 1) / np.maximum(spread, 1))
         items = self.vectors() * idf
         items /= np.linalg.norm(items, axis=1, keepdims=True) + 1e-12
         weight = max(1.0, float((spread * idf**2).sum())) / len(items)

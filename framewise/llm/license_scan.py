@@ -46,7 +46,8 @@ LEAST_SHARE = 0.4  # of a notice's words that a line must have in order, besides
 
 
 def notice_words(text: str) -> list[str]:
-    return [re.sub(r"(\.0)+$", "", w) for w in WORD.findall(text.lower())]
+    """Lower-case words and numbers; 2.0 is 2 and licence is license."""
+    return [re.sub(r"(\.0)+$", "", w).replace("licence", "license") for w in WORD.findall(text.lower())]
 
 
 class LicenseScanner:

@@ -72,16 +72,19 @@ def reputations(outcomes: DataFrame) -> DataFrame:
     for depth in range(1, len(LEVELS) + 1):
         keys = LEVELS[:depth]
         own = counts.groupBy(*keys).agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
-        own = own.withColumn("above", F.lit(overall)) if known is None else own.join(known, list(keys[:-1]))
+        if known is None:
+            own = own.withColumn("above", F.lit(overall))
+        else:  # the parent's rate without the group's own pages, so that none counts twice
+            rest = F.col("alpha") - good, F.col("beta") - (n - good)
+            own = own.join(known, list(keys[:-1])).select(*keys, "good", "n", (rest[0] / (rest[0] + rest[1])).alias("above"))
         # Method of moments: how far rates spread around their parents beyond chance.
         above = F.col("above")
         excess = F.sum((good - n * above) ** 2 - n * above * (1 - above))
         spread = own.agg(excess / F.nullif(F.sum(n * (n - 1) * above * (1 - above)), F.lit(0.0))).first()[0] or 0.0
         prior = min(MOST_PRIOR, max(LEAST_PRIOR, 1 / max(spread, 1e-9) - 1))
         alpha, beta = good + prior * above, n - good + prior * (1 - above)
-        posterior = own.select(*keys, alpha.alias("alpha"), beta.alias("beta"))
-        known = posterior.select(*keys, (F.col("alpha") / (F.col("alpha") + F.col("beta"))).alias("above"))
-    return posterior.select("host", "alpha", "beta")
+        known = own.select(*keys, alpha.alias("alpha"), beta.alias("beta"))
+    return known.select("host", "alpha", "beta")
 
 
 def judge_pages(pages: DataFrame, labels: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES) -> DataFrame:
