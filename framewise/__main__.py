@@ -94,7 +94,7 @@ def report(args) -> None:
     from framewise.plans.report import print_report
 
     spark = _session("framewise-report")
-    print_report(read_published(spark, args.table), rows=args.rows)
+    print_report(read_published(spark, args.table))
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -104,9 +104,9 @@ def main(argv: list[str] | None = None) -> None:
     c.add_argument("--images", required=True)
     c.add_argument("--staging", required=True)
     c.add_argument("--videos")
-    c.add_argument("--decoder", default="framewise.sources.media:opencv_decoder")
+    c.add_argument("--decoder", help="module:function that reads videos; needed with --videos")
     c.add_argument("--segment-frames", type=int, default=None)
-    c.add_argument("--detector", default="framewise.functions.detectors:ColorRegionDetector")
+    c.add_argument("--detector", required=True, help="module:factory of the object detector")
     c.set_defaults(run=classify)
     ld = sub.add_parser("load")
     ld.add_argument("--staging", required=True)
@@ -119,9 +119,10 @@ def main(argv: list[str] | None = None) -> None:
     ld.set_defaults(run=load)
     r = sub.add_parser("report")
     r.add_argument("--table", required=True)
-    r.add_argument("--rows", type=int, default=50)
     r.set_defaults(run=report)
     args = parser.parse_args(argv)
+    if getattr(args, "videos", None) and not args.decoder:
+        parser.error("--videos needs --decoder")
     args.run(args)
 
 

@@ -1,4 +1,4 @@
-"""The detector interface, and a small pixel-rule detector that implements it.
+"""The interface that object detectors plug into.
 
 A detector factory `make_detector()` returns an object with `names` (class id
 to name) and a call `detect(frame)` from a height x width x 3 B,G,R uint8
@@ -29,65 +29,3 @@ def to_bgr(pixels: bytes, width: int, height: int, channels: int) -> np.ndarray:
     if channels == 1:
         return np.repeat(img, 3, axis=2)
     return img[:, :, :3]
-
-
-class ColorRegionDetector:
-    """Boxes around regions whose colour differs from the frame's background.
-
-    The background is the most common colour (quantised to `step` levels per
-    channel). Each other quantised colour covering at least `min_pixels`
-    pixels gives one box around its pixels, with class 0 and a confidence
-    equal to the share of the box those pixels fill. Boxes are listed by
-    decreasing pixel count. It is a deterministic baseline that needs no
-    model weights, not a trained detector.
-    """
-
-    names = {0: "object"}
-
-    def __init__(self, step: int = 32, min_pixels: int = 16):
-        self.step = step
-        self.min_pixels = min_pixels
-
-    def detect(self, frame: np.ndarray) -> list[Box]:
-        q = (frame // self.step).astype(np.int32)
-        levels = 256 // self.step + 1
-        codes = (q[:, :, 0] * levels + q[:, :, 1]) * levels + q[:, :, 2]
-        values, counts = np.unique(codes, return_counts=True)
-        if len(values) < 2:
-            return []
-        background = values[np.argmax(counts)]
-        order = np.argsort(-counts, kind="stable")
-        boxes: list[Box] = []
-        for i in order:
-            code, n = values[i], int(counts[i])
-            if code == background or n < self.min_pixels:
-                continue
-            ys, xs = np.nonzero(codes == code)
-            x1, x2 = int(xs.min()), int(xs.max()) + 1
-            y1, y2 = int(ys.min()), int(ys.max()) + 1
-            fill = n / float((x2 - x1) * (y2 - y1))
-            boxes.append((float(x1), float(y1), float(x2), float(y2), fill, 0))
-        return boxes
-
-
-class UltralyticsDetector:
-    """Adapter for an Ultralytics YOLO model file, with the library's default thresholds.
-
-    The library is imported when a task builds the detector, so it is needed
-    only on executors that run detection. Not exercised by the test suite,
-    which has no model weights.
-    """
-
-    def __init__(self, weights: str = "yolov8n.pt"):
-        from ultralytics import YOLO
-
-        self.model = YOLO(weights)
-        self.names = {int(k): str(v) for k, v in dict(self.model.names).items()}
-
-    def detect(self, frame: np.ndarray) -> list[Box]:
-        result = self.model(frame, verbose=False)[0]
-        out: list[Box] = []
-        for box in result.boxes:
-            x1, y1, x2, y2 = (float(v) for v in box.xyxy[0].tolist())
-            out.append((x1, y1, x2, y2, float(box.conf[0]), int(box.cls[0])))
-        return out

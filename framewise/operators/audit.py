@@ -98,6 +98,7 @@ def _differs(stored: Column, expected: Column, is_double: bool) -> Column:
     return (
         stored.isNull()
         | F.isnan(stored)
+        | (F.abs(stored) == float("inf"))
         | expected.isNull()
         | (gap > F.lit(RELATIVE_TOLERANCE) * scale)
     )
@@ -133,13 +134,13 @@ def derived_column_audit(staged: DataFrame) -> DataFrame:
 
 
 def _row_group_key() -> Column:
-    """A 128-bit key of a published row's 29 values; nulls compare equal.
+    """Two hashes of a published row's 29 values; nulls compare equal.
 
-    Two different rows share a key with probability about n^2 / 2^129, far
-    below any hardware error rate, and the key lets the first shuffle carry
-    two longs instead of 29 columns.
+    Hashing skips nulls, so each value goes in with a flag that says whether it
+    is null; otherwise a value could move to the next column unnoticed. The key
+    lets the first shuffle carry two longs instead of 29 columns.
     """
-    values = [F.col(c) for c in ROW_IDENTITY]
+    values = [v for c in ROW_IDENTITY for v in (F.col(c), F.col(c).isNull())]
     return F.struct(
         F.xxhash64(*values).alias("h1"), F.xxhash64(F.lit("fw"), *values).alias("h2")
     )
@@ -264,17 +265,17 @@ m AS (SELECT staging_file, line_no, detection_id, list_filter([
         CASE WHEN width IS NULL OR width <> ew THEN 'width' END,
         CASE WHEN height IS NULL OR height <> eh THEN 'height' END,
         CASE WHEN area_pixels IS NULL OR area_pixels <> ea THEN 'area_pixels' END,
-        CASE WHEN bbox_area_ratio IS NULL OR isnan(bbox_area_ratio)
+        CASE WHEN bbox_area_ratio IS NULL OR isnan(bbox_area_ratio) OR isinf(bbox_area_ratio)
                OR abs(bbox_area_ratio - er) > 1e-9 * greatest(abs(bbox_area_ratio), abs(er))
              THEN 'bbox_area_ratio' END,
-        CASE WHEN center_x IS NULL OR isnan(center_x)
+        CASE WHEN center_x IS NULL OR isnan(center_x) OR isinf(center_x)
                OR abs(center_x - ecx) > 1e-9 * greatest(abs(center_x), abs(ecx)) THEN 'center_x' END,
-        CASE WHEN center_y IS NULL OR isnan(center_y)
+        CASE WHEN center_y IS NULL OR isnan(center_y) OR isinf(center_y)
                OR abs(center_y - ecy) > 1e-9 * greatest(abs(center_y), abs(ecy)) THEN 'center_y' END,
-        CASE WHEN center_x_norm IS NULL OR isnan(center_x_norm)
+        CASE WHEN center_x_norm IS NULL OR isnan(center_x_norm) OR isinf(center_x_norm)
                OR abs(center_x_norm - exn) > 1e-9 * greatest(abs(center_x_norm), abs(exn))
              THEN 'center_x_norm' END,
-        CASE WHEN center_y_norm IS NULL OR isnan(center_y_norm)
+        CASE WHEN center_y_norm IS NULL OR isnan(center_y_norm) OR isinf(center_y_norm)
                OR abs(center_y_norm - eyn) > 1e-9 * greatest(abs(center_y_norm), abs(eyn))
              THEN 'center_y_norm' END,
         CASE WHEN position_region IS NULL OR position_region <> epr THEN 'position_region' END

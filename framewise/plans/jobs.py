@@ -11,7 +11,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from framewise.functions.detectors import ColorRegionDetector
 from framewise.operators import analytics, audit, batches, boxes, clean
 from framewise.plans import classify, load, report
 from framewise.plans.record import LoadRecord
@@ -351,17 +350,23 @@ def classify_media_job(spark: SparkSession, table_dir: str) -> DataFrame:
     return classify.read_staging_run(spark, written)
 
 
-def detect_objects_job(spark: SparkSession, table_dir: str) -> DataFrame:
-    return classify.detect_objects(read_table(spark, table_dir, "frames"), ColorRegionDetector)
+# Streams over arriving files.
 
+FILES_PER_BATCH = 1000
 
-# Streams over arriving files.
+
+def table_files(table_dir: str, name: str) -> str:
+    """A pattern that matches a table stored as one file or as a folder of part files.
+
+    A stream lists what a pattern matches; a plain path must be a folder.
+    """
+    return f"{table_dir}/{name}.parque[t]"
 
 
 def _stream_detections(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
     schema = _detections(spark, table_dir).schema
     source = aggregates.read_file_stream(
-        spark, table_dir, schema, glob="detections.parquet", max_files_per_trigger=1
+        spark, table_files(table_dir, "detections"), schema, max_files_per_trigger=FILES_PER_BATCH
     )
     return aggregates.maintain(
         spark, name, source, scratch_path(spark, f"stream-{name}"),
@@ -390,12 +395,11 @@ def stream_clean_staging_job(spark: SparkSession, table_dir: str) -> DataFrame:
     rows_sink = scratch_path(spark, "stream-clean")
     stream_clean_staging(
         spark,
-        table_dir,
+        table_files(table_dir, "staged_detections"),
         rows_sink,
         scratch_path(spark, "stream-clean-rejected"),
         scratch_path(spark, "stream-clean-checkpoint"),
         schema=staged.schema,
-        glob="staged_detections.parquet",
     )
     return read_batches(spark, rows_sink, staged.schema).select(*STAGED_COLUMNS)
 

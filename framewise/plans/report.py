@@ -25,7 +25,7 @@ def analytics_report(detections: DataFrame) -> DataFrame:
     """
     parts = [
         query(detections, ordered=False).select(
-            F.lit(name).alias("query"), F.to_json(F.struct("*")).alias("row")
+            F.lit(name).alias("query"), F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("row")
         )
         for name, query in REPORT_QUERIES.items()
     ]
@@ -35,8 +35,13 @@ def analytics_report(detections: DataFrame) -> DataFrame:
     return out
 
 
-def print_report(detections: DataFrame, rows: int = 50) -> None:
-    """Print each result set, in its own order, as the analysis step does."""
+def print_report(detections: DataFrame) -> None:
+    """Print every row of each result set, in its own order, as tab-separated text.
+
+    Rows come to the driver one partition at a time.
+    """
     for name, query in REPORT_QUERIES.items():
-        print(f"-- {name}")
-        query(detections).show(rows, truncate=False)
+        result = query(detections)
+        print(f"-- {name}", *result.columns, sep="\t")
+        for row in result.toLocalIterator():
+            print(*row, sep="\t")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framewise.functions.timing import effective_fps
+from framewise.functions.timing import effective_fps, window_index
 from framewise.sources.staging import decoded_file_path
 
 # File endings a classification run reads, compared in lower case.
@@ -118,7 +118,7 @@ def list_media_folder(spark: SparkSession, path: str, folder: str) -> DataFrame:
         .load(path)
         .select("path", "length", "modificationTime")
     )
-    name = F.url_decode(F.regexp_replace(F.substring_index("path", "/", -1), r"\+", "%2B"))
+    name = F.substring_index("path", "/", -1)
     return files.select(
         F.xxhash64("path").alias("media_id"),
         F.lit(folder).alias("folder"),
@@ -388,7 +388,7 @@ def gap_windows_per_video(
                          & (F.col("class_name") != "class_name"))
         .select(
             "source_id",
-            F.floor(F.col("timestamp_sec") / F.lit(float(seconds))).cast("int").alias("window_10s"),
+            window_index("timestamp_sec", seconds).alias("window_10s"),
         )
         .where(F.col("window_10s").isNotNull())
         .distinct()
@@ -418,37 +418,6 @@ FROM w WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.source_id = w.source_id
 """
 
 
-def opencv_decoder(path: str, start: int = 0, stop: int | None = None):
-    """A `decode_videos` decoder backed by OpenCV: (fps, frames) or None if unopenable.
-
-    Frames are B,G,R arrays; reading stops at `stop` or at the first failed
-    read. OpenCV is imported inside the task; it is not installed in the
-    test environment, so this adapter is not exercised by the test suite.
-    """
-    import cv2
-
-    capture = cv2.VideoCapture(path)
-    if not capture.isOpened():
-        return None
-    fps = float(capture.get(cv2.CAP_PROP_FPS) or 0.0)
-    if start:
-        capture.set(cv2.CAP_PROP_POS_FRAMES, start)
-
-    def frames():
-        number = start
-        try:
-            while stop is None or number < stop:
-                ok, frame = capture.read()
-                if not ok:
-                    return
-                yield frame
-                number += 1
-        finally:
-            capture.release()
-
-    return fps, frames()
-
-
 def with_decoded_fps(listing: DataFrame, decoded: DataFrame) -> DataFrame:
     """The listing with container_fps filled from the frame rate decode_videos reported.
 

@@ -7,6 +7,8 @@ it came from and an order key that follows the file's line order.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -41,19 +43,21 @@ def decoded_file_path() -> F.Column:
 def list_staging_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The staging folder's files as (file_path, file_name, is_dir, size_bytes, modified_at).
 
-    Only the listing is read; file contents are pruned away.
+    Files of classification runs, which lie in folders `detections_<run>`, are
+    listed too; other folders are not entered. Only the listing is read; file
+    contents are pruned away.
     """
+    place = re.escape(re.sub(r"^\w+:(//[^/]*)?", "", folder).strip("/"))
     listing = (
         spark.read.format("binaryFile")
-        .option("recursiveFileLookup", "false")
+        .option("recursiveFileLookup", "true")
         .load(folder)
+        .where(F.col("path").rlike(f"(^|/){place}/(detections_[^/]+/)?[^/]+$"))
         .select("path", "length", "modificationTime")
     )
     return listing.select(
         F.col("path").alias("file_path"),
-        F.url_decode(F.regexp_replace(F.substring_index("path", "/", -1), r"\+", "%2B")).alias(
-            "file_name"
-        ),
+        F.substring_index("path", "/", -1).alias("file_name"),
         F.lit(False).alias("is_dir"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),

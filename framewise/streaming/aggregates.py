@@ -36,7 +36,7 @@ def read_file_stream(
     Files with old modification times are still read (maxFileAge is raised),
     as a loader would load them.
     """
-    reader = spark.readStream.format(file_format).schema(schema).option("maxFileAge", "3650d")
+    reader = spark.readStream.format(file_format).schema(schema).option("maxFileAge", "100000d")
     if glob:
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:

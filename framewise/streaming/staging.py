@@ -74,7 +74,7 @@ def stream_clean_staging(
         reader = (
             spark.readStream.format("binaryFile")
             .schema(BINARY_FILE_SCHEMA)
-            .option("maxFileAge", "3650d")
+            .option("maxFileAge", "100000d")
             .option("pathGlobFilter", glob or "*.csv")
         )
         if max_files_per_trigger:

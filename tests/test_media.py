@@ -11,12 +11,59 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from framewise.functions.detectors import ColorRegionDetector
 from framewise.operators.boxes import region_mean, roi_mean_color
 from framewise.plans.classify import classify_with_detector, detect_objects
 from framewise.sources.media import decode_image_folder, list_media_folder, scan_images
 
 
+
+def _region_detector():
+    """A made-up detector for these tests; defined in here so that tasks get it by value."""
+
+    class ColorRegionDetector:
+        """Boxes around regions whose colour differs from the frame's background.
+
+        The background is the most common colour (quantised to `step` levels per
+        channel). Each other quantised colour covering at least `min_pixels`
+        pixels gives one box around its pixels, with class 0 and a confidence
+        equal to the share of the box those pixels fill. Boxes are listed by
+        decreasing pixel count. It is a deterministic baseline that needs no
+        model weights, not a trained detector.
+        """
+
+        names = {0: "object"}
+
+        def __init__(self, step: int = 32, min_pixels: int = 16):
+            self.step = step
+            self.min_pixels = min_pixels
+
+        def detect(self, frame: np.ndarray) -> list[tuple]:
+            q = (frame // self.step).astype(np.int32)
+            levels = 256 // self.step + 1
+            codes = (q[:, :, 0] * levels + q[:, :, 1]) * levels + q[:, :, 2]
+            values, counts = np.unique(codes, return_counts=True)
+            if len(values) < 2:
+                return []
+            background = values[np.argmax(counts)]
+            order = np.argsort(-counts, kind="stable")
+            boxes: list[tuple] = []
+            for i in order:
+                code, n = values[i], int(counts[i])
+                if code == background or n < self.min_pixels:
+                    continue
+                ys, xs = np.nonzero(codes == code)
+                x1, x2 = int(xs.min()), int(xs.max()) + 1
+                y1, y2 = int(ys.min()), int(ys.max()) + 1
+                fill = n / float((x2 - x1) * (y2 - y1))
+                boxes.append((float(x1), float(y1), float(x2), float(y2), fill, 0))
+            return boxes
+
+    return ColorRegionDetector
+
+
+ColorRegionDetector = _region_detector()
+
+
 def _png(path: str, rgb: np.ndarray) -> None:
     h, w, _ = rgb.shape
     raw = b"".join(b"\x00" + rgb[y].astype(np.uint8).tobytes() for y in range(h))
@@ -296,7 +343,7 @@ def test_command_line_classify_images(spark, capsys):
     staging = tempfile.mkdtemp(prefix="framewise-cli-staging-")
     img = _painted()[:, :, ::-1].copy()  # R,G,B for the PNG writer
     _png(os.path.join(folder, "yard.png"), img)
-    main(["classify", "--images", folder, "--staging", staging])
+    main(["classify", "--detector", f"{__name__}:ColorRegionDetector", "--images", folder, "--staging", staging])
     written = capsys.readouterr().out.strip().splitlines()[-1]
     from framewise.plans.classify import read_staging_run
 
