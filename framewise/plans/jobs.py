@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from framewise.operators import analytics, audit, batches, boxes, clean
+from framewise.operators import analytics, audit, batches, boxes, clean, scenes
 from framewise.plans import classify, load, report
 from framewise.plans.record import LoadRecord
 from framewise.plans.table import write_compacted
@@ -118,6 +118,16 @@ def class_dwell_per_source_job(spark: SparkSession, table_dir: str) -> DataFrame
     return analytics.class_dwell_per_source(_detections(spark, table_dir))
 
 
+def class_transitions_per_source_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    return scenes.class_transitions_per_source(_detections(spark, table_dir))
+
+
+def activity_by_local_hour_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    return scenes.activity_by_local_hour(
+        _detections(spark, table_dir), read_table(spark, table_dir, "recordings")
+    )
+
+
 def table_replay_report_job(spark: SparkSession, table_dir: str) -> DataFrame:
     return audit.table_replay_report(_detections(spark, table_dir))
 

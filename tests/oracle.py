@@ -19,7 +19,7 @@ TABLES = (
     "frames",
     "detector_boxes",
     "staging_files",
-    "checkpoint_lines",
+    "checkpoint_lines", "recordings",
     "staged_detections",
     "detections",
 )
