@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from framewise.llm.common import read_table
 
-KEPT_PIECES = 1_000_000  # distinct pieces whose ids a Python worker remembers
+KEPT_PIECES = 300_000  # distinct pieces whose ids a Python worker remembers
 UINT32 = np.dtype("<u4")
 
 

@@ -24,7 +24,7 @@ from framewise.llm.common import read_table
 
 TOKEN_LIMIT = 2048
 NONE = np.iinfo(np.int64).max
-KEPT_COUNTS = 1_000_000  # distinct words whose counts a Python worker remembers
+KEPT_COUNTS = 400_000  # distinct words whose counts a Python worker remembers
 
 
 class MergeTable:
