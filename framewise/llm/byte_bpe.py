@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from framewise.llm.common import read_table
 
-KEPT_PIECES = 300_000  # distinct pieces whose ids a Python worker remembers
+KEPT_PIECES = 500_000  # distinct pieces whose ids a Python worker remembers
+PIECES_TOGETHER = 50  # new pieces that the library encodes as one text
 UINT32 = np.dtype("<u4")
 
 
@@ -31,30 +32,47 @@ def byte_characters() -> list[str]:
     return [chr(b) if b in plain else chr(next(spare)) for b in range(256)]
 
 
-class ByteBPE:
-    def __init__(self, rank_file: bytes):
-        from tokenizers import Tokenizer, models, pre_tokenizers
+class ByteVocabulary:
+    """The tokens of a rank file as characters and, by the reversed byte table, as bytes."""
 
+    def __init__(self, rank_file: bytes):
         lines = (line.split() for line in rank_file.splitlines() if line)
-        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         characters = byte_characters()
+        self.ranks = {"".join(map(characters.__getitem__, base64.b64decode(token))): int(rank) for token, rank in lines}
+        byte_of = {c: b for b, c in enumerate(characters)}
+        self.tokens = [b""] * (max(self.ranks.values()) + 1)
+        for spelled, rank in self.ranks.items():
+            self.tokens[rank] = bytes(map(byte_of.__getitem__, spelled))
+        self.lengths = np.array([len(t) for t in self.tokens])
 
-        def spell(token: bytes) -> str:
-            return "".join(map(characters.__getitem__, token))
+    def decode(self, ids: bytes) -> bytes:
+        """The bytes of a text. Characters that several tokens share come together again."""
+        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, UINT32).tolist()))
 
-        merges = []
+    def offsets(self, ids: bytes) -> list[tuple[int, int]]:
+        """Start and end character of each token; tokens that share a character both cover it."""
+        raw = np.frombuffer(self.decode(ids), np.uint8)
+        character = np.cumsum((raw & 0xC0) != 0x80) - 1
+        ends = np.cumsum(self.lengths[np.frombuffer(ids, UINT32)])
+        starts = np.r_[0, ends[:-1]].astype(int) if len(ends) else ends
+        return list(zip(character[starts].tolist(), (character[ends - 1] + 1).tolist()))
+
+
+class ByteBPE(ByteVocabulary):
+    """Encodes texts too. Only this part needs the library and its merges, which take most of the memory."""
+
+    def __init__(self, rank_file: bytes):
+        from tokenizers import Tokenizer, models, pre_tokenizers
+
+        super().__init__(rank_file)
+        ranks, merges = self.ranks, []
         for token, rank in sorted(ranks.items(), key=lambda item: item[1]):
             for cut in range(1, len(token)):
                 left, right = token[:cut], token[cut:]
                 if ranks.get(left, rank) < rank and ranks.get(right, rank) < rank:
-                    merges.append((spell(left), spell(right)))
-        self.tokenizer = Tokenizer(models.BPE({spell(t): r for t, r in ranks.items()}, merges))
+                    merges.append((left, right))
+        self.tokenizer = Tokenizer(models.BPE(ranks, merges))
         self.tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=True)
-        bytes_of = {c: b for b, c in enumerate(characters)}
-        self.tokens = [b""] * (max(ranks.values()) + 1)
-        for spelled, rank in self.tokenizer.get_vocab().items():
-            self.tokens[rank] = bytes(map(bytes_of.__getitem__, spelled))
-        self.lengths = np.array([len(t) for t in self.tokens])
         self.known: dict[str, bytes] = {}
 
     @staticmethod
@@ -69,30 +87,33 @@ class ByteBPE:
                 pieces[-1] += " " + part
         return pieces
 
+    def _learn(self, pieces: list[str]) -> None:
+        """Remember the ids of new pieces.
+
+        Pieces that start with a space and a word may follow any other, so many
+        go to the library as one text, and token lengths tell where each ends.
+        """
+        alone = [p for p in pieces if p[:1] != " " or p[1:2].isspace() or len(p) < 2]
+        joint = list(set(pieces).difference(alone))
+        together = ["".join(joint[at : at + PIECES_TOGETHER]) for at in range(0, len(joint), PIECES_TOGETHER)]
+        found = self.tokenizer.encode_batch_fast(alone + together, add_special_tokens=False)
+        ids = np.concatenate([np.zeros(0, UINT32), *(np.array(e.ids, UINT32) for e in found)])
+        ordered = alone + joint
+        ends = np.cumsum([len(p.encode()) for p in ordered])
+        cuts = (4 * np.searchsorted(np.cumsum(self.lengths[ids]), ends, side="right")).tolist()
+        raw = ids.tobytes()
+        self.known.update((p, raw[a:b]) for p, a, b in zip(ordered, [0, *cuts], cuts))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         if len(self.known) > KEPT_PIECES:
             self.known.clear()
         cut = [self.pieces(t) for t in texts]
-        new = list(set().union(*cut) - self.known.keys())
+        new = [p for p in set().union(*cut) if p not in self.known]
         for start in range(0, len(new), 10_000):
-            part = new[start : start + 10_000]
-            found = self.tokenizer.encode_batch_fast(part, add_special_tokens=False)
-            self.known.update((p, np.array(e.ids, UINT32).tobytes()) for p, e in zip(part, found))
+            self._learn(new[start : start + 10_000])
         return [b"".join(map(self.known.__getitem__, p)) for p in cut]
 
-    def decode(self, ids: bytes) -> bytes:
-        """The bytes of a text. Characters that several tokens share come together again."""
-        return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids, UINT32).tolist()))
-
-    def offsets(self, ids: bytes) -> list[tuple[int, int]]:
-        """Start and end character of each token; tokens that share a character both cover it."""
-        raw = np.frombuffer(self.decode(ids), np.uint8)
-        character = np.cumsum((raw & 0xC0) != 0x80) - 1
-        ends = np.cumsum(self.lengths[np.frombuffer(ids, UINT32)])
-        starts = np.r_[0, ends[:-1]].astype(int) if len(ends) else ends
-        return list(zip(character[starts].tolist(), (character[ends - 1] + 1).tolist()))
-
 
 @lru_cache(maxsize=2)
 def tokenizer(rank_file: bytes) -> ByteBPE:
@@ -100,6 +121,12 @@ def tokenizer(rank_file: bytes) -> ByteBPE:
     return ByteBPE(rank_file)
 
 
+@lru_cache(maxsize=2)
+def vocabulary(rank_file: bytes) -> ByteVocabulary:
+    """One vocabulary per Python worker that decodes."""
+    return ByteVocabulary(rank_file)
+
+
 def encode_documents(docs: DataFrame, rank_file: bytes, slice_rows: int = 500) -> DataFrame:
     """doc_id, n_tokens and ids (binary: little-endian unsigned 32-bit) of each row.
 
@@ -126,7 +153,7 @@ def decode_documents(encoded: DataFrame, rank_file: bytes) -> DataFrame:
     """The columns of `encode_documents` and `decoded`, the bytes that the ids stand for."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = tokenizer(rank_file).decode
+        decode = vocabulary(rank_file).decode
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
