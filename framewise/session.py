@@ -36,14 +36,16 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs that cut lineage or keep state write below it. When the session
     names no checkpoint folder, a folder under the session's warehouse
     location (spark.sql.warehouse.dir, shared storage on a cluster) is used
-    instead; the session's own settings decide both.
+    instead. Spark's own default for that is a local folder, which only a local
+    session may use: on a cluster each executor would write to its own disk.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
         warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
-        if not warehouse:
+        on_disk = bool(warehouse) and (warehouse.startswith("file:") or "://" not in warehouse)
+        if not warehouse or (on_disk and not spark.sparkContext.master.startswith("local")):
             raise RuntimeError("set spark.checkpoint.dir to a shared folder")
         path = f"{warehouse.rstrip('/')}/_framewise_shared"
     return path.rstrip("/")

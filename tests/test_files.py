@@ -152,6 +152,33 @@ def test_stop_between_publish_and_record(spark, folder):
     assert table.select("staging_file", "detection_id").distinct().count() == 18
 
 
+def test_half_written_record_is_ignored(spark, folder):
+    record = LoadRecord(spark, os.path.join(folder, "record"))
+    record.write(spark.createDataFrame([("b",), ("a",)], "path string"))
+    # A made-up leftover of a run that stopped while it wrote its record.
+    left = os.path.join(folder, "record", "generation=0000000001-stopped")
+    os.makedirs(left)
+    with open(os.path.join(left, "part-0.txt"), "w") as f:
+        f.write("a\n")
+    assert [r["line"] for r in record.lines().collect()] == ["a", "b"]
+    record.write(spark.createDataFrame([("a",), ("b",), ("c",)], "path string"))
+    assert [r["line"] for r in record.lines().collect()] == ["a", "b", "c"]
+
+
+def test_long_video_names_export(spark, folder):
+    staging = os.path.join(folder, "long")
+    os.makedirs(staging)
+    names = ["v" * 240 + end + ".mp4" for end in ("1", "2")] + ["é:%" * 60 + ".mp4"]
+    _write_csv(os.path.join(staging, "h.csv"), [_row(source_id=n, detection_id=n) for n in names])
+    files = list_staging_folder(spark, staging)
+    staged = read_staging_csv(spark, [r["file_path"] for r in files.collect()])
+    exports = os.path.join(folder, "long-batches")
+    load.load_staging_files(staged, files, os.path.join(folder, "long-table"), batches=exports)
+    exported = spark.read.option("header", "true").csv(os.path.join(exports, "videos"))
+    assert {r["source_id"] for r in exported.collect()} == set(names)
+    assert exported.select("batch_key").distinct().count() == 3
+
+
 def test_batches_and_stem_collisions(spark, folder):
     staging = os.path.join(folder, "s")
     os.makedirs(staging)
@@ -201,7 +228,7 @@ def test_command_line_load_and_report(spark, folder, capsys):
     main(["load", "--staging", staging, "--table", table, "--record", record])
     out = capsys.readouterr().out
     assert "loaded 6 rows from 1 files" in out and "loaded 0 rows from 0 files" in out
-    main(["report", "--table", table, "--rows", "5"])
+    main(["report", "--table", table])
     assert "-- objects_per_window" in capsys.readouterr().out
 
 
