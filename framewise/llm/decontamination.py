@@ -1,10 +1,12 @@
 """Find benchmark items inside documents, also where their wording was changed.
 
 Documents are cut into overlapping passages, each a TF-IDF vector over the
-words of the benchmark. A randomised SVD, whose sketch Spark adds up over all
-passages in one pass, gives a latent space in which rewordings stay close.
-Passages near an item by cosine are candidates; a longest common subsequence of
-words and a check of the item's answer (its last sentence) decide.
+words of the benchmark. Items are cut into parts of about that length, so that a
+long item is as easy to meet as a short one. A randomised SVD, whose sketch
+Spark adds up over all passages in one pass, gives a latent space in which
+rewordings stay close. Where a passage is near a part by cosine, the whole item
+is laid over the text: a longest common subsequence of words and a check of the
+item's answer (its last sentence) decide.
 """
 
 from __future__ import annotations
@@ -20,13 +22,14 @@ from pyspark.sql import functions as F
 from framewise.llm.common import Memo, read_table, utf8
 
 PASSAGE, STEP = 32, 16  # words
+PART = 32  # words of an item's part, at least; under twice as many
 SKETCH, RANK = 144, 128
 COSINE = 0.5
-LEAST_PART = 0.2  # of an item's latent length that a passage must reach along it
+LEAST_PART = 0.2  # of a part's latent length that a passage must reach along it
 WORDS_SHARE, ANSWER_SHARE = 0.7, 0.5  # of an item's words, and of its answer's, found in order
 COMMON_SHARE = 0.05  # words in more items than this do not tell items apart
-LEAST_TERMS = 8  # telling words of an item: the longer half of those left, but so many at least
-ITEMS_AT_ONCE = 2_000
+LEAST_TERMS = 8  # telling words of a part: the longer half of those left, but so many at least
+PARTS_AT_ONCE = 2_000
 TERMS_PER_ROW, SUMS_PER_TERM_ROW = 512, 64
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n+")
 
@@ -46,7 +49,10 @@ class Item:
         self.item_id, self.words = item_id, plain_words(text.encode())
         sentences = [s for part in SENTENCE_END.split(text) if (s := plain_words(part.encode()))]
         self.answer = sentences[-1] if sentences else []
-        self.place = {w: i for i, w in reversed(list(enumerate(self.words)))}
+        n_parts = max(1, len(self.words) // PART)
+        edges = [len(self.words) * i // n_parts for i in range(n_parts + 1)]
+        self.parts = [self.words[a:b] for a, b in zip(edges, edges[1:])]
+        self.places = [{w: a + i for i, w in reversed(list(enumerate(p)))} for a, p in zip(edges, self.parts)]
         self.masks, self.answer_masks = self._masks(self.words), self._masks(self.answer)
 
     @staticmethod
@@ -65,20 +71,21 @@ class Item:
                 open_ = ((open_ + hit) | (open_ - hit)) & full
         return size - open_.bit_count()
 
-    def match(self, tokens: list[bytes], start: int) -> tuple[float, float, int, int] | None:
-        """Compare with the place around `start` where the item would lie in a text.
+    def begin(self, tokens: list[bytes], start: int, part: int) -> int | None:
+        """Where the item would begin in a text whose passage at `start` resembles a part of it.
 
-        Words that both have vote on the offset. Returns the shares of item and
-        answer found there, the first word and the number of words; None if no
-        word is shared.
+        Words that both have vote on the offset; None if no word is shared.
         """
-        votes = [start + i - self.place[w] for i, w in enumerate(tokens[start : start + PASSAGE]) if w in self.place and len(w) > 3]
-        votes = votes or [start + i - self.place[w] for i, w in enumerate(tokens[start : start + PASSAGE]) if w in self.place]
-        if not votes:
-            return None
+        place = self.places[part]
+        votes = [start + i - place[w] for i, w in enumerate(tokens[start : start + PASSAGE]) if w in place and len(w) > 3]
+        votes = votes or [start + i - place[w] for i, w in enumerate(tokens[start : start + PASSAGE]) if w in place]
+        return sorted(votes)[len(votes) // 2] if votes else None
+
+    def match(self, tokens: list[bytes], begin: int) -> tuple[float, float, int, int]:
+        """Shares of item and answer found around `begin`, the first word looked at and the number of words."""
         size = len(self.words)
         slack = 2 + size // 5
-        first = max(0, sorted(votes)[len(votes) // 2] - slack)
+        first = max(0, begin - slack)
         region = tokens[first : first + size + 2 * slack]
         found = self._common(self.masks, size, region) / size
         answer = self._common(self.answer_masks, len(self.answer), region) / len(self.answer)
@@ -90,16 +97,18 @@ class Benchmark:
 
     def __init__(self, items: list[tuple[int, str]]):
         self.items = [i for i in (Item(item_id, text) for item_id, text in items) if i.words]
+        self.parts = [(at, part) for at, item in enumerate(self.items) for part in range(len(item.parts))]
         held_by: dict[bytes, int] = {}
         for item in self.items:
-            for word in item.place:
+            for word in set(item.words):
                 held_by[word] = held_by.get(word, 0) + 1
         most = max(2, COMMON_SHARE * len(self.items))
         telling = set()
         for item in self.items:
-            rare = [w for w in item.place if held_by[w] <= most]
-            longest = sorted(rare if len(rare) >= LEAST_TERMS else item.place, key=lambda w: (-len(w), w))
-            telling.update(longest[: max(LEAST_TERMS, len(longest) // 2)])
+            for part in item.places:
+                rare = [w for w in part if held_by[w] <= most]
+                longest = sorted(rare if len(rare) >= LEAST_TERMS else part, key=lambda w: (-len(w), w))
+                telling.update(longest[: max(LEAST_TERMS, len(longest) // 2)])
         self.terms = {w: i for i, w in enumerate(sorted(telling))}
 
     def entries(self, tokens: list[bytes], ids: Memo) -> tuple[np.ndarray, np.ndarray]:
@@ -111,9 +120,9 @@ class Benchmark:
         return np.r_[block, block[before] - 1], np.r_[terms, terms[before]]
 
     def vectors(self) -> np.ndarray:
-        rows = np.zeros((len(self.items), len(self.terms)), np.float32)
-        for row, item in zip(rows, self.items):
-            for word in item.words:
+        rows = np.zeros((len(self.parts), len(self.terms)), np.float32)
+        for row, (item, part) in zip(rows, self.parts):
+            for word in self.items[item].parts[part]:
                 if word in self.terms:
                     row[self.terms[word]] += 1
         return rows
@@ -121,8 +130,8 @@ class Benchmark:
     def fit(self, sketch: np.ndarray, spread: np.ndarray, probes: np.ndarray, passages: int) -> None:
         """Latent axes from `sketch`, the passages' T'T times `probes`, by the Nystroem method.
 
-        The items join the passages with as much weight as all of those have,
-        so that the axes tell items apart.
+        The items' parts join the passages with as much weight as all of those
+        have, so that the axes tell items apart.
         """
         idf = np.log1p(max(passages, 1) / np.maximum(spread, 1))
         items = self.vectors() * idf
@@ -220,9 +229,15 @@ def _search(texts: DataFrame, known: Benchmark) -> DataFrame:
                 near = np.argwhere((along >= COSINE * length) & (along >= LEAST_PART * own.lengths))
                 best: dict[int, tuple] = {}
                 words = list(map(plain, tokens)) if len(near) else []
-                for passage, item in near.tolist():
-                    match = own.items[item].match(words, int(row[starts[passage]]) * STEP)
-                    if match and match[0] >= WORDS_SHARE and match[1] >= ANSWER_SHARE:
+                places = set()
+                for passage, at in near.tolist():
+                    item, part = own.parts[at]
+                    places.add((item, own.items[item].begin(words, int(row[starts[passage]]) * STEP, part)))
+                for item, begin in places:
+                    if begin is None:
+                        continue
+                    match = own.items[item].match(words, begin)
+                    if match[0] >= WORDS_SHARE and match[1] >= ANSWER_SHARE:
                         best[item] = max(best.get(item, match), match)
                 found += [(doc_id, own.items[item].item_id, *match) for item, match in best.items()]
             columns = zip(*found) if found else [[]] * len(names)
@@ -241,12 +256,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     answer_share are the parts of the item and of its last sentence that stand
     in order in the n_words words from first_word (from 0) on. Case and
     punctuation do not count. Null and empty texts hold and match nothing.
-    Repeated documents each give their rows. Items are taken ITEMS_AT_ONCE at a
-    time, so a larger benchmark takes more passes and no more memory.
+    Repeated documents each give their rows. About PARTS_AT_ONCE parts of items
+    are taken at a time, so a larger benchmark takes more passes and no more memory.
     """
     texts = docs.select("doc_id", "text")
     items = benchmark.select(F.col("item_id").cast("long"), "text").where("text is not null and item_id is not null")
-    groups = -(-items.count() // ITEMS_AT_ONCE)
+    parts = F.greatest(F.lit(1), F.floor(F.size(F.split("text", r"\s+")) / PART))
+    groups = -(-(items.agg(F.sum(parts)).first()[0] or 0) // PARTS_AT_ONCE)
     found = None
     for group in range(groups):
         part = items.where(F.pmod(F.xxhash64("item_id"), F.lit(groups)) == group).orderBy("item_id", "text")

@@ -219,6 +219,21 @@ def test_leaks_of_exact_and_reworded_items(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(2, 2), (3, 3)}
 
 
+def test_long_items_are_found_whole_and_reworded(spark):
+    letters = random.Random(1)
+    known = ["".join(letters.choices("abcdefghijklmnoprstuvwz", k=letters.randint(3, 9))) for _ in range(3_000)]
+
+    def long_prose(seed: int, size: int) -> str:
+        return " ".join(random.Random(seed).choices(known, k=size))
+
+    items = [(i, long_prose(i, 392) + ". " + long_prose(50 + i, 8) + ".") for i in range(8)]
+    reworded = items[5][1].split()
+    reworded[::9] = ["changed"] * len(reworded[::9])
+    rows = [(1, long_prose(100, 900)), (2, long_prose(101, 75) + " " + items[2][1] + " " + long_prose(102, 90)), (3, " ".join(reworded)), (4, " ".join(items[6][1].split()[:200]))]
+    found = decontamination.find_leaks(table(spark, rows), spark.createDataFrame(items, "item_id int, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(2, 2), (3, 5)}
+
+
 def test_neighbours_reach_brute_force_recall(spark):
     rng = np.random.default_rng(0)
     vectors = rng.normal(size=(1200, 24)).astype(np.float32)
