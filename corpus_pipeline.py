@@ -29,10 +29,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) ->
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the long passages that earlier ones have; those left without words go."""
     kept = substring_dedup.remove_repeated_passages(docs).where("n_words > n_removed or n_words = 0")
-    rest = docs.drop("text", "n_chars")
-    return kept.select("doc_id", "text").join(rest, "doc_id").select(
-        *(F.length("text").cast("long").alias(c) if c == "n_chars" else c for c in docs.columns)
-    )
+    return kept.select(*(F.length("text").cast("long").alias(c) if c == "n_chars" else c for c in docs.columns))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

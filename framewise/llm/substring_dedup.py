@@ -20,6 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from framewise.llm.common import Memo, read_table, settle, utf8, words
 
@@ -137,7 +138,7 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
 
 
 def remove_repeated_passages(docs: DataFrame) -> DataFrame:
-    """doc_id, text, n_words and n_removed of each row; text lacks the repeated passages.
+    """Each row with all its columns, n_words and n_removed; text lacks the repeated passages.
 
     A word goes if it lies in 50 consecutive words that also stand in a row
     with a smaller doc_id. Windows are judged on the given texts, not on what
@@ -149,23 +150,24 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts, sizes, gone = [], [], []
-            for text, repeats in zip(batch.column("text").cast(pa.binary()), batch.column("repeats")):
+            for text, repeats in zip(batch.column("text").cast(pa.binary()), batch.column("_repeats")):
                 text, n = text.as_py(), 0
                 sizes.append(len(words(text or b"")))
                 if repeats.is_valid and text:
                     text, n = cut_windows(text, repeats.values.to_numpy())
                 texts.append(text)
                 gone.append(n)
-            columns = [pa.array(texts, pa.binary()).cast(pa.string()), pa.array(sizes, pa.int64()), pa.array(gone, pa.int64())]
-            yield pa.record_batch([batch.column("doc_id"), *columns], ["doc_id", "text", "n_words", "n_removed"])
+            made = {"text": pa.array(texts, pa.binary()).cast(pa.string()), "n_words": pa.array(sizes, pa.int64()), "n_removed": pa.array(gone, pa.int64())}
+            yield pa.record_batch([made[n] if n in made else batch.column(n) for n in names], names)
 
-    found = docs.select("doc_id", "text").join(repeated_windows(docs), "doc_id", "left")
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return found.mapInArrow(run, f"doc_id {kind}, text string, n_words long, n_removed long")
+    docs = docs.drop("n_words", "n_removed")
+    shape = StructType([*docs.schema, StructField("n_words", LongType()), StructField("n_removed", LongType())])
+    names = shape.names
+    return docs.join(repeated_windows(docs).withColumnRenamed("repeats", "_repeats"), "doc_id", "left").mapInArrow(run, shape)
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words removed from every document, and a digest of the words it keeps."""
     kept = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
-    done = remove_repeated_passages(read_table(spark, folder, "documents"))
+    done = remove_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"))
     return done.select("doc_id", "n_words", "n_removed", F.sha2(kept, 256).alias("kept_sha256"))

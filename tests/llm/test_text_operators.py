@@ -14,6 +14,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from framewise.llm import (
     byte_bpe,
     components,
@@ -77,6 +78,16 @@ def test_repeated_passages_match_brute_force(spark):
     assert sorted(found, key=repr) == sorted(want, key=repr)
 
 
+def test_passage_stage_keeps_rows_with_null_and_repeated_ids(spark):
+    shared = prose(1, 70)
+    rows = [(1, shared, "a"), (2, shared + " end", "b"), (3, "short", "c"), (3, "other", "d"), (3, "short", "e"), (None, shared, "f"), (None, "x", "g"), (4, shared, "h"), (5, None, "i")]
+    docs = spark.createDataFrame([(d, t, "en", s, len(t or "")) for d, t, s in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    found = corpus_pipeline.cut_repeated_passages(spark, docs, "")
+    assert found.columns == docs.columns
+    want = [(d, "end" if s == "b" else t, "en", s, 3 if s == "b" else t and len(t)) for d, t, s in rows if s != "h"]
+    assert sorted(map(tuple, found.collect()), key=repr) == sorted(want, key=repr)
+
+
 def test_difference_cover_meets_every_shift():
     period, cover = substring_dedup.PERIOD, substring_dedup.COVER
     assert {(a - b) % period for a in cover for b in cover} == set(range(period))
