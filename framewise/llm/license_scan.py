@@ -1,14 +1,15 @@
 """Find license notices in texts by how well a known notice helps to compress them.
 
-A line that repeats a notice, in other words or order, shrinks once the
-compressor may copy from that notice. Each candidate line is compressed with
-every notice as a raw zstandard dictionary; the notice that saves most is then
-compared word by word, since one number or word can make it another license.
+A passage that repeats a notice shrinks once the compressor may copy from that
+notice. The words around each cue, wherever lines break, are compressed with
+every notice as a raw zstandard dictionary. Each notice that saves bytes is then
+looked for word by word, since one number or word can make it another license.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
@@ -29,6 +30,11 @@ NOTICES = (
     ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
     ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
     ("MPL-2.0", "This work is subject to the terms of the Mozilla Public License, version 2.0."),
+    ("GPL-2.0", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License"),
+    ("GPL-3.0", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("LGPL-2.1", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 2.1 of the License"),
+    ("LGPL-3.0", "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("AGPL-3.0", "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
     ("CC-BY-4.0", "Licensed under CC BY 4.0."),
@@ -38,16 +44,29 @@ NOTICES = (
     ("CC-BY-NC-SA-4.0", "Licensed under CC BY-NC-SA 4.0."),
     ("CC-BY-NC-ND-4.0", "Licensed under CC BY-NC-ND 4.0."),
     ("CC0-1.0", "This work is dedicated to the public domain under CC0 1.0."),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-ND-4.0", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."),
+    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("CC-BY-NC-SA-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."),
+    ("CC-BY-NC-ND-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."),
 )
+NOTICES += tuple((name, f"SPDX-License-Identifier: {name}") for name in dict.fromkeys(name for name, _ in NOTICES))
 CUE = re.compile(r"licen[cs]|permission|redistribut|public domain|\bcc0?\b", re.IGNORECASE)
 WORD = re.compile(r"[a-z]+|\d+(?:\.\d+)*")
-FILLER = frozenset("a an and any are as at be by for is in it its of on or our terms the this that to under with work works code text document software file released licensed license licence distributed available published subject version v public".split())
-LEAST_SHARE = 0.4  # of a notice's words that a line must have in order, besides all its telling ones
+FILLER = frozenset("a an and any are as at be by for is in it its of on or our terms the this that to under with work works code text document software file released licensed license licence distributed available published subject version v public either international".split())
+LEAST_SHARE = 0.4  # of a notice's words that a place must have in order, besides all its telling ones
+REACH, SPACING = 40, 10  # words looked at on each side of a cue; cues closer than SPACING share them
+
+
+def plain(word: str) -> str:
+    """2.0 is 2 and licence is license."""
+    return re.sub(r"(\.0)+$", "", word).replace("licence", "license")
 
 
 def notice_words(text: str) -> list[str]:
-    """Lower-case words and numbers; 2.0 is 2 and licence is license."""
-    return [re.sub(r"(\.0)+$", "", w).replace("licence", "license") for w in WORD.findall(text.lower())]
+    """Lower-case words and numbers."""
+    return [plain(w) for w in WORD.findall(text.lower())]
 
 
 class LicenseScanner:
@@ -55,40 +74,68 @@ class LicenseScanner:
         import zstandard
 
         self.notices = [(name, notice_words(text)) for name, text in notices]
+        self.telling = [[w for w in notice if w not in FILLER] for _, notice in self.notices]
         self.plain = zstandard.ZstdCompressor(level=3, write_content_size=False)
         self.given = [
             zstandard.ZstdCompressor(
                 level=3, write_content_size=False, write_dict_id=False,
-                dict_data=zstandard.ZstdCompressionDict(text.lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT),
+                dict_data=zstandard.ZstdCompressionDict(" ".join(notice).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT),
             )
-            for _, text in notices
+            for _, notice in self.notices
         ]
-        self.lines = Memo(self._line, limit=100_000)
+        self.blocks = Memo(self._block, limit=100_000)
 
-    def _line(self, line: str) -> tuple[str, int, list[str], list[str]] | None:
-        """The license a line names, bytes saved, and the notice's words it lacks or adds."""
-        raw = line.lower().encode()
+    def _block(self, block: str) -> list[tuple[int, int, str, int, list[str], list[str]]]:
+        """Notices in a run of words: first word, last telling word, license, bytes saved, and the notice's words it lacks or adds."""
+        raw, words, found = block.encode(), block.split(" "), []
         alone = len(self.plain.compress(raw))
-        saved = [alone - len(c.compress(raw)) for c in self.given]
-        words = notice_words(line)
-        for at in sorted(range(len(saved)), key=lambda i: -saved[i]):
-            if saved[at] <= 0:
-                return None
-            name, notice = self.notices[at]
-            steps = SequenceMatcher(None, notice, words, autojunk=False).get_opcodes()
-            lacks = [w for kind, a, b, _, _ in steps if kind != "equal" for w in notice[a:b]]
-            # Words before and after the notice belong to the line, not to the notice.
-            inside = steps[steps[0][0] == "insert" : len(steps) - (steps[-1][0] == "insert")]
-            adds = [w for kind, _, _, a, b in inside if kind != "equal" for w in words[a:b]]
-            if not {*lacks, *adds} - FILLER and len(lacks) <= (1 - LEAST_SHARE) * len(notice):
-                return name, saved[at], lacks, adds
-        return None
+        at = [i for i, w in enumerate(words) if w not in FILLER]
+        told = [words[i] for i in at]
+        for (name, notice), telling, given in zip(self.notices, self.telling, self.given):
+            saved = alone - len(given.compress(raw))
+            if saved <= 0:
+                continue
+            for i in range(len(told) - len(telling) + 1):
+                if told[i] != telling[0] or told[i : i + len(telling)] != telling:
+                    continue
+                # Only filler lies between the telling words; that around them may belong to the notice.
+                last = at[i + len(telling) - 1]
+                low = max(at[i - 1] + 1 if i else 0, at[i] - len(notice))
+                high = min(at[i + len(telling)] if i + len(telling) < len(at) else len(words), last + 1 + len(notice))
+                steps = SequenceMatcher(None, notice, words[low:high], autojunk=False).get_opcodes()
+                lacks = [w for kind, a, b, _, _ in steps if kind != "equal" for w in notice[a:b]]
+                first = low + next(a for kind, _, _, a, _ in steps if kind == "equal")
+                inside = steps[steps[0][0] == "insert" : len(steps) - (steps[-1][0] == "insert")]
+                adds = [w for kind, _, _, a, b in inside if kind != "equal" for w in words[low + a : low + b]]
+                if len(lacks) <= (1 - LEAST_SHARE) * len(notice):
+                    found.append((first, last, name, saved, lacks, adds))
+        return found
 
     def scan(self, text: str) -> Iterator[tuple]:
-        if CUE.search(text):
-            for number, line in enumerate(text.split("\n")):
-                if CUE.search(line) and (found := self.lines[line]):
-                    yield number, *found
+        """Line, license, bytes saved, words lacking and words added of each notice."""
+        text = text.lower()
+        cues = [m.start() for m in CUE.finditer(text)]
+        if not cues:
+            return
+        spans = [(m.start(), plain(m.group())) for m in WORD.finditer(text)]
+        starts, words = [s for s, _ in spans], [w for _, w in spans]
+        best: dict[tuple[int, str], tuple] = {}
+        after = 0
+        for cue in cues:
+            here = bisect_right(starts, cue) - 1
+            if here < after:
+                continue
+            after, low = here + SPACING, max(0, here - REACH)
+            for first, last, name, saved, lacks, adds in self.blocks[" ".join(words[low : here + REACH])]:
+                # Neighbouring blocks and other wordings may show a place again; the fullest view counts.
+                fit = (last - first - len(lacks) - len(adds), saved)
+                key = low + last, name
+                if key not in best or fit > best[key][0]:
+                    best[key] = fit, low + first, saved, lacks, adds
+        line, seen = 0, 0
+        for (_, name), (_, first, saved, lacks, adds) in sorted(best.items(), key=lambda b: (b[1][1], b[0])):
+            line, seen = line + text.count("\n", seen, starts[first]), starts[first]
+            yield line, name, saved, lacks, adds
 
 
 @lru_cache(maxsize=1)
@@ -97,10 +144,10 @@ def scanner() -> LicenseScanner:
 
 
 def scan_licenses(docs: DataFrame) -> DataFrame:
-    """One row for each line of a text that holds a license notice.
+    """One row for each license notice in a text, also where it runs over several lines.
 
-    Columns: doc_id, line (from 0), license (SPDX identifier), saved_bytes,
-    and the notice's words that the line lacks or adds. Null and empty texts
+    Columns: doc_id, line (from 0) where it begins, license (SPDX identifier),
+    saved_bytes, and the notice's words that the text lacks or adds. Null and empty texts
     give no rows; repeated documents and null ids each give theirs.
     """
 
@@ -108,7 +155,7 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
         own = scanner()
         types = [pa.int32(), pa.string(), pa.int32(), pa.list_(pa.string()), pa.list_(pa.string())]
         for batch in batches:
-            own.lines.trim()
+            own.blocks.trim()
             rows, found = [], []
             for row, text in enumerate(batch.column("text")):
                 for notice in own.scan(text.as_py() or ""):

@@ -221,6 +221,16 @@ def test_license_notices(spark):
     assert found == {(1, 1, "Apache-2.0"), (2, 0, "MIT"), (7, 0, "GPL-3.0"), (8, 0, "CC-BY-NC-SA-4.0")}
 
 
+def test_license_notices_over_lines_and_side_by_side(spark):
+    bsd = "/* Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that the following conditions\n * are met:"
+    isc = "x\nPermission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, provided"
+    gpl = "you can redistribute it under the terms of the GNU General Public License as published by\nthe Free Software Foundation, either version 3 of the License, or"
+    both = prose(1, 90) + " Released under the MIT License. Data: licensed under CC BY 4.0. " + prose(2, 90) + " Licensed under the Apache License, Version 2.0."
+    rows = [(1, bsd), (2, isc), (3, gpl), (4, both), (5, "# SPDX-License-Identifier: MPL-2.0"), (6, gpl.replace("version 3", "version 4"))]
+    found = sorted((r.doc_id, r.line, r.license) for r in license_scan.scan_licenses(table(spark, rows)).collect())
+    assert found == [(1, 0, "BSD"), (2, 1, "ISC"), (3, 0, "GPL-3.0"), (4, 0, "Apache-2.0"), (4, 0, "CC-BY-4.0"), (4, 0, "MIT"), (5, 0, "MPL-2.0")]
+
+
 def test_leaks_of_exact_and_reworded_items(spark):
     items = [(i, prose(50 + i, 30) + ". " + prose(90 + i, 8) + ".") for i in range(20)]
     reworded = items[3][1].split()
