@@ -4,7 +4,7 @@ Labelled pages are good or bad outcomes. A host with few of them says little,
 so its rate is shrunk towards that of its registered domain, the domain's
 towards its public suffix, and the suffix's towards all pages. At each level a
 beta prior is fitted to how much the groups below really differ (empirical
-Bayes); counts update it. A host is blocked when even the upper bound of its
+Bayes); counts update it. A host without labelled pages has the prior alone. A host is blocked when even the upper bound of its
 posterior good rate stays under a limit.
 """
 
@@ -62,10 +62,14 @@ def matching_rule(rules: tuple[tuple[str, str, str], ...] = RULES) -> tuple[Colu
 def reputations(outcomes: DataFrame) -> DataFrame:
     """Posterior good rate of each host: columns host, alpha and beta.
 
-    `outcomes` has host, domain, suffix and good (0 or 1) of labelled pages.
+    `outcomes` has host, domain, suffix and good (0 or 1; null for pages without
+    a label) of pages. A host without labels gets the prior that its domain gives,
+    or its suffix where the domain has none either, and is never surer than that.
     """
     good, n = F.col("good"), F.col("n")
-    counts = outcomes.groupBy("suffix", "domain", "host").agg(F.sum("good").alias("good"), F.count("good").alias("n"))
+    counts = outcomes.groupBy("suffix", "domain", "host").agg(
+        F.coalesce(F.sum("good"), F.lit(0)).alias("good"), F.count("good").alias("n")
+    )
     counts = settle(counts, "outcomes")
     overall = counts.agg((F.sum("good") + 1) / (F.sum("n") + 2)).first()[0] or 0.5
     known = None
@@ -73,16 +77,19 @@ def reputations(outcomes: DataFrame) -> DataFrame:
         keys = LEVELS[:depth]
         own = counts.groupBy(*keys).agg(F.sum("good").alias("good"), F.sum("n").alias("n"))
         if known is None:
-            own = own.withColumn("above", F.lit(overall))
+            own = own.withColumn("above", F.lit(overall)).withColumn("evidence", F.lit(MOST_PRIOR))
         else:  # the parent's rate without the group's own pages, so that none counts twice
             rest = F.col("alpha") - good, F.col("beta") - (n - good)
-            own = own.join(known, list(keys[:-1])).select(*keys, "good", "n", (rest[0] / (rest[0] + rest[1])).alias("above"))
+            own = own.join(known, list(keys[:-1])).select(
+                *keys, "good", "n", (rest[0] / (rest[0] + rest[1])).alias("above"), (F.col("alpha") + F.col("beta")).alias("evidence")
+            )
         # Method of moments: how far rates spread around their parents beyond chance.
         above = F.col("above")
         excess = F.sum((good - n * above) ** 2 - n * above * (1 - above))
         spread = own.agg(excess / F.nullif(F.sum(n * (n - 1) * above * (1 - above)), F.lit(0.0))).first()[0] or 0.0
         prior = min(MOST_PRIOR, max(LEAST_PRIOR, 1 / max(spread, 1e-9) - 1))
-        alpha, beta = good + prior * above, n - good + prior * (1 - above)
+        weight = F.when(n == 0, F.least(F.lit(prior), F.col("evidence"))).otherwise(prior)
+        alpha, beta = good + weight * above, n - good + weight * (1 - above)
         known = own.select(*keys, alpha.alias("alpha"), beta.alias("beta"))
     return known.select("host", "alpha", "beta")
 
@@ -92,14 +99,14 @@ def judge_pages(pages: DataFrame, labels: DataFrame, rules: tuple[tuple[str, str
 
     `labels` has doc_id, quality and toxic of some pages; a page of quality 1
     that is not toxic counts as good. A fitting rule decides; otherwise the
-    host's reputation does, and hosts without labelled pages are allowed. Null
-    urls and urls without :// have empty host and path. Null labels are left
-    out; repeated pages keep their rows.
+    host's reputation does, which for hosts without labelled pages is that of
+    their domain or suffix. Null urls and urls without :// have empty host and
+    path. Null labels are left out; repeated pages keep their rows.
     """
     placed = with_domain(pages.select("page_id", url_host("url").alias("host"), url_path("url").alias("path")))
     good = ((F.col("quality") == 1) & (F.col("toxic") == 0)).cast("int")
     known = labels.select(F.col("doc_id").alias("page_id"), good.alias("good")).where("good is not null")
-    hosts = reputations(placed.drop("path").join(known, "page_id"))
+    hosts = reputations(placed.drop("path").join(known, "page_id", "left"))
     rate, n = F.col("alpha") / (F.col("alpha") + F.col("beta")), F.col("alpha") + F.col("beta")
     bound = F.least(F.lit(1.0), rate + BOUND_SDS * F.sqrt(rate * (1 - rate) / (n + 1)))
     rule, verdict = matching_rule(rules)

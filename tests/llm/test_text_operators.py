@@ -211,6 +211,24 @@ def test_bad_hosts_are_blocked_and_rare_ones_shrunk(spark):
     assert found["bad.net"].good_rate < found["once.net"].good_rate < found["good.net"].good_rate
 
 
+def test_hosts_without_labels_are_judged_by_their_domain(spark):
+    rows = [(i, f"x://h{i % 8}.{'bad' if i % 2 else 'good'}{i % 3}.net/{i}", i % 2 == 0) for i in range(600)]
+    rows += [(1000, "x://new.bad1.net/", None), (1001, "x://new.good1.net/", None), (1002, "x://unseen.net/", None), (1003, "x://a.unseen.example/", None)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, good boolean")
+    labels = pages.select(F.col("page_id").alias("doc_id"), F.col("good").cast("int").alias("quality"), F.lit(0).alias("toxic"))
+    found = {r.page_id: r for r in url_reputation.judge_pages(pages, labels.where("quality is not null")).collect()}
+    assert [found[i].verdict for i in range(1000, 1004)] == ["block", "allow", "allow", "allow"]
+    assert found[1000].good_rate < found[1002].good_rate < found[1001].good_rate
+
+
+def test_one_bad_page_does_not_block_its_neighbours(spark):
+    rows = [(i, f"x://h{i % 2}.d{i // 20}.net/{i}", int(i % 5 > 1)) for i in range(400)] + [(1000, "x://a.once.net/", 0), (1001, "x://b.once.net/", None)]
+    pages = spark.createDataFrame(rows, "page_id int, url string, quality int")
+    labels = pages.select(F.col("page_id").alias("doc_id"), "quality", F.lit(0).alias("toxic"))
+    found = {r.page_id: r.verdict for r in url_reputation.judge_pages(pages, labels).collect()}
+    assert (found[1000], found[1001]) == ("allow", "allow")
+
+
 def test_license_notices(spark):
     rows = [
         (1, "text\nLicensed under the Apache License, Version 2.0."), (2, "released under the MIT licence, see below"),
