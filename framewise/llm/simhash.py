@@ -66,9 +66,17 @@ def ball(bits: range, radius: int) -> np.ndarray:
     return np.array([m for m, _ in masks], np.uint64), np.array([n for _, n in masks])
 
 
-def meeting_links(values: np.ndarray, lead: int, lead_bits: int, radius: int) -> tuple[np.ndarray, np.ndarray]:
+def meeting_links(
+    values: np.ndarray, lead: int, lead_bits: int, radius: int, max_distance: int | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """Links among fingerprints whose balls share a value that starts with `lead`.
 
+    They are at most `max_distance` bits apart: 2 * radius, as when it is not
+    given, or one less. All that share a value are compared with the one nearest
+    to it. For the odd distance that is enough: two fingerprints so close share
+    a value less than `radius` from one of them, and what lies so near a value
+    is close enough to all that share it.
+
     Returns each linked fingerprint with the smallest one it is connected to,
     at most one link for each fingerprint, so a dense group adds no pairs.
     """
@@ -76,20 +84,24 @@ def meeting_links(values: np.ndarray, lead: int, lead_bits: int, radius: int) ->
     low, flips = ball(range(low_bits), radius)
     apart = (values >> np.uint64(low_bits)) ^ np.uint64(lead)
     left = radius - np.bitwise_count(apart).astype(int)
-    emitted, owner = [], []
+    emitted, owner, away = [], [], []
     for budget in range(radius + 1):
         at = np.flatnonzero(left == budget)
         masks = low[flips <= budget]
         base = values[at] & np.uint64((1 << low_bits) - 1)
         emitted.append((base[:, None] ^ masks[None, :]).ravel())
         owner.append(np.repeat(at, len(masks)))
-    emitted, owner = np.concatenate(emitted), np.concatenate(owner)
+        away.append(np.tile(radius - budget + flips[flips <= budget], len(at)))
+    emitted, owner, away = np.concatenate(emitted), np.concatenate(owner), np.concatenate(away)
     order = np.argsort(emitted)
-    emitted, owner = emitted[order], owner[order]
-    same = emitted[1:] == emitted[:-1]
-    pairs = np.unique(np.stack([owner[1:][same], owner[:-1][same]], 1), axis=0)
+    emitted, ranked = emitted[order], (away * len(values) + owner)[order]
+    starts = np.flatnonzero(np.r_[True, emitted[1:] != emitted[:-1]][: len(emitted)])
+    shared = np.diff(np.r_[starts, len(emitted)])
+    nearest = np.repeat(np.minimum.reduceat(ranked, starts) if len(starts) else ranked, shared)
+    other = ranked != nearest
+    pairs = np.unique(np.stack([ranked[other], nearest[other]], 1) % len(values), axis=0)
     a, b = pairs[:, 0], pairs[:, 1]
-    near = np.bitwise_count(values[a] ^ values[b]) <= 2 * radius
+    near = np.bitwise_count(values[a] ^ values[b]) <= (2 * radius if max_distance is None else max_distance)
     a, b = a[near], b[near]
     label = np.arange(len(values))
     while True:
@@ -108,8 +120,8 @@ def fingerprint_links(distinct: DataFrame, count: int, max_distance: int = MAX_D
     """Links (a, b) that connect all fingerprints at most `max_distance` bits apart.
 
     `distinct` has one row per fingerprint; `count`, its rows, only decides how
-    finely the work is split. An odd distance is met by a ball of the next
-    larger radius and the check of the pair.
+    finely the work is split. An odd distance is met by balls of the next larger
+    radius.
     """
     radius = (max_distance + 1) // 2
     emitted = count * len(ball(range(BITS), radius)[0])
@@ -121,7 +133,7 @@ def fingerprint_links(distinct: DataFrame, count: int, max_distance: int = MAX_D
 
     def run(key: tuple, table: pa.Table) -> pa.Table:
         values = np.sort(table.column("fingerprint").to_numpy().view(np.uint64))
-        a, b = meeting_links(values, key[0].as_py(), lead_bits, radius)
+        a, b = meeting_links(values, key[0].as_py(), lead_bits, radius, max_distance)
         return pa.table({"a": a.view(np.int64), "b": b.view(np.int64)})
 
     return dealt.groupBy("lead").applyInArrow(run, "a long, b long").distinct()

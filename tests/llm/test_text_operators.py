@@ -127,6 +127,27 @@ def test_links_reach_exactly_the_largest_distance():
     assert linked == near
 
 
+@pytest.mark.parametrize("most", [1, 2, 3, 4, 5])
+def test_links_join_what_lies_within_odd_and_even_distances(most):
+    rng = random.Random(most)
+    base = [rng.getrandbits(64) for _ in range(12)]
+    values = np.array(sorted({b ^ sum(1 << i for i in rng.sample(range(64), n)) for b in base for n in (0, 1, 2, 3, 4, 5, 6)}), np.uint64)
+
+    def groups(links: list[tuple[int, int]]) -> dict[int, int]:
+        own = {int(v): int(v) for v in values}
+        for _ in values:
+            for a, b in links:
+                own[a] = own[b] = min(own[a], own[b])
+        return own
+
+    radius, links = (most + 1) // 2, []
+    for lead in range(64):
+        a, b = simhash.meeting_links(values, lead, 6, radius, most)
+        links += zip(a.tolist(), b.tolist())
+    near = [(int(a), int(b)) for a in values for b in values if (int(a) ^ int(b)).bit_count() <= most]
+    assert groups(links) == groups(near)
+
+
 def test_components_of_chains_and_hubs(spark):
     links = [(i, i + 1) for i in range(30)] + [(100, i) for i in range(101, 140)] + [(200, 200), (None, 3)]
     found = {r.node: r.component for r in components.connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
