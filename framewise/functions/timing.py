@@ -14,9 +14,9 @@ def _c(col: Column | str) -> Column:
 
 
 def finite_or_null(value: Column | str) -> Column:
-    """NaN becomes null, so that it sorts and floors like a missing value."""
+    """NaN and infinities become null, so that they sort and floor like a missing value."""
     v = _c(value)
-    return F.when(~F.isnan(v), v)
+    return F.when(~F.isnan(v) & (F.abs(v) < float("inf")), v)
 
 
 def effective_fps(fps: Column | str, fallback: float = FALLBACK_FPS) -> Column:
@@ -37,6 +37,6 @@ def window_index(timestamp_sec: Column | str, seconds: int = WINDOW_SECONDS) ->
 
 
 def window_start(timestamp_sec: Column | str, seconds: int = WINDOW_SECONDS) -> Column:
-    """First second of the window, floor(t / seconds) * seconds, as bigint."""
+    """First second of the window, floor(t / seconds) * seconds, as bigint; null beyond its range."""
     t = finite_or_null(timestamp_sec)
-    return (F.floor(t / F.lit(float(seconds))) * F.lit(seconds)).cast("bigint")
+    return F.try_multiply(F.floor(t / F.lit(float(seconds))), F.lit(seconds)).cast("bigint")

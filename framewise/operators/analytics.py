@@ -186,7 +186,7 @@ def objects_per_window(df: DataFrame, seconds: int = 10, ordered: bool = True) -
 
 
 _WINDOW_SQL = (
-    "CASE WHEN timestamp_sec IS NULL OR isnan(timestamp_sec) THEN NULL "
+    "CASE WHEN timestamp_sec IS NULL OR NOT isfinite(timestamp_sec) THEN NULL "
     "ELSE CAST(floor(timestamp_sec / 10) * 10 AS BIGINT) END"
 )
 

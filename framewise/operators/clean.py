@@ -255,7 +255,7 @@ WITH {CLEANED_CTE_SQL},
 a AS (SELECT staging_file, COUNT(*) FILTER (WHERE frame_number IS NULL) AS null_frame_rows
       FROM nk GROUP BY 1),
 b AS (SELECT staging_file, COUNT(*) FILTER (WHERE source_type = 'video'
-        AND (timestamp_sec IS NULL OR isnan(timestamp_sec))) AS null_time_rows FROM dd GROUP BY 1)
+        AND (timestamp_sec IS NULL OR NOT isfinite(timestamp_sec))) AS null_time_rows FROM dd GROUP BY 1)
 SELECT staging_file, COALESCE(a.null_frame_rows, 0) AS null_frame_rows,
        COALESCE(b.null_time_rows, 0) AS null_time_rows
 FROM a FULL JOIN b USING (staging_file)

@@ -60,10 +60,9 @@ def activity_by_local_hour(detections: DataFrame, recordings: DataFrame) -> Data
     so the session's time zone plays no part. What is unknown is null; every row
     is counted. Rows are added up per frame before the groups are.
     """
-    moment = (
-        F.unix_micros("started_at")
-        + F.round(finite_or_null("timestamp_sec") * 1e6).cast("long")
-        + F.col("utc_offset_min").cast("long") * 60_000_000
+    moment = F.try_add(
+        F.unix_micros("started_at") + F.col("utc_offset_min").cast("long") * 60_000_000,
+        F.round(finite_or_null("timestamp_sec") * 1e6).try_cast("long"),
     )
     hour = F.floor(F.col("moment") / F.lit(3_600_000_000))
     known = recordings.select("source_id", "site", "camera_id", "started_at", "utc_offset_min")

@@ -411,7 +411,7 @@ w AS (SELECT media_id, source_id, CAST(unnest(range(0, last_window + 1)) AS INTE
       FROM v),
 s AS (SELECT DISTINCT source_id, CAST(floor(timestamp_sec / 10) AS INTEGER) AS window_10s
       FROM detections WHERE source_type = 'video' AND class_name IS NOT NULL
-        AND class_name <> 'class_name' AND timestamp_sec IS NOT NULL AND NOT isnan(timestamp_sec))
+        AND class_name <> 'class_name' AND isfinite(timestamp_sec))
 SELECT media_id, source_id, window_10s, CAST(window_10s AS BIGINT) * 10 AS window_start_sec
 FROM w WHERE NOT EXISTS (SELECT 1 FROM s WHERE s.source_id = w.source_id
                          AND s.window_10s = w.window_10s)

@@ -235,3 +235,33 @@ def test_stem_collisions_and_late_arrivals(spark):
         ("x.mp4", 0, 2, 3)
     ]
     assert late[0]["first_arrival"] < late[0]["last_arrival"]
+
+
+def test_infinite_time_changes_no_other_row(spark):
+    """A row whose time is infinite, or too large for a window, counts in a window without a start."""
+    from framewise.operators import analytics, scenes
+    from framewise.schema import PUBLISHED_COLUMNS
+
+    def table(*times):
+        rows = [
+            {"source_type": "video", "source_id": "v.mp4", "frame_number": i, "class_name": "person",
+             "detection_id": str(i), "timestamp_sec": t}
+            for i, t in enumerate(times)
+        ]
+        kinds = {f.name: f.dataType for f in DETECTION_SCHEMA}
+        frame = spark.createDataFrame(
+            [tuple(r.get(c) for c in PUBLISHED_COLUMNS) for r in rows],
+            ", ".join(f"{c} {kinds[c].simpleString() if c in kinds else 'string' if c == 'batch_file' else 'int'}"
+                      for c in PUBLISHED_COLUMNS),
+        )
+        return frame
+
+    odd = table(3.0, 12.0, float("inf"), float("-inf"), 1e300)
+    windows = {r["window_start_sec"]: r["objetos_en_ventana"] for r in analytics.objects_per_window(odd).collect()}
+    assert windows == {0: 1, 10: 1, None: 3}
+    assert analytics.objects_per_window_per_class(odd).count() == 3
+    assert analytics.person_activity_per_window(odd).count() == 3
+    recordings = spark.sql("SELECT 'v.mp4' AS source_id, 's' AS site, 1L AS camera_id, "
+                           "TIMESTAMP '2026-01-01 10:00:00' AS started_at, 0 AS utc_offset_min")
+    hours = {r["local_hour"]: r["objects"] for r in scenes.activity_by_local_hour(odd, recordings).collect()}
+    assert hours == {10: 2, None: 3}
