@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from framewise.operators import analytics, audit, batches, boxes, clean, scenes
+from framewise.operators import analytics, audit, batches, boxes, clean, scenes, scoring, tracks
 from framewise.plans import classify, load, report
 from framewise.plans.record import LoadRecord
 from framewise.plans.table import write_compacted
@@ -360,6 +360,40 @@ def classify_media_job(spark: SparkSession, table_dir: str) -> DataFrame:
     return classify.read_staging_run(spark, written)
 
 
+def track_objects_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    return tracks.track_objects(_listing(spark, table_dir), read_table(spark, table_dir, "detector_boxes"))
+
+
+def count_line_crossings_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    return tracks.count_line_crossings(
+        _listing(spark, table_dir),
+        read_table(spark, table_dir, "frames"),
+        read_table(spark, table_dir, "detector_boxes"),
+    )
+
+
+def best_picture_per_track_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    return tracks.best_picture_per_track(
+        _listing(spark, table_dir),
+        read_table(spark, table_dir, "frames"),
+        read_table(spark, table_dir, "detector_boxes"),
+    )
+
+
+def average_precision_per_class_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    return scoring.average_precision_per_class(
+        read_table(spark, table_dir, "detector_boxes"), read_table(spark, table_dir, "annotated_boxes")
+    )
+
+
+def calibrate_confidence_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    return scoring.calibrate_confidence(
+        read_table(spark, table_dir, "detector_boxes"),
+        read_table(spark, table_dir, "annotated_boxes"),
+        _detections(spark, table_dir),
+    )
+
+
 # Streams over arriving files.
 
 FILES_PER_BATCH = 1000
