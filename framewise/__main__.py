@@ -75,14 +75,10 @@ def classify(args) -> None:
 def load(args) -> None:
     from framewise.plans import load as loader
     from framewise.plans.record import LoadRecord
-    from framewise.sources.staging import list_staging_folder, read_staging_csv
 
     spark = _session("framewise-load")
-    files = list_staging_folder(spark, args.staging)
-    paths = [r["file_path"] for r in loader.loadable_files(files).collect()]
-    staged = read_staging_csv(spark, paths, split_files=args.split_files)
-    outcome = loader.load_incremental(
-        spark, staged, files, LoadRecord(spark, args.record), args.table,
+    outcome = loader.load_staging_folder(
+        spark, args.staging, LoadRecord(spark, args.record), args.table, split_files=args.split_files,
         files_per_publish=args.files_per_publish, batches=args.batches,
     )
     print(f"loaded {outcome.rows.count()} rows from {outcome.processed.count()} files")

@@ -84,17 +84,26 @@ def first_copy_rank(within: tuple[str, ...] = (FILE,), order_by: str = ORDER) ->
     return F.row_number().over(w)
 
 
+def first_copies(
+    df: DataFrame, within: tuple[str, ...] = (FILE,), order_by: str = ORDER
+) -> DataFrame:
+    """Of rows that all have a detection_id, the one with the smallest line_no per id and file.
+
+    The rank uses a row_number window, which Spark plans with a per-group limit
+    before the shuffle.
+    """
+    return df.withColumn("_rank", first_copy_rank(within, order_by)).where("_rank = 1").drop("_rank")
+
+
 def dedup_detections(
     df: DataFrame, within: tuple[str, ...] = (FILE,), order_by: str = ORDER
 ) -> DataFrame:
     """Keep the row with the smallest line_no per detection_id within each file.
 
-    Rows with a null detection_id are all kept. The rank uses a row_number
-    window, which Spark plans with a per-group limit before the shuffle.
+    Rows with a null detection_id are all kept.
     """
-    with_id = df.where(F.col("detection_id").isNotNull())
-    kept = with_id.withColumn("_rank", first_copy_rank(within, order_by)).where("_rank = 1")
-    return kept.drop("_rank").unionByName(df.where(F.col("detection_id").isNull()))
+    kept = first_copies(df.where(F.col("detection_id").isNotNull()), within, order_by)
+    return kept.unionByName(df.where(F.col("detection_id").isNull()))
 
 
 def filtered_rows(df: DataFrame) -> DataFrame:
@@ -127,7 +136,7 @@ def clean_detections(df: DataFrame) -> CleanResult:
     broadcast when it proves small; the anti join removes those files' rows.
     """
     rejected = rejected_files(df)
-    rows = dedup_detections(filtered_rows(df))
+    rows = first_copies(filtered_rows(df))
     rows = rows.join(rejected.select(FILE), on=FILE, how="left_anti")
     return CleanResult(rows=rows, rejected=rejected)
 
@@ -195,7 +204,7 @@ def bad_row_files(df: DataFrame, kept: DataFrame | None = None) -> DataFrame:
         .agg(F.count(F.when(F.col("frame_number").isNull(), 1)).alias("null_frame_rows"))
     )
     if kept is None:
-        kept = dedup_detections(filtered_rows(df))
+        kept = first_copies(filtered_rows(df))
     null_times = kept.groupBy(FILE).agg(
         F.count(F.when(missing_time(), 1)).alias("null_time_rows")
     )

@@ -29,16 +29,9 @@ from framewise.operators.boxes import (
     frame_colors,
     with_geometry,
 )
-from framewise.schema import DETECTION_COLUMNS, DETECTION_SCHEMA
+from framewise.schema import CSV_OPTIONS, DETECTION_COLUMNS, DETECTION_SCHEMA
 from framewise.sources.media import accepted_media
 
-CSV_WRITE_OPTIONS = {
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-}
-
 DETECTED_SCHEMA = StructType(
     [
         StructField("media_id", LongType()),
@@ -201,24 +194,27 @@ def union_detections(images: DataFrame, videos: DataFrame) -> DataFrame:
 def write_staging(
     spark: SparkSession, detections: DataFrame, folder: str, run_id: str, scratch: str
 ) -> str | None:
-    """Write one run's records as a staging CSV folder `detections_<run_id>` with a header.
+    """Write one run's records as a folder `detections_<run_id>.csv` of CSV files with a header.
 
     The records are first written to `scratch` so inference runs once; no
-    staging output is written when the run found nothing. Returns the folder.
+    staging output is written when the run found nothing. A marker beside the
+    folder, `detections_<run_id>.done`, follows once all its files are
+    complete: loads take the run from then on, as one file. Returns the folder.
     """
     detections.select(*DETECTION_COLUMNS).write.parquet(scratch)
     done = spark.read.parquet(scratch)
     if done.isEmpty():
         return None
-    target = f"{folder.rstrip('/')}/detections_{run_id}"
-    done.write.options(**CSV_WRITE_OPTIONS).csv(target)
-    return target
+    run = f"{folder.rstrip('/')}/detections_{run_id}"
+    done.write.options(**CSV_OPTIONS).csv(f"{run}.csv")
+    spark.createDataFrame([(run_id,)], "value string").coalesce(1).write.text(f"{run}.done")
+    return f"{run}.csv"
 
 
 def read_staging_run(spark: SparkSession, folder: str) -> DataFrame:
     """The 28 columns of a staging run folder written by write_staging."""
     return (
         spark.read.schema(DETECTION_SCHEMA)
-        .options(header="true", escape='"', multiLine="true")
+        .options(**CSV_OPTIONS, multiLine="true")
         .csv(folder)
     )

@@ -10,11 +10,12 @@ wrote, read back from storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from framewise.operators import analytics, audit, batches, boxes, clean, scenes, scoring, tracks
 from framewise.plans import classify, load, report
 from framewise.plans.record import LoadRecord
-from framewise.plans.table import write_compacted
+from framewise.plans.table import register_batch_table
 from framewise.schema import DETECTION_SCHEMA, STAGED_COLUMNS
 from framewise.session import scratch_path
 from framewise.sources import media
@@ -136,11 +137,6 @@ def detection_analytics_report_job(spark: SparkSession, table_dir: str) -> DataF
     return report.analytics_report(_detections(spark, table_dir))
 
 
-def compact_detection_table_job(spark: SparkSession, table_dir: str) -> DataFrame:
-    target = scratch_path(spark, "compacted-detections")
-    return write_compacted(spark, _detections(spark, table_dir), target)
-
-
 # Staged-row cleaning and audits.
 
 
@@ -221,11 +217,24 @@ def load_staging_files_job(spark: SparkSession, table_dir: str) -> DataFrame:
         batches=exports,
     )
     load.release(result)
-    return load.read_published(spark, location).select(*load.LOADED_COLUMNS)
+    return result.rows
+
+
+def _loadable_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """What a load of all files would publish."""
+    names = load.loadable_files(read_table(spark, table_dir, "staging_files")).select(F.col("file_path").alias("staging_file"))
+    return load.load_rows(_staged(spark, table_dir).join(names, "staging_file", "left_semi")).rows
+
+
+def csv_batch_table_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The rows of a load of all files, exported as CSV batches and read back through one table."""
+    exports = scratch_path(spark, "batches")
+    load.export_batches(_loadable_rows(spark, table_dir), exports)
+    return register_batch_table(spark, exports, "detection_analytics", "detection_batches")
 
 
 def batch_manifest_job(spark: SparkSession, table_dir: str) -> DataFrame:
-    return batches.batch_manifest(load_staging_files_job(spark, table_dir))
+    return batches.batch_manifest(_loadable_rows(spark, table_dir))
 
 
 def _incremental(spark: SparkSession, table_dir: str):
@@ -256,9 +265,8 @@ def checkpoint_after_load_job(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def dedup_across_loads_job(spark: SparkSession, table_dir: str) -> DataFrame:
-    loaded = load_staging_files_job(spark, table_dir)
     return load.dedup_across_loads(
-        loaded, read_table(spark, table_dir, "staging_files"), _detections(spark, table_dir)
+        _loadable_rows(spark, table_dir), read_table(spark, table_dir, "staging_files"), _detections(spark, table_dir)
     )
 
 
@@ -339,7 +347,8 @@ def roi_mean_color_job(spark: SparkSession, table_dir: str) -> DataFrame:
     )
 
 
-def classify_media_job(spark: SparkSession, table_dir: str) -> DataFrame:
+def _classify(spark: SparkSession, table_dir: str, staging: str) -> str | None:
+    """Write the records of one classification run to a staging folder."""
     records = classify.classify_media(
         _listing(spark, table_dir),
         read_table(spark, table_dir, "frames"),
@@ -348,18 +357,27 @@ def classify_media_job(spark: SparkSession, table_dir: str) -> DataFrame:
         IMAGE_PASS_STAMP,
         VIDEO_PASS_STAMP,
     )
-    written = classify.write_staging(
-        spark,
-        records,
-        scratch_path(spark, "staging"),
-        "20260101_000000",
-        scratch_path(spark, "classified"),
-    )
+    return classify.write_staging(spark, records, staging, "20260101_000000", scratch_path(spark, "classified"))
+
+
+def classify_media_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    written = _classify(spark, table_dir, scratch_path(spark, "staging"))
     if written is None:
         return spark.createDataFrame([], DETECTION_SCHEMA)
     return classify.read_staging_run(spark, written)
 
 
+def classify_and_load_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Classify all media into an empty staging folder, load that folder, and return what the table gains."""
+    staging = scratch_path(spark, "staging")
+    if _classify(spark, table_dir, staging) is None:
+        return spark.createDataFrame([], DETECTION_SCHEMA).withColumn("window_10s", F.lit(None).cast("int"))
+    outcome = load.load_staging_folder(
+        spark, staging, LoadRecord(spark, scratch_path(spark, "loaded-files")), scratch_path(spark, "published")
+    )
+    return outcome.rows.drop("staging_file")
+
+
 def track_objects_job(spark: SparkSession, table_dir: str) -> DataFrame:
     return tracks.track_objects(_listing(spark, table_dir), read_table(spark, table_dir, "detector_boxes"))
 

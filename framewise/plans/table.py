@@ -7,7 +7,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from framewise.operators.audit import compact_detection_table
-from framewise.schema import DETECTION_FIELDS
+from framewise.schema import CSV_OPTIONS, DETECTION_FIELDS
+
+
+# Spark's CSV reader takes this text for null, besides nothing between two commas.
+# By default that is empty text, which quotes would then not keep apart from null.
+NO_TEXT = "null:6f0b0b0e-93b5-4b53-9d2c-5a3c5d1f7a11"
 
 
 def _ddl_columns() -> str:
@@ -45,6 +50,28 @@ def register_detection_table(
     return spark.table(f"{database}.{table}")
 
 
+def register_batch_table(spark: SparkSession, folder: str, database: str, table: str) -> DataFrame:
+    """One external table of the 28 columns over all CSV batches of `load.export_batches`.
+
+    Image and video batches below `folder` are read alike: each file's header
+    line is skipped, and so is the window_10s that ends the lines of videos.
+    Nothing between two commas is null, a pair of quotes is empty text. The
+    table is created anew; its files stay when it is dropped.
+    """
+    name = f"`{database}`.`{table}`"
+    options = {**CSV_OPTIONS, "multiLine": "true", "recursiveFileLookup": "true", "nullValue": NO_TEXT}
+    listed = ", ".join(f"'{key}' = {_quoted(value)}" for key, value in options.items())
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} ({_ddl_columns()}) USING csv OPTIONS ({listed}) LOCATION {_quoted(folder)}")
+    return spark.table(f"{database}.{table}")
+
+
+def _quoted(value: str) -> str:
+    text = value.replace("\\", "\\\\").replace("'", "\\'").replace("\n", "\\n")
+    return f"'{text}'"
+
+
 CSV_TABLE_WRITE = {
     "header": "false",
     "escape": '"',
@@ -72,9 +99,3 @@ def compact_table(
     spark.sql(f"ALTER TABLE {table_name} SET LOCATION '{target}'")
     spark.catalog.refreshTable(table_name)
     return spark.table(table_name)
-
-
-def write_compacted(spark: SparkSession, published: DataFrame, location: str) -> DataFrame:
-    """Write the compacted rows of a published frame to a new location and read them back."""
-    compact_detection_table(published).write.parquet(location)
-    return spark.read.parquet(location)

@@ -87,3 +87,13 @@ def require_columns(df: DataFrame, columns: list[str] | None = None) -> DataFram
     if missing:
         raise ValueError("missing required columns: " + ", ".join(missing))
     return df
+
+# How CSV files are written, and read again: quotes are doubled, and spaces and
+# line breaks within a value stay.
+CSV_OPTIONS: dict[str, str] = {
+    "header": "true",
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "lineSep": "\n",
+}

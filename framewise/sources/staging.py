@@ -40,27 +40,40 @@ def decoded_file_path() -> F.Column:
     return F.url_decode(F.regexp_replace(F.col("_metadata.file_path"), r"\+", "%2B"))
 
 
+def staging_name(path: F.Column) -> F.Column:
+    """The staging file that a stored file belongs to: all parts of a classification run are one."""
+    return F.regexp_replace(path, r"/(detections_[^/]+\.csv)/[^/]+$", "/$1")
+
+
 def list_staging_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The staging folder's files as (file_path, file_name, is_dir, size_bytes, modified_at).
 
-    Files of classification runs, which lie in folders `detections_<run>`, are
-    listed too; other folders are not entered. Only the listing is read; file
-    contents are pruned away.
+    A classification run writes a folder `detections_<run>.csv` of part files.
+    It is listed as one file, once `detections_<run>.done` beside it says that
+    it is complete. Other folders are not entered. Only the listing is read;
+    file contents are pruned away.
     """
     place = re.escape(re.sub(r"^\w+:(//[^/]*)?", "", folder).strip("/"))
-    listing = (
+    stored = (
         spark.read.format("binaryFile")
         .option("recursiveFileLookup", "true")
         .load(folder)
-        .where(F.col("path").rlike(f"(^|/){place}/(detections_[^/]+/)?[^/]+$"))
-        .select("path", "length", "modificationTime")
+        .where(F.col("path").rlike(f"(^|/){place}/(detections_[^/]+[.](csv|done)/)?[^/]+$"))
+        .select("path", "length", "modificationTime", F.substring_index("path", "/", -2).alias("end"))
     )
-    return listing.select(
-        F.col("path").alias("file_path"),
-        F.substring_index("path", "/", -1).alias("file_name"),
+    done = r"^(detections_[^/]+)[.]done/"
+    complete = stored.where(F.col("end").rlike(done)).select(F.regexp_extract("end", done, 1).alias("run")).distinct()
+    run = F.regexp_extract("end", r"^(detections_[^/]+)[.]csv/", 1)
+    parts = stored.where(~F.col("end").rlike(done)).withColumn("run", run)
+    files = parts.where("run = ''").unionByName(parts.join(complete, "run", "left_semi"))
+    return files.groupBy(staging_name(F.col("path")).alias("file_path")).agg(
+        F.sum("length").alias("size_bytes"), F.max("modificationTime").alias("modified_at")
+    ).select(
+        "file_path",
+        F.substring_index("file_path", "/", -1).alias("file_name"),
         F.lit(False).alias("is_dir"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("modified_at"),
+        "size_bytes",
+        "modified_at",
     )
 
 
@@ -112,7 +125,8 @@ def read_staging_csv(
     allowed) and line_no is an order key that follows the file's line order.
     With `split_files`, large files are parsed by many tasks (no quoted
     newlines) and line_no is the exact 1-based data line, from a second,
-    count-only pass over the splits.
+    count-only pass over the splits. The parts of a classification run are one
+    file, in the order of their names.
     """
     if not paths:
         schema = StructType(
@@ -142,8 +156,8 @@ def read_staging_csv(
         require_columns(part)
         if split_files:
             keyed = part.select(
-                decoded_file_path().alias("staging_file"),
-                F.col("_metadata.file_block_start").alias("_block"),
+                staging_name(decoded_file_path()).alias("staging_file"),
+                F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_block"),
                 F.monotonically_increasing_id().alias("_seq"),
                 *[_as_value(n, t) for n, t in DETECTION_FIELDS],
             )
@@ -155,7 +169,7 @@ def read_staging_csv(
             continue
         frames.append(
             part.select(
-                decoded_file_path().alias("staging_file"),
+                staging_name(decoded_file_path()).alias("staging_file"),
                 # multiLine keeps each file in one split, so the id rises
                 # with the line order inside a file.
                 F.monotonically_increasing_id().alias("line_no"),

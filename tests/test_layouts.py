@@ -43,8 +43,10 @@ def test_staging_listing_enters_run_folders_and_keeps_names(spark, sf0001):
         with open(f"{folder}/{name}", "w", encoding="utf-8") as file:
             file.write(text)
     files = load.loadable_files(list_staging_folder(spark, folder)).collect()
-    assert {f["file_name"] for f in files} == {"day 100%.csv", "a%41+b.csv", *(f for f in os.listdir(run) if f.endswith(".csv"))}
-    assert read_staging_csv(spark, [f["file_path"] for f in files if f["file_path"].find(part) >= 0]).count() > 0
+    assert {f["file_name"] for f in files} == {"day 100%.csv", "a%41+b.csv", "detections_20260101_000000.csv"}
+    taken = read_staging_csv(spark, [f["file_path"] for f in files if f["file_name"].startswith("detections_")])
+    assert taken.count() == rows.count()
+    assert {r[0] for r in taken.select("staging_file").distinct().collect()} <= {f["file_path"] for f in files}
 
 
 def test_a_value_in_the_next_column_is_another_row(spark, sf0001):

@@ -9,6 +9,7 @@ import pytest
 from framewise.operators import analytics, audit, batches, boxes, clean, scenes
 from framewise.plans import jobs, load
 from framewise.sources import media
+from framewise.sources.tables import read_table
 from oracle import compare
 
 CASES = {
@@ -49,7 +50,7 @@ CASES = {
     "class_dwell_per_source": (jobs.class_dwell_per_source_job, analytics.CLASS_DWELL_PER_SOURCE_SQL),
     "gap_windows_per_video": (jobs.gap_windows_per_video_job, media.GAP_WINDOWS_PER_VIDEO_SQL),
     "compact_detection_table": (
-        jobs.compact_detection_table_job,
+        lambda spark, folder: audit.compact_detection_table(read_table(spark, folder, "detections")),
         audit.COMPACT_DETECTION_TABLE_SQL,
     ),
     "assign_window": (jobs.assign_window_job, batches.ASSIGN_WINDOW_SQL),
