@@ -128,7 +128,8 @@ def train(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) ->
                 counts.append(np.array([len(s) for s in found], np.int32).tobytes())
             yield pa.record_batch([batch.column("toxic"), pa.array(flat, pa.binary()), pa.array(counts, pa.binary())], ["toxic", "features", "lengths"])
 
-    sample = docs.select("doc_id", "text").join(drawn, "doc_id").select("toxic", "text")
+    # About `sample_rows` ids of each class at most, so that no text is shuffled.
+    sample = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("toxic", "text")
     rows = sample.mapInArrow(run, "toxic int, features binary, lengths binary").toArrow()
     truth = rows.column("toxic").to_numpy()
     features, lengths = ([np.frombuffer(v.as_buffer(), np.int32) for v in rows.column(c)] for c in ("features", "lengths"))

@@ -21,17 +21,22 @@ from framewise.llm.common import read_table
 
 NEAREST = 20
 QUERY_STEP = 20  # every row whose id it divides is a query
-SAMPLE_ROWS = 8_192  # vectors that the rotation and the radius are learned from
-SAMPLE_QUERIES = 400
-RECALL = 0.98  # share of the sample's true neighbours that the radius must reach
+SAMPLE_ROWS = 8_192  # vectors that the rotation is learned from
+SAMPLE_QUERIES = 200  # of these, the neighbours among all rows give the radius
+RECALL = 0.98  # share of those neighbours that the radius must reach
 BLOCK = 8_192
 DISTANCE = np.bitwise_count(np.arange(256)[:, None] ^ np.arange(256)[None, :])
 
 
+def bits_apart(codes: np.ndarray, others: np.ndarray | np.int64) -> np.ndarray:
+    """In how many bits codes differ. Counted unsigned: numpy counts the bits of a negative number's absolute value."""
+    return np.bitwise_count((codes ^ others).view(np.uint64))
+
+
 class Coder:
-    """Rotated sign codes, and the Hamming radius that holds the neighbours wanted."""
+    """Rotated sign codes."""
 
-    def __init__(self, sample: np.ndarray, longest: float, nearest: int = NEAREST):
+    def __init__(self, sample: np.ndarray, longest: float):
         self.longest = longest
         rows = self._even(sample)
         self.mean = rows.mean(0)
@@ -45,7 +50,6 @@ class Coder:
             left, _, right = np.linalg.svd(np.where(shadow @ turn > 0, 1.0, -1.0).T @ shadow)
             turn = (left @ right).T
         self.turn = axes @ turn
-        self.radius = self._radius(sample, nearest)
 
     def _even(self, rows: np.ndarray) -> np.ndarray:
         """Add a component that makes all lengths equal, so that nearness is an angle."""
@@ -62,14 +66,6 @@ class Coder:
     def query_codes(self, rows: np.ndarray) -> np.ndarray:
         return self._codes(np.c_[rows, np.zeros(len(rows))])
 
-    def _radius(self, sample: np.ndarray, nearest: int) -> int:
-        asked = sample[:SAMPLE_QUERIES]
-        near = asked @ sample.T
-        near[np.arange(len(asked)), np.arange(len(asked))] = -np.inf
-        top = np.argsort(-near, axis=1)[:, : min(nearest, len(sample) - 1)]
-        apart = np.bitwise_count(self.row_codes(sample)[top] ^ self.query_codes(asked)[:, None])
-        return int(np.quantile(apart, RECALL, method="higher")) if apart.size else 64
-
 
 class SubstringIndex:
     """For each 8-bit substring, the rows in each of its 256 buckets."""
@@ -99,7 +95,7 @@ class SubstringIndex:
         for part, value in enumerate(np.array([code]).view(np.uint8)[: self.parts].tolist()):
             met[self._probe(part, value)] = True
         found = np.flatnonzero(met)
-        return found[np.bitwise_count(self.codes[found] ^ code) <= self.radius]
+        return found[bits_apart(self.codes[found], code) <= self.radius]
 
 
 def usable(column: str) -> Column:
@@ -114,13 +110,41 @@ def _matrix(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return flat.astype(np.float64).reshape(len(column), -1)
 
 
+def neighbour_distances(rows: DataFrame, sample: pa.Table, coder: Coder, nearest: int) -> np.ndarray:
+    """How many bits the codes of the sample's queries and of their true nearest rows differ in.
+
+    Every task compares its rows with the same few queries and sends the best.
+    """
+    asked = sample.slice(0, SAMPLE_QUERIES)
+    own, queries = asked.column("vec_id").to_numpy(), _matrix(asked.column("embedding"))
+    codes = coder.query_codes(queries)
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best, apart = np.full((len(own), nearest), -np.inf), np.full((len(own), nearest), 64, np.int32)
+        for batch in batches:
+            vectors = _matrix(batch.column("embedding"))
+            near = np.where(own[:, None] == batch.column("vec_id").to_numpy()[None, :], -np.inf, queries @ vectors.T)
+            bits = bits_apart(codes[:, None], coder.row_codes(vectors)[None, :])
+            best, apart = np.c_[best, near], np.c_[apart, bits]
+            top = np.argpartition(-best, nearest - 1, axis=1)[:, :nearest]
+            best, apart = np.take_along_axis(best, top, 1), np.take_along_axis(apart, top, 1)
+        query, place = np.nonzero(best > -np.inf)
+        columns = [pa.array(query, pa.int32()), pa.array(best[query, place]), pa.array(apart[query, place], pa.int32())]
+        yield pa.record_batch(columns, ["query", "score", "apart"])
+
+    found = rows.select(F.col("vec_id").cast("long"), "embedding").mapInArrow(measure, "query int, score double, apart int")
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "apart")
+    return found.withColumn("n", F.row_number().over(order)).where(F.col("n") <= nearest).select("apart").toArrow().column(0).to_numpy()
+
+
 def nearest_vectors(rows: DataFrame, is_query: Column, nearest: int = NEAREST) -> DataFrame:
     """query_id, rank, vec_id and score of each query's nearest other rows.
 
     `rows` has vec_id and embedding. Nearness is the inner product in double
     precision; ties go to the smaller vec_id. Rows without a usable vector or
     id, and vectors of another length than most, take no part. The rotation
-    and radius come from SAMPLE_ROWS vectors; every row is indexed. Where the
+    comes from SAMPLE_ROWS vectors, the radius from the nearest of all rows to
+    SAMPLE_QUERIES of them; every row is indexed. Where the
     radius holds fewer rows of a block than are wanted, the whole block is
     ranked. Rows that share an id are each found; such an id is asked once,
     and a query never finds its own id.
@@ -136,8 +160,10 @@ def nearest_vectors(rows: DataFrame, is_query: Column, nearest: int = NEAREST) -
     if usual is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     slim = slim.where(F.size("embedding") == usual["size"])
-    sample = slim.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select("embedding").toArrow()
-    coder = Coder(_matrix(sample.column("embedding").combine_chunks()), usual["longest"], nearest)
+    sample = slim.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE_ROWS).select(F.col("vec_id").cast("long"), "embedding").toArrow()
+    coder = Coder(_matrix(sample.column("embedding")), usual["longest"])
+    apart = neighbour_distances(slim, sample, coder, nearest)
+    radius = int(np.quantile(apart, RECALL, method="higher")) if apart.size else 64
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,15 +175,16 @@ def nearest_vectors(rows: DataFrame, is_query: Column, nearest: int = NEAREST) -
     coded = slim.select(F.col("vec_id").cast("long"), "embedding", "asked").mapInArrow(
         encode, f"vec_id long, embedding {kind}, asked boolean, code long, query_code long"
     )
-    # All queries meet all rows block by block: a grid of cells of bounded size.
+    # All queries meet all rows block by block: a grid of cells of bounded size. Block
+    # numbers have one type on both sides, or equal ones would be dealt to different tasks.
     row_blocks, query_blocks = (-(-max(1, n) // BLOCK) for n in (usual["n"], usual["asked"]))
     block = F.xxhash64("vec_id", F.lit("block"))
     dealt_rows = coded.select(
-        "vec_id", "embedding", "code", F.pmod(block, F.lit(row_blocks)).alias("r"),
+        "vec_id", "embedding", "code", F.pmod(block, F.lit(row_blocks)).cast("int").alias("r"),
         F.explode(F.sequence(F.lit(0), F.lit(query_blocks - 1))).alias("q"),
     )
     dealt_queries = coded.where("asked").dropDuplicates(["vec_id"]).select(
-        "vec_id", "embedding", F.col("query_code").alias("code"), F.pmod(block, F.lit(query_blocks)).alias("q"),
+        "vec_id", "embedding", F.col("query_code").alias("code"), F.pmod(block, F.lit(query_blocks)).cast("int").alias("q"),
         F.explode(F.sequence(F.lit(0), F.lit(row_blocks - 1))).alias("r"),
     )
 
@@ -165,7 +192,7 @@ def nearest_vectors(rows: DataFrame, is_query: Column, nearest: int = NEAREST) -
         asked, best, scores = [], [], []
         if queries.num_rows and block.num_rows:
             ids, vectors = block.column("vec_id").to_numpy(), _matrix(block.column("embedding"))
-            index = SubstringIndex(block.column("code").to_numpy(), coder.bits, coder.radius)
+            index = SubstringIndex(block.column("code").to_numpy(), coder.bits, radius)
             own, wanted = queries.column("vec_id").to_numpy(), _matrix(queries.column("embedding"))
             for query, vector, code in zip(own, wanted, queries.column("code").to_numpy()):
                 found = index.within(code)

@@ -9,8 +9,9 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from framewise.llm import centroid_clustering, hard_negatives, mixing
+from framewise.llm import centroid_clustering, hard_negatives, mixing, vector_search
 
 
 def vectors(spark, rows):
@@ -192,3 +193,32 @@ def test_mix_of_nothing(spark):
     assert mixing.mix_sources(documents(spark, [])).collect() == []
     empty = mixing.mix_sources(documents(spark, [(1, None, "a"), (2, "", None)])).collect()
     assert sorted(map(tuple, empty)) == [(1, 0, 0, 0.0, 0), (2, 0, 0, 0.0, 0)]
+
+
+@pytest.mark.parametrize("groups", [0, 200])
+def test_neighbours_over_many_blocks(spark, groups):
+    """Evenly spread and clustered vectors: queries meet every block of rows, and the radius rules most rows out."""
+    rng = np.random.default_rng(groups)
+    vectors = rng.normal(size=(20_000, 64))
+    if groups:
+        vectors = vectors[rng.integers(0, groups, len(vectors))] + 0.3 * vectors
+    vectors = (vectors / np.linalg.norm(vectors, axis=1)[:, None]).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = vector_search.nearest_vectors(table, F.col("vec_id") % 100 == 0).toPandas()
+        sample = table.limit(8_192).toArrow()
+        coder = vector_search.Coder(vectors[:8_192].astype(float), 1.0)
+        apart = vector_search.neighbour_distances(table, sample, coder, 20)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    exact = vectors[::100].astype(float) @ vectors.T.astype(float)
+    exact[np.arange(200), np.arange(0, 20_000, 100)] = -np.inf
+    want = np.argsort(-exact, axis=1, kind="stable")[:, :20]
+    got = {q: set(part.vec_id) for q, part in found.groupby("query_id")}
+    assert len(found) == 4_000
+    assert np.mean([len(got[100 * i] & {*row}) / 20 for i, row in enumerate(want.tolist())]) >= 0.95
+    radius = int(np.quantile(apart, vector_search.RECALL, method="higher"))
+    codes = coder.row_codes(vectors.astype(float))
+    assert (vector_search.bits_apart(codes[::100, None], codes[None]) <= radius).mean() < 0.4
