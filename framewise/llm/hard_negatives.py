@@ -26,9 +26,10 @@ LABELS = 10
 ANCHOR_STEP, MISLABELLED_STEP = 100, 7
 BLOCK = 8_192  # rows, and anchors, that one task compares
 TOGETHER = 128  # anchors that are scored at a time
-GROUP = 8  # dimensions that are added before rows are ruled out
+GROUP = 32  # dimensions that are added before rows are ruled out
+FIRST_ROWS = 1_024  # scored in full, so that the threshold starts where it may hold
 LARGEST = 2**21  # larger components would not give exact scores
-STARTING_SHARE, FALL, LAST_SHARE = 0.8, 0.75, 0.02  # of the highest score that lengths allow
+FALL, LAST_SHARE = 0.7, 0.02  # a threshold's next value, and its end, as a share of the highest score that lengths allow
 
 
 class ThresholdIndex:
@@ -56,15 +57,21 @@ class ThresholdIndex:
         order = np.argsort(-depth, kind="stable")[: np.count_nonzero(depth)]
         depth = depth[order]
         partial = np.zeros((len(anchors), len(order)))
-        for begin in range(0, self.rows.shape[1], GROUP):
-            end = min(begin + GROUP, self.rows.shape[1])
+        possible = np.ones(partial.shape, bool)
+        for begin in range(0, depth.max(initial=0), GROUP):
+            end = min(begin + GROUP, depth.max(initial=0))
             listed = np.searchsorted(-depth, -begin)
             values = self.rows[order[:listed], begin:end] * (np.arange(begin, end) < depth[:listed, None])
             partial[:, :listed] += anchors[:, begin:end] @ values.T
-            seen = np.minimum(end, depth)
-            possible = partial + rest[:, seen] * self.rest[order, seen] >= floors[:, None]
-            going = possible.any(0)  # a row that no anchor can still take leaves the lists
-            order, depth, partial, possible = order[going], depth[going], partial[:, going], possible[:, going]
+            # What is left of an anchor and a row, multiplied, is the most that their score can still gain.
+            deep = np.searchsorted(-depth, -end, side="right")
+            possible = partial.copy()
+            possible[:, :deep] += np.outer(rest[:, end], self.rest[order[:deep], end])
+            possible[:, deep:] += rest[:, depth[deep:]] * self.rest[order[deep:], depth[deep:]]
+            possible = possible >= floors[:, None]
+            going = possible.any(0)
+            if going.mean() < 0.5:  # rows that no anchor can still take leave the lists
+                order, depth, partial, possible = order[going], depth[going], partial[:, going], possible[:, going]
         anchor, place = np.nonzero(possible)
         row = order[place]
         score = (anchors[anchor] * self.rows[row]).sum(1)
@@ -90,19 +97,25 @@ def _numbers(table: pa.Table, *columns: str) -> list[np.ndarray]:
 
 
 def nearest_of_kind(anchors: pa.Table, rows: pa.Table, count: int) -> pa.Table:
-    """Each anchor's `count` best rows of its own label: the threshold falls until they are found."""
+    """Each anchor's `count` best rows of its own label: the threshold falls until they are found.
+
+    It starts at the score that the last of them has among the first rows.
+    """
     index = ThresholdIndex(_matrix(rows.column("point")))
     ids, labels = _numbers(rows, "vec_id", "label")
     own, kinds = _numbers(anchors, "vec_id", "label")
     points = _matrix(anchors.column("point"))
-    reach = np.sqrt((points**2).sum(1)) * index.rest[:, 0].max(initial=0)
+    first = np.arange(min(FIRST_ROWS, len(ids)))
     wanted = np.array([min(count, np.count_nonzero((labels == k) & (ids != a))) for a, k in zip(own, kinds)], np.int64)
     found = []
     for begin in range(0, len(own), TOGETHER):
         open_ = begin + np.flatnonzero(wanted[begin : begin + TOGETHER])
-        share = STARTING_SHARE
+        most = np.sqrt((points[open_] ** 2).sum(1)) * index.rest[:, 0].max(initial=0)
+        fits = (labels[first] == kinds[open_, None]) & (ids[first] != own[open_, None])
+        seen = np.where(fits, points[open_][:, index.turn] @ index.rows[first].T, -np.inf)
+        floors = -np.partition(-seen, min(count, len(first)) - 1, axis=1)[:, min(count, len(first)) - 1] if len(open_) else most
+        floors = np.where(floors > -np.inf, floors, most * FALL)
         while len(open_):
-            floors = reach[open_] * share if share > LAST_SHARE else np.full(len(open_), -np.inf)
             anchor, row, score = index.search(points[open_], floors)
             anchor = open_[anchor]
             fits = (labels[row] == kinds[anchor]) & (ids[row] != own[anchor])
@@ -111,35 +124,50 @@ def nearest_of_kind(anchors: pa.Table, rows: pa.Table, count: int) -> pa.Table:
             best = best_rows(anchor, score, ids[row], count)
             best = best[full[anchor[best]]]
             found.append((own[anchor[best]], ids[row[best]], score[best]))
-            open_, share = open_[~full[open_]], share * FALL
+            still = ~full[open_]
+            open_, most, floors = open_[still], most[still], floors[still] * FALL
+            floors = np.where(floors > most * LAST_SHARE, floors, -np.inf)
     return _pairs(found, "anchor_id", "positive_id", "positive_score")
 
 
 def negatives_in_windows(anchors: pa.Table, rows: pa.Table, count: int, share: int) -> pa.Table:
-    """For each positive score of an anchor, the `count` best rows of other labels in its window."""
+    """For each positive score of an anchor, the `count` best rows of other labels in its window.
+
+    An anchor's threshold falls from its lowest positive towards the end of that
+    one's window, until all its windows are full.
+    """
     index = ThresholdIndex(_matrix(rows.column("point")))
     ids, labels = _numbers(rows, "vec_id", "label")
     own, kinds = _numbers(anchors, "vec_id", "label")
     points = _matrix(anchors.column("point"))
-    windows = [(a, p) for a, scores in enumerate(anchors.column("positive_scores").to_pylist()) for p in set(scores) if p >= 0]
-    owner, top = np.array(windows, np.int64).reshape(-1, 2).T
-    least = -(-share * top // 100)
+    windows = [sorted({p for p in scores if p >= 0}, reverse=True) for scores in anchors.column("positive_scores").to_pylist()]
+    slots = max(map(len, windows), default=0)
+    tops = np.array([w + [-1] * (slots - len(w)) for w in windows], np.int64).reshape(len(own), slots)
+    ends = -(-share * tops // 100)
+    lowest = np.array([w[-1] if w else -1 for w in windows], np.int64)
+    least = -(-share * lowest // 100)
+    missing = tops >= 0
     found = []
-    for begin in range(0, len(owner), TOGETHER):
-        open_ = np.arange(begin, min(begin + TOGETHER, len(owner)))
-        for depth in (0.25, 0.5, 0.75, 1.0):  # of the way from the positive's score to the end of its window
-            floors = np.ceil(top[open_] - depth * (top[open_] - least[open_]))
-            window, row, score = index.search(points[owner[open_]], floors)
-            window = open_[window]
-            fits = (labels[row] != kinds[owner[window]]) & (score <= top[window])
-            window, row, score = window[fits], row[fits], score[fits]
-            full = (np.bincount(window, minlength=len(owner)) >= count) | (depth == 1)
-            best = best_rows(window, score, ids[row], count)
-            best = best[full[window[best]]]
-            found.append((own[owner[window[best]]], top[window[best]], ids[row[best]], score[best]))
-            open_ = open_[~full[open_]]
+    for begin in range(0, len(own), TOGETHER):
+        for depth in (0.25, 0.5, 0.75, 1.0):
+            open_ = begin + np.flatnonzero(missing[begin : begin + TOGETHER].any(1))
             if not len(open_):
                 break
+            floors = np.ceil(lowest[open_] - depth * (lowest[open_] - least[open_]))
+            anchor, row, score = index.search(points[open_], floors)
+            reached = np.full(len(own), np.inf)
+            reached[open_] = floors
+            anchor = open_[anchor]
+            other = labels[row] != kinds[anchor]
+            anchor, row, score = anchor[other], row[other], score[other]
+            for slot in range(slots):
+                inside = np.flatnonzero(missing[anchor, slot] & (score <= tops[anchor, slot]) & (score >= ends[anchor, slot]))
+                full = np.bincount(anchor[inside], minlength=len(own)) >= count
+                full = missing[:, slot] & (full | (reached <= ends[:, slot]))
+                best = inside[best_rows(anchor[inside], score[inside], ids[row[inside]], count)]
+                best = best[full[anchor[best]]]
+                found.append((own[anchor[best]], tops[anchor[best], slot], ids[row[best]], score[best]))
+                missing[full, slot] = False
     return _pairs(found, "anchor_id", "positive_score", "negative_id", "negative_score")
 
 
