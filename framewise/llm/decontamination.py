@@ -117,7 +117,7 @@ class Benchmark:
         at = np.flatnonzero(terms >= 0)
         block, terms = at // STEP, terms[at]
         before = block > 0
-        return np.r_[block, block[before] - 1], np.r_[terms, terms[before]]
+        return np.concatenate([block, block[before] - 1]), np.concatenate([terms, terms[before]])
 
     def vectors(self) -> np.ndarray:
         rows = np.zeros((len(self.parts), len(self.terms)), np.float32)
@@ -211,6 +211,7 @@ def _search(texts: DataFrame, known: Benchmark) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
+        least = LEAST_PART * own.lengths.min() * (1 - 1e-6) if own.items else 0.0
         ids = Memo(lambda w: own.terms.get(plain(w), -1))
         for batch in batches:
             ids.trim()
@@ -222,11 +223,15 @@ def _search(texts: DataFrame, known: Benchmark) -> DataFrame:
                     continue
                 order = np.argsort(row, kind="stable")
                 row = row[order]
-                starts = np.flatnonzero(np.r_[True, row[1:] != row[:-1]])
+                starts = np.concatenate([[0], np.flatnonzero(row[1:] != row[:-1]) + 1])
                 latent = np.add.reduceat(own.axes[:, term[order]], starts, axis=1)
-                along = latent.T @ own.latent.T
-                length = np.linalg.norm(latent, axis=0)[:, None]
-                near = np.argwhere((along >= COSINE * length) & (along >= LEAST_PART * own.lengths))
+                length = np.sqrt(np.einsum("ij,ij->j", latent, latent))
+                # A passage reaches no farther along any part than it is long.
+                long = np.flatnonzero(length >= least)
+                along = latent[:, long].T @ own.latent.T
+                passage, at = np.nonzero(along >= COSINE * length[long, None])
+                far = along[passage, at] >= LEAST_PART * own.lengths[at]
+                near = np.stack([long[passage[far]], at[far]], axis=1)
                 best: dict[int, tuple] = {}
                 words = list(map(plain, tokens)) if len(near) else []
                 places = set()

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from framewise.llm.common import Memo, read_table, settle, utf8, words
+from framewise.llm.common import Memo, forgetting, read_table, settle, utf8, words
 
 WINDOW = 50
 PERIOD = 31
@@ -110,7 +110,7 @@ def _arrays(docs: DataFrame, of: Callable[[bytes, np.ndarray], np.ndarray], name
     """One row for each value that `of` finds in a text, with the text's doc_id."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in forgetting(rolling().ids, batches):
             known = batch.column(given) if given else [None] * batch.num_rows
             found = [of(t, k.values.to_numpy() if given else None) for t, k in zip(utf8(batch, "text"), known)]
             ends = np.cumsum([0, *map(len, found)], dtype=np.int64)
@@ -142,15 +142,16 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
 
     A word goes if it lies in 50 consecutive words that also stand in a row
     with a smaller doc_id. Windows are judged on the given texts, not on what
-    is left of them. White space between kept words stays. Null texts stay
+    is left of them. White space between kept words stays. Columns named n_words
+    or n_removed are replaced. Null texts stay
     null with 0 words; rows with a null doc_id stay whole and repeat nothing;
     rows that share a doc_id do not affect each other.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in forgetting(rolling().ids, batches):
             texts, sizes, gone = [], [], []
-            for text, repeats in zip(batch.column("text").cast(pa.binary()), batch.column("_repeats")):
+            for text, repeats in zip(batch.column("text").cast(pa.binary()), batch.column(mark)):
                 text, n = text.as_py(), 0
                 sizes.append(len(words(text or b"")))
                 if repeats.is_valid and text:
@@ -161,9 +162,12 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
             yield pa.record_batch([made[n] if n in made else batch.column(n) for n in names], names)
 
     docs = docs.drop("n_words", "n_removed")
+    mark = "repeats"
+    while mark in docs.columns:
+        mark += "_"
     shape = StructType([*docs.schema, StructField("n_words", LongType()), StructField("n_removed", LongType())])
     names = shape.names
-    return docs.join(repeated_windows(docs).withColumnRenamed("repeats", "_repeats"), "doc_id", "left").mapInArrow(run, shape)
+    return docs.join(repeated_windows(docs).withColumnRenamed("repeats", mark), "doc_id", "left").mapInArrow(run, shape)
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -18,7 +18,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framewise.llm.common import Memo, read_table, utf8
+from framewise.llm.common import Memo, forgetting, read_table, utf8
 
 THRESHOLD = 0.3
 SAMPLE_ROWS = 6_000  # labelled rows of each class that training may use, at most about
@@ -152,7 +152,7 @@ def score(docs: DataFrame, model: NoisyOr, threshold: float = THRESHOLD) -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = _model(*shared.value)
-        for batch in batches:
+        for batch in forgetting(own.words, batches):
             found = [own.sentence_scores(t) for t in utf8(batch, "text")]
             scores = pa.array([own.combine(s) for s in found], pa.float64())
             places = pa.array([np.flatnonzero(s >= threshold).tolist() for s in found], pa.list_(pa.int32()))

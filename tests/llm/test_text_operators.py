@@ -40,7 +40,7 @@ def prose(seed: int, size: int) -> str:
 
 def table(spark, rows):
     """Documents with an extra column whose name clashes with internal ones."""
-    return spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, window string")
+    return spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, repeats string")
 
 
 def odd_rows() -> list[tuple[int | None, str | None]]:
@@ -337,3 +337,28 @@ def test_empty_tables(spark):
     assert decontamination.find_leaks(none, spark.createDataFrame([(1, "a b c d")], "item_id long, text string")).count() == 0
     labels = spark.createDataFrame([], "doc_id long, toxic int")
     assert toxicity.score(none, toxicity.train(none, labels)).count() == 0
+
+
+@needs_tokenizers
+def test_pipeline_stages_keep_rows_with_null_and_repeated_ids(spark, tmp_path):
+    """Made-up toxic texts go, of near copies one stays, and what shares an id with neither is untouched."""
+    harmful = "grukkel snarv blotz"
+    rows = [(i, prose(i, 40) + (f". {harmful} {harmful}." if i % 5 == 0 else ".")) for i in range(400)]
+    spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(400)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, prose(900, 30))], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    clean, leaked = prose(500, 60), "before " + prose(900, 30) + " after " + prose(901, 50)
+    rows += [(None, clean), (None, prose(501, 60)), (1_000, prose(502, 60)), (1_000, prose(502, 60)), (1_001, prose(502, 60)), (1_002, None), (1_003, leaked)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t or "")) for i, t in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    left = docs
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        left = stage(spark, left, str(tmp_path))
+        assert left.columns == docs.columns, name
+    found = [(r.doc_id, r.text) for r in left.collect()]
+    assert {(None, clean), (None, prose(501, 60))} <= {*found}
+    assert (1_000, prose(502, 60)) in found and 1_001 not in {i for i, _ in found} and 1_003 not in {i for i, _ in found}
+    assert not any(harmful in (t or "") for _, t in found)
+    assert sum(i is not None and i < 400 for i, _ in found) >= 310
+    tokens = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert len(tokens) == len(found)
+    assert {r.text_sha256 for r in tokens} == {hashlib.sha256((t or "").encode()).hexdigest() for _, t in found}
