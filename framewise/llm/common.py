@@ -31,6 +31,7 @@ def forgetting(memo: Memo, batches: Iterator) -> Iterator:
     """
     yield from batches
     memo.clear()
+    pa.default_memory_pool().release_unused()
 
 
 class Memo(dict):

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framewise.llm.common import Memo, read_table, utf8
+from framewise.llm.common import Memo, forgetting, read_table, utf8
 
 PASSAGE, STEP = 32, 16  # words
 PART = 32  # words of an item's part, at least; under twice as many
@@ -167,7 +167,7 @@ def sketch_passages(texts: DataFrame, known: Benchmark) -> tuple[np.ndarray, np.
         random = np.ascontiguousarray(probes(size).T, np.float32)
         total, count = np.zeros((size, SKETCH + 1)), 0
         ids = Memo(lambda w: known.terms.get(plain(w), -1))
-        for batch in batches:
+        for batch in forgetting(ids, batches):
             ids.trim()
             rows, terms, first = [], [], 0
             for text in utf8(batch, "text"):
@@ -213,7 +213,7 @@ def _search(texts: DataFrame, known: Benchmark) -> DataFrame:
         own = shared.value
         least = LEAST_PART * own.lengths.min() * (1 - 1e-6) if own.items else 0.0
         ids = Memo(lambda w: own.terms.get(plain(w), -1))
-        for batch in batches:
+        for batch in forgetting(ids, batches):
             ids.trim()
             found = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), utf8(batch, "text")):
