@@ -97,3 +97,64 @@ SELECT site, camera_id, local_date, local_hour, CAST(sum(o) AS BIGINT) AS object
        max(p) AS peak_persons
 FROM f GROUP BY ALL
 """
+
+
+VISIT_GAP_SEC = 10
+# Microseconds from 1970 of the first and last moment that a timestamp can name.
+FIRST_MOMENT, LAST_MOMENT = -62_135_596_800_000_000, 253_402_300_799_999_999
+
+
+def class_visits_per_camera(detections: DataFrame, recordings: DataFrame, gap_sec: int = VISIT_GAP_SEC) -> DataFrame:
+    """When each class was in front of each camera, by the clock, from first to last sight.
+
+    A visit goes on as long as the next sight follows within `gap_sec`, also
+    from one video into the next. Repeated rows and replayed loads count once.
+    Only rows with a time, an id and a recording whose start is known take part.
+    """
+    started = recordings.where("started_at is not null").select("source_id", "site", "camera_id", "started_at")
+    moment = F.try_add(F.unix_micros("started_at"), F.round(finite_or_null("timestamp_sec") * 1e6).try_cast("long"))
+    camera = ["site", "camera_id", "class_name"]
+    seen = (
+        detections.where(data_rows() & is_video() & F.col("detection_id").isNotNull())
+        .join(started, "source_id")
+        .select(*camera, moment.alias("moment"), "source_id", "frame_number", "detection_id")
+        .where(F.col("moment").between(FIRST_MOMENT, LAST_MOMENT))
+        .distinct()
+    )
+    in_order = Window.partitionBy(*camera).orderBy("moment")
+    fresh = F.coalesce(F.col("moment") - F.lag("moment").over(in_order) > gap_sec * 1_000_000, F.lit(True))
+    visits = seen.withColumn("fresh", fresh.cast("long")).withColumn(
+        "visit", F.sum("fresh").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    )
+    frames = visits.groupBy(*camera, "visit", "source_id", "frame_number").agg(
+        F.min("moment").alias("first"), F.max("moment").alias("last"), F.countDistinct("detection_id").alias("objects")
+    )
+    spans = frames.groupBy(*camera, "visit").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"),
+        F.countDistinct("source_id").alias("videos"), F.max("objects").alias("peak_objects"),
+    )
+    ids = visits.groupBy(*camera, "visit").agg(F.countDistinct("detection_id").alias("detections"))
+    both = spans.alias("s").join(
+        ids.alias("i"), F.expr(" and ".join(f"s.{c} <=> i.{c}" for c in (*camera, "visit")))
+    )
+    return both.select(
+        *(f"s.{c}" for c in camera), F.timestamp_micros("first").alias("first_seen"),
+        F.timestamp_micros("last").alias("last_seen"), "videos", "detections", "peak_objects",
+    )
+
+
+CLASS_VISITS_PER_CAMERA_SQL = """
+WITH d AS (SELECT DISTINCT site, camera_id, class_name, source_id, frame_number, detection_id,
+                  epoch_us(started_at) + CAST(round(timestamp_sec * 1e6) AS BIGINT) AS m
+           FROM detections JOIN recordings USING (source_id)
+           WHERE source_type = 'video' AND class_name <> 'class_name' AND detection_id IS NOT NULL
+             AND isfinite(timestamp_sec) AND started_at IS NOT NULL),
+g AS (SELECT *, CASE WHEN m - lag(m) OVER w <= 10000000 THEN 0 ELSE 1 END AS fresh FROM d
+      WINDOW w AS (PARTITION BY site, camera_id, class_name ORDER BY m)),
+v AS (SELECT *, sum(fresh) OVER (PARTITION BY site, camera_id, class_name ORDER BY m) AS visit FROM g),
+f AS (SELECT site, camera_id, class_name, visit, source_id, frame_number, count(DISTINCT detection_id) AS n FROM v GROUP BY ALL),
+p AS (SELECT site, camera_id, class_name, visit, max(n) AS peak_objects FROM f GROUP BY ALL),
+s AS (SELECT site, camera_id, class_name, visit, make_timestamp(min(m)) AS first_seen, make_timestamp(max(m)) AS last_seen,
+             count(DISTINCT source_id) AS videos, count(DISTINCT detection_id) AS detections FROM v GROUP BY ALL)
+SELECT s.* EXCLUDE (visit), peak_objects FROM s JOIN p USING (site, camera_id, class_name, visit)
+"""

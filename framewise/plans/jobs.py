@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framewise.operators import analytics, audit, batches, boxes, clean, scenes, scoring, tracks
+from framewise.operators import analytics, audit, batches, boxes, clean, redaction, scenes, scoring, tracks
 from framewise.plans import classify, load, report
 from framewise.plans.record import LoadRecord
 from framewise.plans.table import register_batch_table
@@ -129,6 +129,12 @@ def activity_by_local_hour_job(spark: SparkSession, table_dir: str) -> DataFrame
     )
 
 
+def class_visits_per_camera_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    return scenes.class_visits_per_camera(
+        _detections(spark, table_dir), read_table(spark, table_dir, "recordings")
+    )
+
+
 def table_replay_report_job(spark: SparkSession, table_dir: str) -> DataFrame:
     return audit.table_replay_report(_detections(spark, table_dir))
 
@@ -398,6 +404,15 @@ def best_picture_per_track_job(spark: SparkSession, table_dir: str) -> DataFrame
     )
 
 
+def redact_persons_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    return redaction.redact_persons(
+        _listing(spark, table_dir),
+        read_table(spark, table_dir, "frames"),
+        read_table(spark, table_dir, "detector_boxes"),
+        read_table(spark, table_dir, "class_names"),
+    )
+
+
 def average_precision_per_class_job(spark: SparkSession, table_dir: str) -> DataFrame:
     return scoring.average_precision_per_class(
         read_table(spark, table_dir, "detector_boxes"), read_table(spark, table_dir, "annotated_boxes")

@@ -47,6 +47,7 @@ CASES = {
     "table_replay_report": (jobs.table_replay_report_job, audit.TABLE_REPLAY_REPORT_SQL),
     "class_transitions_per_source": (jobs.class_transitions_per_source_job, scenes.CLASS_TRANSITIONS_PER_SOURCE_SQL),
     "activity_by_local_hour": (jobs.activity_by_local_hour_job, scenes.ACTIVITY_BY_LOCAL_HOUR_SQL),
+    "class_visits_per_camera": (jobs.class_visits_per_camera_job, scenes.CLASS_VISITS_PER_CAMERA_SQL),
     "class_dwell_per_source": (jobs.class_dwell_per_source_job, analytics.CLASS_DWELL_PER_SOURCE_SQL),
     "gap_windows_per_video": (jobs.gap_windows_per_video_job, media.GAP_WINDOWS_PER_VIDEO_SQL),
     "compact_detection_table": (

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from framewise.operators import scoring, tracks
+from framewise.operators import redaction, scoring, tracks
 
 BOXES = "array<struct<x1 double, y1 double, x2 double, y2 double, confidence double, class_id int>>"
 MARKS = "array<struct<x1 double, y1 double, x2 double, y2 double, class_id int>>"
@@ -18,7 +18,8 @@ WIDTH, HEIGHT = 16, 12
 
 def listing(spark, count: int):
     rows = [(i, "videos", f"v{i}.mp4", False) for i in range(count)] + [(count, "images", "p.png", False)]
-    return spark.createDataFrame(rows, "media_id long, folder string, file_name string, is_dir boolean")
+    table = spark.createDataFrame(rows, "media_id long, folder string, file_name string, is_dir boolean")
+    return table.withColumns({"container_fps": F.lit(25.0), "declared_frames": F.lit(60)})
 
 
 def made_up_video(seed: int) -> dict[int, list[tuple]]:
@@ -276,3 +277,23 @@ def test_many_confidences_calibrate_exactly(spark):
     want = pooled(points)
     assert all(r.probability == pytest.approx(want[r.confidence]) for r in found)
     assert sum(r.probability for r in found) == pytest.approx(sum(hit for hit, _ in points.values()))
+
+
+@pytest.mark.parametrize("channels", [1, 3, 4])
+def test_persons_are_black_also_in_neighbouring_frames(spark, videos, boxes, channels):
+    frames = {(m, f): np.random.default_rng([m, f]).integers(1, 256, (HEIGHT, WIDTH, channels), np.uint8) for m, v in videos.items() for f in v}
+    stored = spark.createDataFrame(
+        [(m, f, WIDTH, HEIGHT, channels, p.tobytes()) for (m, f), p in frames.items()] + [(77, 0, 1, 1, 1, b"x")],
+        "media_id long, frame_number int, frame_width int, frame_height int, channels int, pixels binary",
+    )
+    names = spark.createDataFrame([(1, "person"), (2, "Person")], "class_id int, class_name string")
+    got = {(r.media_id, r.frame_number): r for r in redaction.redact_persons(listing(spark, 5), stored, boxes, names).collect()}
+    assert got.keys() == frames.keys()
+    for (m, f), pixels in frames.items():
+        want, hidden = pixels.copy(), np.zeros((HEIGHT, WIDTH), bool)
+        for near in range(f - 5, f + 6):
+            for b in videos[m].get(near, []):
+                if b[5] == 1 and None not in b[:4] and np.isfinite(b[:4]).all():
+                    hidden[max(int(b[1]), 0) : max(int(b[3]), 0), max(int(b[0]), 0) : max(int(b[2]), 0)] = True
+        want[hidden, :3] = 0
+        assert bytes(got[m, f].pixels) == want.tobytes() and got[m, f].hidden_pixels == hidden.sum()
