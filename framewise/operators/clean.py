@@ -111,6 +111,11 @@ def filtered_rows(df: DataFrame) -> DataFrame:
     return df.where(null_key_rule() & confidence_rule() & box_rule())
 
 
+def deciding_rows(df: DataFrame) -> DataFrame:
+    """Rows that can stay or can reject their file; cleaning these alone gives the same result."""
+    return df.where(null_key_rule() & (F.col("frame_number").isNull() | (confidence_rule() & box_rule())))
+
+
 @dataclass
 class CleanResult:
     """Rows kept by cleaning, and the files rejected whole, with the reason."""

@@ -16,12 +16,12 @@ from framewise.operators import analytics, audit, batches, boxes, clean, redacti
 from framewise.plans import classify, load, report
 from framewise.plans.record import LoadRecord
 from framewise.plans.table import register_batch_table
-from framewise.schema import DETECTION_SCHEMA, STAGED_COLUMNS
+from framewise.schema import DETECTION_SCHEMA, STAGED_COLUMNS, STAGED_SCHEMA
 from framewise.session import scratch_path
 from framewise.sources import media
 from framewise.sources.tables import read_table
 from framewise.streaming import aggregates
-from framewise.streaming.staging import read_batches, stream_clean_staging
+from framewise.streaming.staging import stream_clean_staging, stream_load_part_files
 
 # Fixed run stamps for classification jobs whose output is compared run to run.
 IMAGE_PASS_STAMP = "2026-01-01 00:00:00"
@@ -468,15 +468,23 @@ def stream_person_activity_job(spark: SparkSession, table_dir: str) -> DataFrame
 
 
 def stream_clean_staging_job(spark: SparkSession, table_dir: str) -> DataFrame:
-    staged = _staged(spark, table_dir)
-    rows_sink = scratch_path(spark, "stream-clean")
-    stream_clean_staging(
+    return stream_clean_staging(
         spark,
         table_files(table_dir, "staged_detections"),
-        rows_sink,
-        scratch_path(spark, "stream-clean-rejected"),
+        scratch_path(spark, "stream-clean"),
         scratch_path(spark, "stream-clean-checkpoint"),
-        schema=staged.schema,
-    )
-    return read_batches(spark, rows_sink, staged.schema).select(*STAGED_COLUMNS)
+    ).rows.select(*STAGED_COLUMNS)
+
 
+def stream_load_part_files_job(spark: SparkSession, table_dir: str) -> DataFrame:
+    arriving = aggregates.read_file_stream(
+        spark, table_files(table_dir, "staged_detections"), STAGED_SCHEMA, max_files_per_trigger=FILES_PER_BATCH
+    )
+    return stream_load_part_files(
+        spark,
+        arriving,
+        read_table(spark, table_dir, "staging_files"),
+        scratch_path(spark, "stream-load"),
+        scratch_path(spark, "published"),
+        scratch_path(spark, "stream-load-checkpoint"),
+    ).rows

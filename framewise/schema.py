@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     DoubleType,
     IntegerType,
+    LongType,
     StringType,
     StructField,
     StructType,
@@ -62,6 +63,9 @@ KEY_COLUMNS: list[str] = [
 
 # Staged rows carry their file and 1-based data line ahead of the record.
 STAGED_COLUMNS: list[str] = ["staging_file", "line_no", *DETECTION_COLUMNS]
+STAGED_SCHEMA = StructType(
+    [StructField("staging_file", StringType()), StructField("line_no", LongType()), *DETECTION_SCHEMA.fields]
+)
 
 # Loaded rows carry their file and, for video, the 10-second window index.
 LOADED_COLUMNS: list[str] = ["staging_file", *DETECTION_COLUMNS, "window_10s"]

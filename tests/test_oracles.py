@@ -96,6 +96,7 @@ CASES = {
         analytics.PERSON_ACTIVITY_PER_WINDOW_SQL,
     ),
     "stream_clean_staging": (jobs.stream_clean_staging_job, clean.CLEAN_DETECTIONS_SQL),
+    "stream_load_part_files": (jobs.stream_load_part_files_job, load.LOAD_STAGING_FILES_SQL),
 }
 
 
