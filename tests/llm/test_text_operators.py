@@ -267,7 +267,37 @@ def test_license_notices_over_lines_and_side_by_side(spark):
     both = prose(1, 90) + " Released under the MIT License. Data: licensed under CC BY 4.0. " + prose(2, 90) + " Licensed under the Apache License, Version 2.0."
     rows = [(1, bsd), (2, isc), (3, gpl), (4, both), (5, "# SPDX-License-Identifier: MPL-2.0"), (6, gpl.replace("version 3", "version 4"))]
     found = sorted((r.doc_id, r.line, r.license) for r in license_scan.scan_licenses(table(spark, rows)).collect())
-    assert found == [(1, 0, "BSD"), (2, 1, "ISC"), (3, 0, "GPL-3.0"), (4, 0, "Apache-2.0"), (4, 0, "CC-BY-4.0"), (4, 0, "MIT"), (5, 0, "MPL-2.0")]
+    assert found == [(1, 0, "LicenseRef-BSD"), (2, 1, "ISC"), (3, 0, "GPL-3.0"), (4, 0, "Apache-2.0"), (4, 0, "CC-BY-4.0"), (4, 0, "MIT"), (5, 0, "MPL-2.0")]
+
+
+def test_every_notice_is_told_from_all_others():
+    scanner = license_scan.LicenseScanner()
+    for number, (name, text) in enumerate(license_scan.NOTICES):
+        found = scanner.scan(f"{prose(number, 60)}. {text}\n{prose(number + 1, 60)}")
+        assert [(line, license) for line, license, *_ in found] == [(0, name)], text
+
+
+@pytest.mark.parametrize(("text", "license"), [
+    ("Creative Commons Attribution-Share Alike 3.0 Unported", ["CC-BY-SA-3.0"]), ("available under CC BY 3.0", ["CC-BY-3.0"]),
+    ("Text is available under the Creative Commons Attribution-ShareAlike License; additional terms may apply.", ["LicenseRef-CC-BY-SA"]),
+    ("Eclipse Public License - v 2.0", ["EPL-2.0"]), ("BSD 2-Clause License", ["BSD-2-Clause"]), ("License: GPLv2+", ["GPL-2.0"]),
+    ("CC0 1.0 Universal", ["CC0-1.0"]), ("an MIT license plate", []), ("Apache License, Version 1.1", []),
+])
+def test_common_ways_to_name_a_license(text, license):
+    assert [found[1] for found in license_scan.LicenseScanner().scan(text)] == license
+
+
+def test_savings_choose_the_license():
+    """Without a compressor that can tell notices apart, the right ones are not even looked at."""
+
+    class Constant:
+        def compress(self, data: bytes) -> bytes:
+            return bytes(5)
+
+    scanner = license_scan.LicenseScanner()
+    scanner.given = [Constant()] * len(scanner.given)
+    permission = next(text for name, text in license_scan.NOTICES if text.startswith("Permission to use"))
+    assert not list(scanner.scan(permission + " " + prose(1, 50)))
 
 
 def test_leaks_of_exact_and_reworded_items(spark):
