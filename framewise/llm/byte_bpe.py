@@ -127,42 +127,58 @@ def vocabulary(rank_file: bytes) -> ByteVocabulary:
     return ByteVocabulary(rank_file)
 
 
-def encode_documents(docs: DataFrame, rank_file: bytes, slice_rows: int = 500) -> DataFrame:
+SLICE_ROWS = 500
+ENCODED, DECODED = "n_tokens long, ids binary", "decoded binary"
+
+
+def _encode(batches: Iterator[pa.RecordBatch], own: ByteBPE) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            part = batch.slice(start, SLICE_ROWS)
+            ids = own.encode([t or "" for t in part.column("text").to_pylist()])
+            sizes = pa.array([len(i) // 4 for i in ids], pa.int64())
+            yield pa.record_batch([part.column("doc_id"), sizes, pa.array(ids, pa.binary())], ["doc_id", "n_tokens", "ids"])
+
+
+def _decode(batches: Iterator[pa.RecordBatch], own: ByteVocabulary) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, batch.num_rows, SLICE_ROWS):
+            part = batch.slice(start, SLICE_ROWS)
+            texts = [own.decode(ids or b"") for ids in part.column("ids").to_pylist()]
+            yield pa.record_batch([*part.columns, pa.array(texts, pa.binary())], [*part.schema.names, "decoded"])
+
+
+def _with_id(df: DataFrame, *columns: str) -> str:
+    return ", ".join([f"doc_id {df.schema['doc_id'].dataType.simpleString()}", *columns])
+
+
+def encode_documents(docs: DataFrame, rank_file: bytes) -> DataFrame:
     """doc_id, n_tokens and ids (binary: little-endian unsigned 32-bit) of each row.
 
     `rank_file` holds a base64 token and its rank per line. A null or empty text
     has no ids. Strings that look like special tokens are ordinary text.
     Repeated rows and null ids keep their rows; other columns are not read.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer(rank_file).encode
-        for batch in batches:
-            for start in range(0, batch.num_rows, slice_rows):
-                part = batch.slice(start, slice_rows)
-                ids = encode([t or "" for t in part.column("text").to_pylist()])
-                yield pa.record_batch([part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "ids"])
-
-    slim = docs.select("doc_id", "text")
-    kind = slim.schema["doc_id"].dataType.simpleString()
-    encoded = slim.mapInArrow(run, f"doc_id {kind}, ids binary")
-    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
+    return docs.select("doc_id", "text").mapInArrow(
+        lambda batches: _encode(batches, tokenizer(rank_file)), _with_id(docs, ENCODED)
+    )
 
 
 def decode_documents(encoded: DataFrame, rank_file: bytes) -> DataFrame:
     """The columns of `encode_documents` and `decoded`, the bytes that the ids stand for."""
+    return encoded.select("doc_id", "n_tokens", "ids").mapInArrow(
+        lambda batches: _decode(batches, vocabulary(rank_file)), _with_id(encoded, ENCODED, DECODED)
+    )
+
+
+def encode_and_decode(docs: DataFrame, rank_file: bytes) -> DataFrame:
+    """The result of `encode_documents` and then `decode_documents`, with one Python worker a task instead of two."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = vocabulary(rank_file).decode
-        for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
-                texts = [decode(ids or b"") for ids in part.column("ids").to_pylist()]
-                yield pa.record_batch([*part.columns, pa.array(texts, pa.binary())], [*part.schema.names, "decoded"])
+        own = tokenizer(rank_file)
+        return _decode(_encode(batches, own), own)
 
-    slim = encoded.select("doc_id", "n_tokens", "ids")
-    kind = slim.schema["doc_id"].dataType.simpleString()
-    return slim.mapInArrow(run, f"doc_id {kind}, n_tokens long, ids binary, decoded binary")
+    return docs.select("doc_id", "text").mapInArrow(run, _with_id(docs, ENCODED, DECODED))
 
 
 def read_ranks(tokenizer_dir: str | None = None) -> bytes:
@@ -172,9 +188,7 @@ def read_ranks(tokenizer_dir: str | None = None) -> bytes:
 
 def round_trip(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each row; digests of its ids and of its decoded bytes."""
-    ranks = read_ranks(tokenizer_dir)
-    decoded = decode_documents(encode_documents(docs, ranks), ranks)
-    return decoded.select(
+    return encode_and_decode(docs, read_ranks(tokenizer_dir)).select(
         "doc_id",
         "n_tokens",
         F.sha2("ids", 256).alias("ids_sha256"),
