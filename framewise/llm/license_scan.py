@@ -65,6 +65,7 @@ for _short, _title in CREATIVE_COMMONS.items():
         )
 NOTICES += tuple((name, f"SPDX-License-Identifier: {name}") for name in dict.fromkeys(name for name, _ in NOTICES) if "Ref" not in name)
 CUE = re.compile(r"licen[cs]|permission|redistribut|public ?domain|contributors|\bcc0?\b|creative commons|\b[al]?gpl", re.IGNORECASE)
+CUE_PARTS = ("licen", "permission", "redistribut", "public", "contributors", "cc", "creative commons", "gpl")  # each cue holds one
 WORD = re.compile(r"share[\s-]alike|non[\s-]commercial|no[\s-]deriv[a-z]+|[a-z]+|\d+(?:\.\d+)*")
 FILLER = frozenset("a an and any are as at be by for is in it its of on or our terms the this that to under with work works code text document program software file released license licensed distributed available made published subject version v public either international unported generic universal".split())
 OTHER_SENSE = frozenset("plate plates fee fees key keys number numbers holder holders exam".split())  # after "license"
@@ -97,6 +98,7 @@ class LicenseScanner:
         self.notices = [(name, notice_words(text)) for name, text in notices]
         self.sizes = [len(" ".join(notice)) for _, notice in self.notices]
         self.telling = [[w for w in notice if w not in FILLER] for _, notice in self.notices]
+        self.telling_sets = {frozenset(telling) for telling in self.telling}
         self.plain = zstandard.ZstdCompressor(level=LEVEL, write_content_size=False)
         self.given = [
             zstandard.ZstdCompressor(
@@ -107,6 +109,10 @@ class LicenseScanner:
         ]
         self.blocks = Memo(self._block, limit=100_000)
 
+    def _may_hold_notice(self, words: list[str]) -> bool:
+        """Whether all telling words of some notice are there; otherwise none can stand the comparison."""
+        return any(map(set(words).issuperset, self.telling_sets))
+
     def _ranked(self, words: list[str]) -> list[tuple[int, int]]:
         """The CANDIDATES notices that help most to compress the words: number, bytes saved.
 
@@ -119,6 +125,23 @@ class LicenseScanner:
         best = sorted(range(len(saved)), key=lambda n: -saved[n] * max(saved[n], 0) / self.sizes[n])
         return [(n, saved[n]) for n in best[:CANDIDATES] if saved[n] > 0]
 
+    @staticmethod
+    def _steps(notice: list[str], words: list[str], first: int) -> list[tuple[str, int, int, int, int]]:
+        """How the notice turns into the words, as difflib tells it; the first telling word, at `first`, always meets its like.
+
+        Otherwise filler after it, which may look more like the notice, could be taken for the notice.
+        """
+        steps = SequenceMatcher(None, notice, words, autojunk=False).get_opcodes()
+        if any(kind == "equal" and a <= first < b for kind, _, _, a, b in steps):
+            return steps
+        told = notice.index(words[first])
+        edges = [(0, 0), (told, first), (told + 1, first + 1), (len(notice), len(words))]
+        return [
+            (kind, a + n, b + n, c + w, d + w)
+            for (n, w), (to_n, to_w) in zip(edges, edges[1:])
+            for kind, a, b, c, d in SequenceMatcher(None, notice[n:to_n], words[w:to_w], autojunk=False).get_opcodes()
+        ]
+
     def _place(self, words: list[str], number: int) -> tuple[int, int, list[str], list[str]] | None:
         """Where a notice stands: its first word, last telling word, and the words that it lacks or adds there."""
         (name, notice), telling = self.notices[number], self.telling[number]
@@ -132,7 +155,7 @@ class LicenseScanner:
             if name.startswith("LicenseRef") and words[after : after + 1] and words[after][0].isdigit():
                 continue  # a version makes it a license of its own
             low, high = max(at[i - 1] + 1 if i else 0, at[i] - len(notice)), min(after, last + 1 + len(notice))
-            steps = SequenceMatcher(None, notice, words[low:high], autojunk=False).get_opcodes()
+            steps = self._steps(notice, words[low:high], at[i] - low)
             lacks = [w for kind, a, b, _, _ in steps if kind != "equal" for w in notice[a:b]]
             first = low + next(a for kind, _, _, a, _ in steps if kind == "equal")
             inside = steps[steps[0][0] == "insert" : len(steps) - (steps[-1][0] == "insert")]
@@ -144,7 +167,7 @@ class LicenseScanner:
     def _block(self, block: str) -> list[tuple[int, int, str, int, list[str], list[str]]]:
         """Notices in a run of words: first word, last telling word, license, bytes saved, and the notice's words it lacks or adds."""
         words, found = block.split(" "), []
-        while True:
+        while self._may_hold_notice(words):
             for number, saved in self._ranked(words):
                 place = self._place(words, number)
                 if place:
@@ -153,12 +176,13 @@ class LicenseScanner:
                     words[first : last + 1] = [CUT] * (last + 1 - first)
                     break
             else:
-                return found
+                break
+        return found
 
     def scan(self, text: str) -> Iterator[tuple]:
         """Line, license, bytes saved, words lacking and words added of each notice."""
         text = text.lower()
-        cues = [m.start() for m in CUE.finditer(text)]
+        cues = [m.start() for m in CUE.finditer(text)] if any(part in text for part in CUE_PARTS) else []
         if not cues:
             return
         spans = [(m.start(), plain(m.group())) for m in WORD.finditer(text)]

@@ -287,6 +287,15 @@ def test_common_ways_to_name_a_license(text, license):
     assert [found[1] for found in license_scan.LicenseScanner().scan(text)] == license
 
 
+@pytest.mark.parametrize(("text", "found"), [
+    ("wir gehen mit licensed under the terms", []), ("Apache 2.0 licensed under the terms of", ["Apache-2.0"]),
+    ("mit released under the MIT license mit", ["MIT"]),
+])
+def test_a_telling_word_before_words_of_a_notice_ends_the_scan(text, found):
+    """"mit" is also a German word. What follows it resembles a notice more than what is before it."""
+    assert [license for _, license, *_ in license_scan.LicenseScanner().scan(text)] == found
+
+
 def test_savings_choose_the_license():
     """Without a compressor that can tell notices apart, the right ones are not even looked at."""
 
