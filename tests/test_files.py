@@ -152,6 +152,28 @@ def test_stop_between_publish_and_record(spark, folder):
     assert table.select("staging_file", "detection_id").distinct().count() == 18
 
 
+def test_groups_are_cleaned_together_and_show_one_by_one(spark, folder, monkeypatch):
+    names = [f"k{i}.csv" for i in range(5)]
+    staging = _load_setup(spark, folder, names)
+    record = LoadRecord(spark, os.path.join(folder, "grouped-record"))
+    location = os.path.join(folder, "grouped-table")
+    cleaned, seen, clean = [], [], load.load_rows
+
+    def watch(number):
+        shown = load.read_published(spark, location)
+        seen.append((number, shown.count(), shown.select("staging_file").distinct().count(), record.lines().count()))
+        if number == 2 and len(seen) == 3:
+            raise RuntimeError("stopped")
+
+    monkeypatch.setattr(load, "load_rows", lambda staged: cleaned.append(1) or clean(staged))
+    with pytest.raises(RuntimeError):
+        _run(spark, staging, record, location, after_publish=watch, files_per_publish=1)
+    assert seen == [(0, 6, 1, 0), (1, 12, 2, 1), (2, 18, 3, 2)] and len(cleaned) == 1
+    _run(spark, staging, record, location, after_publish=watch, files_per_publish=2)
+    assert seen[3:] == [(0, 24, 4, 2), (1, 30, 5, 4)] and len(cleaned) == 2
+    assert record.lines().count() == 5
+
+
 def test_half_written_record_is_ignored(spark, folder):
     record = LoadRecord(spark, os.path.join(folder, "record"))
     record.write(spark.createDataFrame([("b",), ("a",)], "path string"))
