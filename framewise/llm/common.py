@@ -24,7 +24,7 @@ def settle(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def forgetting(memo: Memo, batches: Iterator) -> Iterator:
+def forgetting(memo: dict, batches: Iterator) -> Iterator:
     """The batches of a task; after the last one, what the task remembered is freed.
 
     Spark uses a Python worker for many tasks, of later jobs too, which need the memory.

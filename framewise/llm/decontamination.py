@@ -13,13 +13,14 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from framewise.llm.common import Memo, forgetting, read_table, utf8
+from framewise.llm.common import forgetting, read_table, utf8
 
 PASSAGE, STEP = 32, 16  # words
 PART = 32  # words of an item's part, at least; under twice as many
@@ -32,10 +33,11 @@ LEAST_TERMS = 8  # telling words of a part: the longer half of those left, but s
 PARTS_AT_ONCE = 2_000
 TERMS_PER_ROW, SUMS_PER_TERM_ROW = 512, 64
 SENTENCE_END = re.compile(r"(?<=[.!?])\s+|\n+")
+MARKS = b".,;:!?\"'()[]{}*"  # around a word, they do not count
 
 
 def plain(word: bytes) -> bytes:
-    return word.strip(b".,;:!?\"'()[]{}*")
+    return word.strip(MARKS)
 
 
 def plain_words(text: bytes) -> list[bytes]:
@@ -111,9 +113,10 @@ class Benchmark:
                 telling.update(longest[: max(LEAST_TERMS, len(longest) // 2)])
         self.terms = {w: i for i, w in enumerate(sorted(telling))}
 
-    def entries(self, tokens: list[bytes], ids: Memo) -> tuple[np.ndarray, np.ndarray]:
+    def entries(self, tokens: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Passage number and term of every telling word; a word lies in up to two passages."""
-        terms = np.fromiter(map(ids.__getitem__, tokens), np.int64, len(tokens))
+        # The few terms stay in the processor's cache; a table of all words seen would not.
+        terms = np.fromiter(map(self.terms.get, map(bytes.strip, tokens, repeat(MARKS)), repeat(-1)), np.int64, len(tokens))
         at = np.flatnonzero(terms >= 0)
         block, terms = at // STEP, terms[at]
         before = block > 0
@@ -166,13 +169,11 @@ def sketch_passages(texts: DataFrame, known: Benchmark) -> tuple[np.ndarray, np.
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         random = np.ascontiguousarray(probes(size).T, np.float32)
         total, count = np.zeros((size, SKETCH + 1)), 0
-        ids = Memo(lambda w: known.terms.get(plain(w), -1))
-        for batch in forgetting(ids, batches):
-            ids.trim()
+        for batch in forgetting({}, batches):
             rows, terms, first = [], [], 0
             for text in utf8(batch, "text"):
                 tokens = text.lower().split()
-                row, term = known.entries(tokens, ids)
+                row, term = known.entries(tokens)
                 rows.append(row + first)
                 terms.append(term)
                 first += -(-len(tokens) // STEP)
@@ -212,13 +213,11 @@ def _search(texts: DataFrame, known: Benchmark) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value
         least = LEAST_PART * own.lengths.min() * (1 - 1e-6) if own.items else 0.0
-        ids = Memo(lambda w: own.terms.get(plain(w), -1))
-        for batch in forgetting(ids, batches):
-            ids.trim()
+        for batch in forgetting({}, batches):
             found = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), utf8(batch, "text")):
                 tokens = text.lower().split()
-                row, term = own.entries(tokens, ids)
+                row, term = own.entries(tokens)
                 if not len(row):
                     continue
                 order = np.argsort(row, kind="stable")

@@ -318,6 +318,14 @@ def test_leaks_of_exact_and_reworded_items(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(2, 2), (3, 3)}
 
 
+def test_telling_words_count_with_marks_around_them():
+    known = decontamination.Benchmark([(1, prose(1, 40))])
+    word = min(known.terms)
+    tokens = [b"other"] * 20 + [word, b"(" + word + b'),"', word + b"-" + word, b"..."]
+    passages, terms = known.entries(tokens)
+    assert sorted(passages.tolist()) == [0, 0, 1, 1] and set(terms.tolist()) == {known.terms[word]}
+
+
 def test_long_items_are_found_whole_and_reworded(spark):
     letters = random.Random(1)
     known = ["".join(letters.choices("abcdefghijklmnoprstuvwz", k=letters.randint(3, 9))) for _ in range(3_000)]
