@@ -9,6 +9,8 @@ a table of class pairs carries what the last class alone says.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 
 WINDOW = 32
@@ -21,6 +23,7 @@ CHUNK = 128  # windows scored together, few enough to stay in the processor's ca
 PAIR_SLOTS = 1 << 21
 
 
+@lru_cache(maxsize=10_000)
 def windows(length: int) -> tuple[np.ndarray, np.ndarray]:
     """Starts of overlapping windows over `length` tokens, and the first place each one scores."""
     starts = np.arange(0, max(length - WINDOW, 0) + FRESH, FRESH)
@@ -169,8 +172,9 @@ class SubwordShares:
         return (pairs * np.uint32(2654435761)) >> np.uint32(32 - (PAIR_SLOTS.bit_length() - 1))
 
     def log_probabilities(self, ids: np.ndarray, start: int) -> np.ndarray:
-        before = np.r_[start, ids[:-1]].astype(np.uint32)
-        pairs = before * np.uint32(self.size) + ids.astype(np.uint32)
+        after_start = np.concatenate([[start], ids]).astype(np.uint32)
+        before = after_start[:-1]
+        pairs = before * np.uint32(self.size) + after_start[1:]
         slot = self._slot(pairs)
         seen = np.where(self.keys[slot] == pairs, self.counts[slot], np.float32(0))
         after = self.after[before.astype(np.int64) * self.groups + self.classes[ids]]
@@ -180,7 +184,8 @@ class SubwordShares:
 def cut(ids: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Windows over one text: inputs (from the start symbol on), targets, and which to score."""
     at, fresh = windows(len(ids))
-    padded = np.r_[start, ids, np.full(WINDOW, start)].astype(np.int64)
+    padded = np.full(len(ids) + 1 + WINDOW, start, np.int64)
+    padded[1 : len(ids) + 1] = ids
     places = at[:, None] + np.arange(WINDOW)
     scored = (np.arange(WINDOW) >= fresh[:, None]) & (places < len(ids))
     return padded[places], padded[places + 1], scored

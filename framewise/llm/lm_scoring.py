@@ -10,6 +10,7 @@ in a join.
 from __future__ import annotations
 
 import base64
+from array import array
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -44,10 +45,11 @@ class Subwords:
         library = tiktoken.Encoding("subwords", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.end = max(ranks.values()) + 1
         encode = library.encode_ordinary
-        self.known = Memo(lambda w: np.array(encode(" " + w.decode()), np.uint16).tobytes(), KEPT_WORDS)
+        self.known = Memo(lambda w: array("H", encode(" " + w.decode())).tobytes(), KEPT_WORDS)
+        self.closing = array("H", [self.end]).tobytes()
 
     def encode(self, tokens: list[bytes]) -> np.ndarray:
-        return np.r_[np.frombuffer(b"".join(map(self.known.__getitem__, tokens)), np.uint16), np.uint16(self.end)].astype(np.int64)
+        return np.frombuffer(b"".join([*map(self.known.__getitem__, tokens), self.closing]), np.uint16).astype(np.int64)
 
 
 @lru_cache(maxsize=1)
@@ -123,13 +125,9 @@ class Scorer:
 
     def prepare(self) -> None:
         if not hasattr(self, "logs"):  # a Python worker keeps it from task to task
-            self.logs = Memo(self._log_count, KEPT_WORDS)
-
-    def _log_count(self, word: bytes) -> float:
-        """log10(count + 1) of a frequent word, else NaN."""
-        key = word_key(word)
-        at = int(np.searchsorted(self.frequent, key))
-        return float(np.log10(self.counts[at] + 1)) if at < len(self.frequent) and self.frequent[at] == key else np.nan
+            by_key = dict(zip(self.frequent.tolist(), np.log10(self.counts + 1).tolist()))
+            # log10(count + 1) of a frequent word, else NaN
+            self.logs = Memo(lambda word: by_key.get(word_key(word), np.nan), KEPT_WORDS)
 
     def score(self, texts: list[list[bytes]]) -> np.ndarray:
         """log10 probability of each text, given as its words."""
