@@ -4,11 +4,13 @@ Frequent subwords are classes of their own; the others share classes with
 subwords that keep similar company. The model predicts the next class from a
 window of earlier ones; counts of subwords and of pairs over the whole corpus
 then tell subwords of a class apart. One attention layer reads the window, and
-a table of class pairs carries what the last class alone says.
+a table of class pairs carries what the last class alone says. Many tasks can
+train at once, each on its own texts; the mean of what they learn is the model.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -21,6 +23,8 @@ MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 SEEN = np.tril(np.ones((WINDOW, WINDOW), np.float32))
 CHUNK = 128  # windows scored together, few enough to stay in the processor's cache
 PAIR_SLOTS = 1 << 21
+STEP = 48  # windows that one training step reads
+SHUFFLED = 32 * STEP  # windows that are shuffled together before their steps
 
 
 @lru_cache(maxsize=10_000)
@@ -33,31 +37,36 @@ def windows(length: int) -> tuple[np.ndarray, np.ndarray]:
     return starts, fresh - starts
 
 
-def subword_classes(counts: np.ndarray, sample: list[np.ndarray]) -> np.ndarray:
-    """The class of each subword: the most frequent alone, the rest by their neighbours in a sample."""
-    size, rng = len(counts), np.random.default_rng(0)
-    top = np.argsort(-counts, kind="stable")[:SINGLE]
+def frequent_subwords(counts: np.ndarray) -> np.ndarray:
+    """The subwords that are classes of their own."""
+    return np.argsort(-counts, kind="stable")[:SINGLE]
+
+
+def subword_classes(counts: np.ndarray, before: np.ndarray, after: np.ndarray, times: np.ndarray) -> np.ndarray:
+    """The class of each subword: the most frequent alone, the rest by the company they keep.
+
+    `before`, `after` and `times` list the pairs that hold a frequent subword.
+    """
+    size, rng, top = len(counts), np.random.default_rng(0), frequent_subwords(counts)
     classes = np.full(size, SINGLE, np.int64)
     classes[top] = np.arange(len(top))
-    company = rng.normal(size=(2, SINGLE + 1, 24))
-    company[:, SINGLE] = 0
-    profile, seen = np.zeros((size, 48)), np.zeros(size)
-    for ids in sample:
-        known = classes[ids]
-        np.add.at(profile[:, :24], ids[1:], company[0][known[:-1]])
-        np.add.at(profile[:, 24:], ids[:-1], company[1][known[1:]])
-        seen += np.bincount(ids, minlength=size)
-    rest = np.flatnonzero((seen > 0) & (classes == SINGLE))
+    company = rng.normal(size=(2, SINGLE, 24))
+    profile = []
+    for own, other, known in ((after, before, company[0]), (before, after, company[1])):
+        met = classes[other] < SINGLE
+        place = own[met] * SINGLE + classes[other[met]]
+        profile.append(np.bincount(place, times[met], size * SINGLE).reshape(size, SINGLE) @ known)
+    rest = np.flatnonzero((counts > 0) & (classes == SINGLE))
     if not len(rest):
         return classes
-    points = profile[rest] / np.sqrt(seen[rest])[:, None]
+    points = np.concatenate(profile, 1)[rest]
     points /= np.linalg.norm(points, axis=1, keepdims=True) + 1e-9
-    centres = points[np.argsort(-seen[rest], kind="stable")[: GROUPED - 1]]
+    centres = points[np.argsort(-counts[rest], kind="stable")[: GROUPED - 1]]
     for _ in range(12):
         own = (points @ centres.T).argmax(1)
-        centres = np.stack([np.bincount(own, points[:, j] * seen[rest], len(centres)) for j in range(points.shape[1])], 1)
+        centres = np.stack([np.bincount(own, points[:, j] * counts[rest], len(centres)) for j in range(points.shape[1])], 1)
         centres /= np.linalg.norm(centres, axis=1, keepdims=True) + 1e-9
-    classes[rest] = SINGLE + 1 + own  # class SINGLE keeps subwords that the sample lacks
+    classes[rest] = SINGLE + 1 + own  # class SINGLE keeps subwords that never occur
     return classes
 
 
@@ -66,32 +75,28 @@ def flat(a: np.ndarray) -> np.ndarray:
 
 
 class Attention:
-    """Predicts class t + 1 from classes up to t within a window."""
+    """Predicts class t + 1 from classes up to t within a window.
+
+    `weights` holds all that is learned, one parameter after the other; `p` names its parts.
+    """
 
     def __init__(self, pairs: np.ndarray):
-        """`pairs[a, b]` counts how often class b follows class a; training starts from them."""
-        size, rng = len(pairs), np.random.default_rng(0)
+        """`pairs[a, b]` counts how often class b follows class a; attention learns what they leave open."""
+        size = len(pairs)
         share = pairs.sum(0) + 1.0
         smooth = pairs + 5.0 * share / share.sum()
+        self.pairs = np.log(smooth / smooth.sum(1, keepdims=True)).astype(np.float32)
+        self.shapes = {"embed": (size, WIDTH), "place": (WINDOW, WIDTH), "read": (WIDTH, 3 * WIDTH), "mix": (WIDTH, WIDTH), "out": (WIDTH, size)}
+        self.weights = np.random.default_rng(0).normal(scale=0.1, size=sum(a * b for a, b in self.shapes.values())).astype(np.float32)
+        self.p["out"][:] = 0
 
-        def start(*shape: int) -> np.ndarray:
-            return rng.normal(scale=0.1, size=shape).astype(np.float32)
-
-        self.p = {
-            "embed": start(size, WIDTH), "place": start(WINDOW, WIDTH), "query": start(WIDTH, WIDTH), "key": start(WIDTH, WIDTH),
-            "value": start(WIDTH, WIDTH), "mix": start(WIDTH, WIDTH), "out": np.zeros((WIDTH, size), np.float32),
-            "pairs": np.log(smooth / smooth.sum(1, keepdims=True)).astype(np.float32),
-        }
+    @property
+    def p(self) -> dict[str, np.ndarray]:
+        return self.named(self.weights)
 
-    def _read(self, classes: np.ndarray) -> dict[str, np.ndarray]:
-        p = self.p
-        x = p["embed"][classes] + p["place"]
-        q, k, v = x @ p["query"], x @ p["key"], x @ p["value"]
-        weights = q @ k.swapaxes(1, 2) / np.float32(WIDTH**0.5) + MASK
-        np.exp(weights - weights.max(2, keepdims=True), out=weights)
-        weights /= weights.sum(2, keepdims=True)
-        read = weights @ v
-        return {"x": x, "q": q, "k": k, "v": v, "weights": weights, "read": read, "state": x + read @ p["mix"]}
+    def named(self, values: np.ndarray) -> dict[str, np.ndarray]:
+        ends = np.cumsum([a * b for a, b in self.shapes.values()])
+        return {n: part.reshape(shape) for (n, shape), part in zip(self.shapes.items(), np.split(values, ends[:-1]))}
 
     def log_probabilities(self, classes: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> np.ndarray:
         """Natural log probability of each target that `scored` marks, in reading order.
@@ -101,8 +106,8 @@ class Attention:
         """
         p = self.p
         x = (p["embed"][:, None] + p["place"]).reshape(-1, WIDTH)
-        made = np.c_[x @ p["query"] / np.float32(WIDTH**0.5), x @ p["key"], x @ p["value"], np.ones(len(x), np.float32)]
-        alone = x @ p["out"] + np.repeat(p["pairs"], WINDOW, axis=0)
+        made = np.c_[x @ p["read"], np.ones(len(x), np.float32)]  # query, key and value
+        alone = x @ p["out"] + np.repeat(self.pairs, WINDOW, axis=0)
         turn = p["mix"] @ p["out"]
         weights = np.empty((CHUNK, WINDOW, WINDOW), np.float32)
         found = [np.zeros(0, np.float32)]
@@ -119,66 +124,106 @@ class Attention:
             found.append(hit - np.log(np.exp(logits, out=logits).sum(1)))
         return np.concatenate(found)
 
-    def gradient(self, classes: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> tuple[float, dict[str, np.ndarray]]:
-        """Mean loss over the scored targets, and its slope for each parameter."""
-        p, f, size = self.p, self._read(classes), len(self.p["embed"])
-        logits = f["state"] @ p["out"] + p["pairs"][classes]
-        logits -= logits.max(2, keepdims=True)
-        np.exp(logits, out=logits)
-        logits /= logits.sum(2, keepdims=True)
-        hit = np.take_along_axis(logits, targets[:, :, None], 2)[:, :, 0]
-        loss = -float(np.log(np.maximum(hit[scored], 1e-30)).mean())
-        np.put_along_axis(logits, targets[:, :, None], (hit - 1)[:, :, None], 2)
-        slope = logits * (scored[:, :, None] / np.float32(scored.sum()))
-        one_hot = np.zeros((classes.size, size), np.float32)
-        one_hot[np.arange(classes.size), classes.ravel()] = 1
-        g = {"out": flat(f["state"]).T @ flat(slope), "pairs": one_hot.T @ flat(slope)}
-        state = slope @ p["out"].T
-        g["mix"] = flat(f["read"]).T @ flat(state)
-        read = state @ p["mix"].T
-        value = f["weights"].swapaxes(1, 2) @ read
-        weights = read @ f["v"].swapaxes(1, 2)
-        weights = f["weights"] * (weights - (weights * f["weights"]).sum(2, keepdims=True)) / np.float32(WIDTH**0.5)
-        query, key = weights @ f["k"], weights.swapaxes(1, 2) @ f["q"]
-        x = state + query @ p["query"].T + key @ p["key"].T + value @ p["value"].T
-        g |= {n: flat(f["x"]).T @ flat(d) for n, d in (("query", query), ("key", key), ("value", value))}
-        return loss, g | {"embed": one_hot.T @ flat(x), "place": x.sum(0)}
+    def gradient(self, classes: np.ndarray, targets: np.ndarray) -> np.ndarray:
+        """Slope of the mean loss for each weight; targets below zero do not count.
+
+        Attention weights stay unscaled: a column of ones beside the values sums
+        them on the way in, and takes off the mean slope on the way back.
+        """
+        p, last, wanted = self.p, classes.ravel(), targets.ravel()
+        x = flat(p["embed"].take(classes, axis=0) + p["place"])
+        made = np.empty((len(classes), WINDOW, 3 * WIDTH + 1), np.float32)
+        made[:, :, :-1] = (x @ p["read"]).reshape(len(classes), WINDOW, -1)
+        made[:, :, -1] = 1
+        query, key, value = made[:, :, :WIDTH], made[:, :, WIDTH : 2 * WIDTH], made[:, :, 2 * WIDTH :]
+        weights = query @ key.swapaxes(1, 2)
+        np.exp(weights, out=weights)
+        weights *= SEEN
+        mixed = weights @ value
+        scale = 1 / mixed[:, :, -1:]
+        read = mixed[:, :, :-1] * scale
+        state = x + flat(read) @ p["mix"]
+        slope = state @ p["out"]
+        slope += self.pairs.take(last, axis=0)
+        np.exp(slope, out=slope)
+        counted = np.flatnonzero(wanted >= 0)
+        share = np.float32(1 / len(counted))
+        slope *= ((wanted >= 0) * share / np.einsum("ij->i", slope))[:, None].astype(np.float32)
+        slope[counted, wanted[counted]] -= share
+
+        g = {"out": state.T @ slope}
+        to_state = slope @ p["out"].T
+        g["mix"] = flat(read).T @ to_state
+        to_mixed = np.empty_like(mixed)
+        np.multiply((to_state @ p["mix"].T).reshape(read.shape), scale, out=to_mixed[:, :, :-1])
+        to_mixed[:, :, -1] = -np.einsum("ijk,ijk->ij", to_mixed[:, :, :-1], read)
+        to_weights = to_mixed @ value.swapaxes(1, 2)
+        to_weights *= weights
+        to_made = np.concatenate([to_weights @ key, to_weights.swapaxes(1, 2) @ query, weights.swapaxes(1, 2) @ to_mixed[:, :, :-1]], 2)
+        g["read"] = x.T @ flat(to_made)
+        to_x = to_state + flat(to_made) @ p["read"].T
+        one_hot = np.eye(len(self.pairs), dtype=np.float32).take(last, axis=0)
+        g["embed"], g["place"] = one_hot.T @ to_x, to_x.reshape(len(classes), -1).sum(0)
+        return np.concatenate([g[n].ravel() for n in self.shapes])
+
+    def learn(self, texts: Iterable[np.ndarray], start: int, rate: float) -> int:
+        """Predict every class of every text once, with Adam; returns how many there were."""
+        mean, spread, step, seen = np.zeros_like(self.weights), np.zeros_like(self.weights), 0, 0
+        for classes, targets in shuffled(lesson(ids, start) for ids in texts):
+            step += 1
+            slope = self.gradient(classes, targets)
+            mean += np.float32(0.1) * (slope - mean)
+            spread += np.float32(0.01) * (slope * slope - spread)
+            now = rate * min(1, step / 10) / (1 + step / 300) ** 0.5 / (1 - 0.9**step)
+            self.weights -= np.float32(now) * mean / (np.sqrt(spread / np.float32(1 - 0.99**step)) + np.float32(1e-8))
+            seen += int((targets >= 0).sum())
+        return seen
 
 
 class SubwordShares:
     """Probability of a subword given its class and the subword before.
 
-    Pair counts sit in a table of fixed size; of pairs that share a slot the
-    most frequent stays, and the others fall back to the subword's own share.
+    Counts of frequent pairs sit in a table of fixed size, and in a short list
+    where two pairs share a slot. Any other pair is scored as if it never
+    occurred, and reported, so that its count can be added.
     """
 
-    def __init__(self, classes: np.ndarray, counts: np.ndarray, pairs: np.ndarray, pair_counts: np.ndarray, weight: float = 4.0):
-        self.classes, self.weight, self.size = classes, np.float32(weight), len(classes)
+    def __init__(self, classes: np.ndarray, counts: np.ndarray, after: np.ndarray, pairs: np.ndarray, pair_counts: np.ndarray, weight: float = 4.0):
+        """`after[a, c]` counts how often class c follows subword a."""
+        self.classes, self.size, self.after = classes, len(classes), after.astype(np.float32)
         total = np.bincount(classes, counts + 0.5)
-        self.share = ((counts + 0.5) / total[classes]).astype(np.float32)
-        order = np.lexsort((pairs, pair_counts))
+        self.weight, self.share = np.float32(weight), (weight * (counts + 0.5) / total[classes]).astype(np.float32)
+        order = np.lexsort((pairs, pair_counts))  # of pairs that meet in a slot the most frequent stays
         pairs, pair_counts = pairs[order].astype(np.uint32), pair_counts[order].astype(np.float32)
         self.keys, self.counts = np.full(PAIR_SLOTS, 0xFFFFFFFF, np.uint32), np.zeros(PAIR_SLOTS, np.float32)
         self.keys[self._slot(pairs)] = pairs
         kept = self.keys[self._slot(pairs)] == pairs
-        pairs, pair_counts = pairs[kept], pair_counts[kept]
-        self.counts[self._slot(pairs)] = pair_counts
-        self.groups = int(classes.max()) + 1
-        after = (pairs // self.size).astype(np.int64) * self.groups + classes[pairs % self.size]
-        self.after = np.bincount(after, pair_counts, self.size * self.groups).astype(np.float32)
+        self.counts[self._slot(pairs[kept])] = pair_counts[kept]
+        spare = np.flatnonzero(~kept)
+        spare = spare[np.argsort(pairs[spare])]
+        self.spare_keys, self.spare_counts = np.append(pairs[spare], np.uint32(0xFFFFFFFF)), np.append(pair_counts[spare], np.float32(0))
 
     @staticmethod
     def _slot(pairs: np.ndarray) -> np.ndarray:
         return (pairs * np.uint32(2654435761)) >> np.uint32(32 - (PAIR_SLOTS.bit_length() - 1))
 
-    def log_probabilities(self, ids: np.ndarray, start: int) -> np.ndarray:
+    def log_probabilities(self, ids: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Natural log of each probability; the pairs without a count here, and the share each has without it.
+
+        A pair that occurs n times adds log(1 + n / share).
+        """
         after_start = np.concatenate([[start], ids]).astype(np.uint32)
         before = after_start[:-1]
         pairs = before * np.uint32(self.size) + after_start[1:]
-        slot = self._slot(pairs)
-        seen = np.where(self.keys[slot] == pairs, self.counts[slot], np.float32(0))
-        after = self.after[before.astype(np.int64) * self.groups + self.classes[ids]]
-        return np.log((seen + self.weight * self.share[ids]) / (after + self.weight))
+        slot, share = self._slot(pairs), self.share[ids]
+        found = self.keys[slot] == pairs
+        seen = np.where(found, self.counts[slot], np.float32(0))
+        rare = np.flatnonzero(~found)
+        place = self.spare_keys.searchsorted(pairs[rare])
+        listed = self.spare_keys[place] == pairs[rare]
+        seen[rare[listed]] = self.spare_counts[place[listed]]
+        rare = rare[~listed]
+        return np.log((seen + share) / (self.after[before, self.classes[ids]] + self.weight)), pairs[rare], share[rare]
 
 
 def cut(ids: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -191,24 +236,28 @@ def cut(ids: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return padded[places], padded[places + 1], scored
 
 
-def train(texts: list[np.ndarray], start: int, size: int, epochs: int = 2, batch: int = 48) -> Attention:
-    """Fit on the class sequences of sample texts with Adam; the last steps are the smallest."""
-    pairs = np.zeros((size, size))
-    for ids in texts:
-        np.add.at(pairs, (np.r_[start, ids[:-1]].astype(np.int64), ids), 1)
-    model, rng = Attention(pairs), np.random.default_rng(0)
-    if not texts:
-        return model
-    inputs, targets, scored = (np.concatenate(parts) for parts in zip(*(cut(ids, start) for ids in texts)))
-    mean = {n: np.zeros_like(v) for n, v in model.p.items()}
-    spread = {n: np.zeros_like(v) for n, v in model.p.items()}
-    order = np.concatenate([rng.permutation(len(inputs)) for _ in range(epochs)])
-    steps = np.array_split(order, -(-len(order) // batch))
-    for step, chosen in enumerate(steps, 1):
-        _, slopes = model.gradient(inputs[chosen], targets[chosen], scored[chosen])
-        rate = 0.01 * min(1, step / 50) * (1 - 0.95 * step / len(steps))
-        for name, slope in slopes.items():
-            mean[name] += 0.1 * (slope - mean[name])
-            spread[name] += 0.01 * (slope**2 - spread[name])
-            model.p[name] -= (rate * mean[name] / (1 - 0.9**step) / (np.sqrt(spread[name] / (1 - 0.99**step)) + 1e-8)).astype(np.float32)
-    return model
+def lesson(ids: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray]:
+    """Windows side by side over one text: inputs (from the start symbol on) and targets, -1 past its end."""
+    rows = -(-len(ids) // WINDOW)
+    inputs, targets = np.full(rows * WINDOW, start, np.int64), np.full(rows * WINDOW, -1, np.int64)
+    inputs[1 : len(ids)], targets[: len(ids)] = ids[:-1], ids
+    return inputs.reshape(rows, WINDOW), targets.reshape(rows, WINDOW)
+
+
+def shuffled(lessons: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Steps of at most STEP windows that mix the texts read shortly before; no window is left out."""
+    rng, held, rows = np.random.default_rng(0), [], 0
+
+    def steps() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        inputs, targets = (np.concatenate(part) for part in zip(*held))
+        for chosen in np.array_split(rng.permutation(rows), -(-rows // STEP)):
+            yield inputs[chosen], targets[chosen]
+
+    for one in lessons:
+        held.append(one)
+        rows += len(one[0])
+        if rows >= SHUFFLED:
+            yield from steps()
+            held, rows = [], 0
+    if rows:
+        yield from steps()

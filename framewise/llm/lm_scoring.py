@@ -1,15 +1,17 @@
 """Score whole texts with a language model that the same corpus trains.
 
 Counts of words, subwords and neighbouring subwords come from every training
-document. The attention model itself learns from a sample of them. Each text is
-then scored once, in overlapping windows, next to a plain word-frequency score.
-Only the most frequent words travel to every task; the others meet their counts
-in a join.
+document, and the attention model learns from all of them: tasks train on
+their own documents, and the mean of their weights goes on. Each text is then
+scored once, in overlapping windows, next to a plain word-frequency score. Only
+the most frequent words and pairs of subwords travel to every task; the others
+meet their counts in a join.
 """
 
 from __future__ import annotations
 
 import base64
+import copy
 from array import array
 from collections import Counter
 from collections.abc import Iterator
@@ -28,7 +30,10 @@ from framewise.llm.common import Memo, read_table, settle, utf8, words
 FOLDS, HELD_OUT_FOLD = 7, 2
 FREQUENT_WORDS = 200_000  # words whose counts are sent to every task
 FREQUENT_PAIRS = 1_000_000  # pairs of subwords whose counts are
-SAMPLE_DOCUMENTS = 1_500  # training documents that the attention weights learn from, about
+LESSONS = (0, 1, 4, 16)  # sixteenths of the training documents; weights are averaged at each bound
+LEARNING_RATE = 0.01
+LEAST_READ = 3_000_000  # subwords to learn from in all; a smaller corpus is read up to four times
+TASK_SUBWORDS = 1_000_000  # subwords that a task learns from before its weights count, about, where there are as many
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 KEPT_WORDS = 1_000_000  # distinct words that a Python worker remembers
 WORD, SUBWORD, PAIR = 0, 1, 2
@@ -129,8 +134,8 @@ class Scorer:
             # log10(count + 1) of a frequent word, else NaN
             self.logs = Memo(lambda word: by_key.get(word_key(word), np.nan), KEPT_WORDS)
 
-    def score(self, texts: list[list[bytes]]) -> np.ndarray:
-        """log10 probability of each text, given as its words."""
+    def score(self, texts: list[list[bytes]]) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+        """log10 probability of each text, given as its words; its rare pairs, and their shares without their counts."""
         units = subwords(self.rank_file)
         units.known.trim()
         ids = [units.encode(t) for t in texts]
@@ -138,29 +143,72 @@ class Scorer:
         parts = [attention.cut(classes[i], classes[start]) for i in ids]
         by_class = self.model.log_probabilities(*(np.concatenate(p) for p in zip(*parts)))
         firsts = np.cumsum([0, *map(len, ids[:-1])])
-        within = [self.shares.log_probabilities(i, start).sum(dtype=np.float64) for i in ids]
-        return (np.add.reduceat(by_class.astype(np.float64), firsts) + within) / np.log(10)
+        within, pairs, shares = zip(*(self.shares.log_probabilities(i, start) for i in ids))
+        sums = [w.sum(dtype=np.float64) for w in within]
+        return (np.add.reduceat(by_class.astype(np.float64), firsts) + sums) / np.log(10), list(pairs), list(shares)
+
+
+def learn(texts: DataFrame, size: int, rank_file: bytes, classes: np.ndarray, model: attention.Attention) -> int:
+    """Train on all of `texts`, which hold `size` subwords; returns how many were read.
+
+    Each task starts from the weights so far; their mean, by subwords read, replaces them.
+    """
+    start, read_in_all = subwords(rank_file).end, 0
+    times = min(4, -(-LEAST_READ // max(1, size)))
+    turn = F.pmod(F.xxhash64("doc_id"), F.lit(LESSONS[-1]))
+    for first, end in [*zip(LESSONS, LESSONS[1:])] * times:
+        known = texts.sparkSession.sparkContext.broadcast((classes, model))
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            classes, shared = known.value
+            own = copy.deepcopy(shared)  # a Python worker keeps the broadcast for its next task
+            units = subwords(rank_file)
+
+            def read() -> Iterator[np.ndarray]:
+                for batch in batches:
+                    units.known.trim()
+                    for text in utf8(batch, "text"):
+                        yield classes[units.encode(words(text.lower()))]
+
+            seen = own.learn(read(), classes[start], LEARNING_RATE)
+            if seen:
+                weights = own.weights.astype(np.float64)
+                yield pa.record_batch([pa.array(np.arange(len(weights))), pa.array(weights * seen), pa.array(np.full(len(weights), seen))], ["place", "weight", "seen"])
+
+        tasks = max(1, size * (end - first) // LESSONS[-1] // TASK_SUBWORDS)
+        lesson = texts.where((turn >= first) & (turn < end)).select("text").coalesce(tasks)
+        learned = lesson.mapInArrow(run, "place long, weight double, seen long").groupBy("place").agg((F.sum("weight") / F.sum("seen")).alias("weight"), F.sum("seen").alias("seen")).toArrow()
+        model.weights[learned.column("place").to_numpy()] = learned.column("weight").to_numpy()
+        read_in_all += learned.column("seen")[0].as_py() if len(learned) else 0
+        known.destroy()
+    return read_in_all
 
 
 def train(texts: DataFrame, counts: DataFrame, rank_file: bytes) -> Scorer:
-    """Fit classes and attention on about SAMPLE_DOCUMENTS of `texts`; take all shares from `counts`."""
+    """Fit classes, attention and shares on all of `texts`, whose counts are `counts`.
+
+    What comes to the driver is bounded by the number of subwords.
+    """
     units = subwords(rank_file)
     size = units.end + 1
-    single, pairs, frequent = _top(counts, SUBWORD, size), _top(counts, PAIR, FREQUENT_PAIRS), _top(counts, WORD, FREQUENT_WORDS)
+    single, frequent_pairs, frequent = _top(counts, SUBWORD, size), _top(counts, PAIR, FREQUENT_PAIRS), _top(counts, WORD, FREQUENT_WORDS)
     total = np.zeros(size)
     total[single[0]] = single[1]
-    share = SAMPLE_DOCUMENTS / max(1, total[units.end])
-    drawn = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1e6).select("text")
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = [subwords(rank_file).encode(words(t.lower())).astype(np.uint16).tobytes() for t in utf8(batch, "text")]
-            yield pa.record_batch([pa.array(ids, pa.binary())], ["ids"])
-
-    sample = [np.frombuffer(v.as_buffer(), np.uint16).astype(np.int64) for v in drawn.mapInArrow(run, "ids binary").toArrow().column("ids")]
-    classes = attention.subword_classes(total, sample)
-    model = attention.train([classes[i] for i in sample], classes[units.end], attention.SINGLE + attention.GROUPED)
-    return Scorer(rank_file, model, attention.SubwordShares(classes, total, *pairs), frequent)
+    pairs = counts.where(F.col("kind") == PAIR).select(F.expr(f"key div {size}").alias("before"), (F.col("key") % size).alias("after"), "n")
+    top = attention.frequent_subwords(total).tolist()
+    company = pairs.where(F.col("before").isin(top) | F.col("after").isin(top)).toArrow()
+    classes = attention.subword_classes(total, *(company.column(c).to_numpy() for c in ("before", "after", "n")))
+    groups = attention.SINGLE + attention.GROUPED
+    of_class = texts.sparkSession.createDataFrame(pa.table({"after": np.arange(size), "class": classes}))
+    place = F.col("before") * groups + F.col("class")
+    followed = pairs.join(F.broadcast(of_class), "after").groupBy(place.alias("place")).agg(F.sum("n").alias("n")).toArrow()
+    after = np.zeros(size * groups)
+    after[followed.column("place").to_numpy()] = followed.column("n").to_numpy()
+    after = after.reshape(size, groups)
+    class_pairs = np.stack([np.bincount(classes, after[:, c], groups) for c in range(groups)], 1)
+    model = attention.Attention(class_pairs)
+    learn(texts, int(total.sum()), rank_file, classes, model)
+    return Scorer(rank_file, model, attention.SubwordShares(classes, total, after, *frequent_pairs), frequent)
 
 
 def score_documents(docs: DataFrame, rank_file: bytes) -> DataFrame:
@@ -190,33 +238,44 @@ def score_documents(docs: DataFrame, rank_file: bytes) -> DataFrame:
                 closed = [[*t, END_WORD] for t in texts]
                 logs = [np.fromiter(map(own.logs.__getitem__, t), np.float64, len(t)) for t in closed]
                 rare = [Counter(t[i] for i in np.flatnonzero(np.isnan(v))) for t, v in zip(closed, logs)]
+                scores, pairs, shares = own.score(texts)
                 columns = [
                     part.column("doc_id"), part.column("held_out"), part.column("row"),
                     pa.array([len(v) for v in logs], pa.int64()),
                     pa.array([int((v > 0).sum()) for v in logs], pa.int64()),
                     pa.array([float(np.nansum(v)) for v in logs]),
-                    pa.array(own.score(texts)),
+                    pa.array(scores),
                     pa.array([[word_key(w) for w in r] for r in rare], pa.list_(pa.int64())),
                     pa.array([list(r.values()) for r in rare], pa.list_(pa.int32())),
+                    pa.array([p.astype(np.int64) for p in pairs], pa.list_(pa.int64())),
+                    pa.array(shares, pa.list_(pa.float32())),
                 ]
-                yield pa.record_batch(columns, ["doc_id", "held_out", "row", "n_tokens", "n_known", "logs", "score", "rare", "times"])
+                yield pa.record_batch(columns, ["doc_id", "held_out", "row", "n_tokens", "n_known", "logs", "score", "rare", "times", "pairs", "shares"])
 
     kind = slim.schema["doc_id"].dataType.simpleString()
-    shape = f"doc_id {kind}, held_out boolean, row long, n_tokens long, n_known long, logs double, score double, rare array<long>, times array<int>"
+    shape = f"doc_id {kind}, held_out boolean, row long, n_tokens long, n_known long, logs double, score double, rare array<long>, times array<int>, pairs array<long>, shares array<float>"
     numbered = slim.withColumn("row", F.monotonically_increasing_id())
     scored = settle(numbered.mapInArrow(run, shape), "scores")
-    met = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("w")).select("row", F.col("w.rare").alias("key"), "w.times")
-    known = met.join(of_words.select("key", "n"), "key").groupBy("row").agg(
-        F.sum("times").alias("more_known"), F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("more_logs")
+    rare_words = scored.select("row", F.explode(F.arrays_zip("rare", "times")).alias("w")).select(
+        "row", F.lit(WORD).alias("kind"), F.col("w.rare").alias("key"), "w.times", F.lit(None).cast("float").alias("share")
+    )
+    rare_pairs = scored.select("row", F.explode(F.arrays_zip("pairs", "shares")).alias("p")).select(
+        "row", F.lit(PAIR).alias("kind"), F.col("p.pairs").alias("key"), F.lit(1).alias("times"), F.col("p.shares").alias("share")
+    )
+    is_word = F.col("kind") == WORD
+    known = rare_words.unionAll(rare_pairs).join(counts, ["kind", "key"]).groupBy("row").agg(
+        F.sum(F.when(is_word, F.col("times"))).alias("more_known"),
+        F.sum(F.when(is_word, F.col("times") * F.log10(F.col("n") + 1))).alias("more_logs"),
+        F.sum(F.when(~is_word, F.log10(1 + F.col("n") / F.col("share")))).alias("more_score"),
     )
     zero = F.lit(0)
     logs = F.col("logs") + F.coalesce("more_logs", zero)
-    return scored.drop("rare", "times").join(known, "row", "left").select(
+    return scored.drop("rare", "times", "pairs", "shares").join(known, "row", "left").select(
         "doc_id", "held_out", "n_tokens",
         (F.col("n_known") + F.coalesce("more_known", zero)).alias("n_known"),
         F.lit(tokens).cast("long").alias("train_tokens"),
         (logs - F.col("n_tokens") * F.log10(F.lit(float(tokens + distinct + 1)))).alias("base_score"),
-        "score",
+        (F.col("score") + F.coalesce("more_score", zero)).alias("score"),
     )
 
 

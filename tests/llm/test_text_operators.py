@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from framewise.llm import (
+    attention,
     byte_bpe,
     components,
     decontamination,
@@ -376,6 +377,51 @@ def test_word_scores_match_brute_force_and_model_is_finite(spark, monkeypatch):
         assert r.base_score == pytest.approx(base) and r.score < 0 and math.isfinite(r.score)
 
 
+@needs_tokenizers
+def test_model_counts_every_pair_of_subwords(spark, monkeypatch):
+    """Scores do not depend on how many pairs travel to the tasks and how many meet their counts in the join."""
+    docs = table(spark, [(i, prose(i, 60)) for i in range(40)] + [(100, None), (101, "UNSEEN words")])
+    every = {r.doc_id: r.score for r in lm_scoring.score_documents(docs, byte_bpe.read_ranks()).collect()}
+    monkeypatch.setattr(lm_scoring, "FREQUENT_PAIRS", 5)
+    few = {r.doc_id: r.score for r in lm_scoring.score_documents(docs, byte_bpe.read_ranks()).collect()}
+    assert few == pytest.approx(every, rel=1e-5)
+
+
+@needs_tokenizers
+def test_attention_learns_from_every_document(spark, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "TASK_SUBWORDS", 20_000)  # several tasks, whose weights are averaged
+    monkeypatch.setattr(lm_scoring, "LEAST_READ", 1)
+    texts = [prose(i, 40) for i in range(3_200)]
+    docs, ranks = table(spark, [*enumerate(texts)]).repartition(6), byte_bpe.read_ranks()
+    units = lm_scoring.subwords(ranks)
+    ids = [units.encode(t.encode().split()) for t in texts]
+    classes = np.arange(units.end + 1) % 64
+    model = attention.Attention(np.ones((64, 64)))
+    windows = [np.concatenate(p) for p in zip(*(attention.cut(classes[i], classes[units.end]) for i in ids))]
+    before = model.log_probabilities(*windows).mean()
+    assert lm_scoring.learn(docs, sum(map(len, ids)), ranks, classes, model) == sum(map(len, ids))
+    assert model.log_probabilities(*windows).mean() > before + 0.5
+
+
+def test_attention_slopes_match_differences():
+    draw = np.random.default_rng(0)
+    model = attention.Attention(draw.integers(0, 9, (64, 64)))
+    model.weights = draw.normal(scale=0.2, size=model.weights.shape).astype(np.float32)
+    texts = [draw.integers(0, 64, n) for n in (1, 31, 32, 33, 100)]
+    inputs, targets = (np.concatenate(p) for p in zip(*(attention.lesson(t, 0) for t in texts)))
+    assert (targets >= 0).sum() == sum(map(len, texts))
+    slope, at = model.gradient(inputs, targets), model.weights
+
+    def loss(weights: np.ndarray) -> float:
+        model.weights = weights
+        return -model.log_probabilities(inputs, np.maximum(targets, 0), targets >= 0).mean(dtype=float)
+
+    for name, part in model.named(np.arange(len(at))).items():
+        step = np.zeros_like(at)
+        step[part.ravel()] = slope[part.ravel()] / np.linalg.norm(slope[part.ravel()]) * 0.02
+        assert (loss(at + step) - loss(at - step)) / 2 == pytest.approx(float(slope @ step), rel=0.02), name
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert substring_dedup.remove_repeated_passages(none).count() == 0
