@@ -10,7 +10,7 @@ train at once, each on its own texts; the mean of what they learn is the model.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -21,8 +21,9 @@ WIDTH = 16
 SINGLE, GROUPED = 32, 32  # classes of one subword, classes of many
 MASK = np.triu(np.full((WINDOW, WINDOW), -1e9, np.float32), 1)
 SEEN = np.tril(np.ones((WINDOW, WINDOW), np.float32))
-CHUNK = 128  # windows scored together, few enough to stay in the processor's cache
+CHUNK = 64  # windows scored together, few enough to stay in the processor's cache
 PAIR_SLOTS = 1 << 21
+ALL = np.ones((WINDOW, WIDTH), np.float32)  # weights @ ALL: their sum, once for each value they mix
 STEP = 48  # windows that one training step reads
 SHUFFLED = 32 * STEP  # windows that are shuffled together before their steps
 
@@ -74,6 +75,16 @@ def flat(a: np.ndarray) -> np.ndarray:
     return a.reshape(-1, a.shape[-1])
 
 
+def turned(a: np.ndarray) -> np.ndarray:
+    """Each matrix of a stack transposed, in an order of memory that multiplies fast."""
+    return np.ascontiguousarray(a.swapaxes(1, 2))
+
+
+def summed(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """a.T @ b for many rows, eight blocks of them apart, which the processor's cache holds."""
+    return (a.reshape(8, -1, a.shape[-1]).swapaxes(1, 2) @ b.reshape(8, -1, b.shape[-1])).sum(0)
+
+
 class Attention:
     """Predicts class t + 1 from classes up to t within a window.
 
@@ -95,75 +106,84 @@ class Attention:
         return self.named(self.weights)
 
     def named(self, values: np.ndarray) -> dict[str, np.ndarray]:
-        ends = np.cumsum([a * b for a, b in self.shapes.values()])
-        return {n: part.reshape(shape) for (n, shape), part in zip(self.shapes.items(), np.split(values, ends[:-1]))}
+        parts, at = {}, 0
+        for name, (rows, columns) in self.shapes.items():
+            parts[name] = values[at : at + rows * columns].reshape(rows, columns)
+            at += rows * columns
+        return parts
 
     def log_probabilities(self, classes: np.ndarray, targets: np.ndarray, scored: np.ndarray) -> np.ndarray:
         """Natural log probability of each target that `scored` marks, in reading order.
 
         What a class gives at a place of the window does not depend on the text,
-        so it is looked up. A column of ones sums the weights while they mix.
+        so it is looked up.
+        Windows that score none of their first places ask from the later ones only.
         """
         p = self.p
         x = (p["embed"][:, None] + p["place"]).reshape(-1, WIDTH)
-        made = np.c_[x @ p["read"], np.ones(len(x), np.float32)]  # query, key and value
+        made = x @ p["read"]  # query, key and value
         alone = x @ p["out"] + np.repeat(self.pairs, WINDOW, axis=0)
-        turn = p["mix"] @ p["out"]
-        weights = np.empty((CHUNK, WINDOW, WINDOW), np.float32)
-        found = [np.zeros(0, np.float32)]
-        for at in range(0, len(classes), CHUNK):
-            looked_up, marked = classes[at : at + CHUNK] * WINDOW + np.arange(WINDOW), scored[at : at + CHUNK]
-            part, w = made.take(looked_up, axis=0), weights[: len(marked)]
-            np.matmul(part[:, :, :WIDTH], part[:, :, WIDTH : 2 * WIDTH].swapaxes(1, 2), out=w)
-            np.exp(w, out=w)
-            w *= SEEN
-            mixed = (w @ part[:, :, 2 * WIDTH :])[marked]
-            logits = (mixed[:, :-1] / mixed[:, -1:]) @ turn
-            logits += alone.take(looked_up[marked], axis=0)
-            hit = logits[np.arange(len(logits)), targets[at : at + CHUNK][marked]]
-            found.append(hit - np.log(np.exp(logits, out=logits).sum(1)))
-        return np.concatenate(found)
+        turn, ones = p["mix"] @ p["out"], np.ones(len(self.pairs), np.float32)
+        found, late = np.empty(classes.shape, np.float32), WINDOW - FRESH
+        whole = scored[:, :late].any(1)
+        for first, rows in ((0, np.flatnonzero(whole)), (late, np.flatnonzero(~whole))):
+            for at in range(0, len(rows), CHUNK):
+                chosen = rows[at : at + CHUNK]
+                looked_up = classes[chosen] * WINDOW + np.arange(WINDOW)
+                part, asked = made.take(looked_up, axis=0), looked_up[:, first:]
+                weights = part[:, first:, :WIDTH] @ turned(part[:, :, WIDTH : 2 * WIDTH])
+                np.exp(weights, out=weights)
+                weights *= SEEN[first:]
+                read = weights @ part[:, :, 2 * WIDTH :]
+                read /= weights @ ALL
+                logits = flat(read @ turn)
+                logits += alone.take(asked.ravel(), axis=0)
+                hit = logits[np.arange(len(logits)), targets[chosen, first:].ravel()]
+                found[chosen, first:] = (hit - np.log(np.exp(logits, out=logits) @ ones)).reshape(asked.shape)
+        return found[scored]
 
     def gradient(self, classes: np.ndarray, targets: np.ndarray) -> np.ndarray:
         """Slope of the mean loss for each weight; targets below zero do not count.
 
-        Attention weights stay unscaled: a column of ones beside the values sums
-        them on the way in, and takes off the mean slope on the way back.
+        Attention weights stay unscaled; what they mix is divided by their sum.
         """
         p, last, wanted = self.p, classes.ravel(), targets.ravel()
         x = flat(p["embed"].take(classes, axis=0) + p["place"])
-        made = np.empty((len(classes), WINDOW, 3 * WIDTH + 1), np.float32)
-        made[:, :, :-1] = (x @ p["read"]).reshape(len(classes), WINDOW, -1)
-        made[:, :, -1] = 1
+        made = (p["embed"] @ p["read"]).take(classes, axis=0)
+        made += p["place"] @ p["read"]
         query, key, value = made[:, :, :WIDTH], made[:, :, WIDTH : 2 * WIDTH], made[:, :, 2 * WIDTH :]
-        weights = query @ key.swapaxes(1, 2)
+        weights = query @ turned(key)
         np.exp(weights, out=weights)
         weights *= SEEN
-        mixed = weights @ value
-        scale = 1 / mixed[:, :, -1:]
-        read = mixed[:, :, :-1] * scale
-        state = x + flat(read) @ p["mix"]
-        slope = state @ p["out"]
+        total = weights @ ALL
+        read = weights @ value
+        read /= total
+        state = flat(read) @ p["mix"]
+        state += x
+        slope = flat(state.reshape(read.shape) @ p["out"])
         slope += self.pairs.take(last, axis=0)
         np.exp(slope, out=slope)
-        counted = np.flatnonzero(wanted >= 0)
-        share = np.float32(1 / len(counted))
-        slope *= ((wanted >= 0) * share / np.einsum("ij->i", slope))[:, None].astype(np.float32)
-        slope[counted, wanted[counted]] -= share
+        sums, counted = slope @ np.ones(len(self.pairs), np.float32), wanted >= 0
+        slope.reshape(-1)[np.arange(len(last)) * len(self.pairs) + np.maximum(wanted, 0)] -= sums
+        slope *= (counted / (sums * np.float32(counted.sum())))[:, None]
 
-        g = {"out": state.T @ slope}
+        g = {"out": summed(state, slope)}
         to_state = slope @ p["out"].T
-        g["mix"] = flat(read).T @ to_state
-        to_mixed = np.empty_like(mixed)
-        np.multiply((to_state @ p["mix"].T).reshape(read.shape), scale, out=to_mixed[:, :, :-1])
-        to_mixed[:, :, -1] = -np.einsum("ijk,ijk->ij", to_mixed[:, :, :-1], read)
-        to_weights = to_mixed @ value.swapaxes(1, 2)
+        g["mix"] = summed(read, to_state)
+        to_mixed = (to_state @ p["mix"].T).reshape(read.shape)
+        to_mixed /= total
+        to_weights = to_mixed @ turned(value)
+        to_weights -= (to_mixed * read) @ ALL[:WIDTH, :1]
         to_weights *= weights
-        to_made = np.concatenate([to_weights @ key, to_weights.swapaxes(1, 2) @ query, weights.swapaxes(1, 2) @ to_mixed[:, :, :-1]], 2)
-        g["read"] = x.T @ flat(to_made)
-        to_x = to_state + flat(to_made) @ p["read"].T
-        one_hot = np.eye(len(self.pairs), dtype=np.float32).take(last, axis=0)
-        g["embed"], g["place"] = one_hot.T @ to_x, to_x.reshape(len(classes), -1).sum(0)
+        to_made = np.empty((len(classes), WINDOW, 3 * WIDTH), np.float32)
+        np.matmul(to_weights, key, out=to_made[:, :, :WIDTH])
+        np.matmul(to_weights.swapaxes(1, 2), query, out=to_made[:, :, WIDTH : 2 * WIDTH])
+        np.matmul(weights.swapaxes(1, 2), to_mixed, out=to_made[:, :, 2 * WIDTH :])
+        g["read"] = summed(x, to_made)
+        to_x = flat(to_made) @ p["read"].T
+        to_x += to_state
+        g["embed"] = summed(to_x, np.eye(len(self.pairs), dtype=np.float32).take(last, axis=0)).T
+        g["place"] = to_x.reshape(len(classes), -1).sum(0)
         return np.concatenate([g[n].ravel() for n in self.shapes])
 
     def learn(self, texts: Iterable[np.ndarray], start: int, rate: float) -> int:
@@ -183,9 +203,9 @@ class Attention:
 class SubwordShares:
     """Probability of a subword given its class and the subword before.
 
-    Counts of frequent pairs sit in a table of fixed size, and in a short list
-    where two pairs share a slot. Any other pair is scored as if it never
-    occurred, and reported, so that its count can be added.
+    What a frequent pair gives sits beside the pair in a table of fixed size, and
+    in a short list where two pairs share a slot. Any other pair is scored as if
+    it never occurred, and reported, so that its count can be added.
     """
 
     def __init__(self, classes: np.ndarray, counts: np.ndarray, after: np.ndarray, pairs: np.ndarray, pair_counts: np.ndarray, weight: float = 4.0):
@@ -194,45 +214,57 @@ class SubwordShares:
         total = np.bincount(classes, counts + 0.5)
         self.weight, self.share = np.float32(weight), (weight * (counts + 0.5) / total[classes]).astype(np.float32)
         order = np.lexsort((pairs, pair_counts))  # of pairs that meet in a slot the most frequent stays
-        pairs, pair_counts = pairs[order].astype(np.uint32), pair_counts[order].astype(np.float32)
-        self.keys, self.counts = np.full(PAIR_SLOTS, 0xFFFFFFFF, np.uint32), np.zeros(PAIR_SLOTS, np.float32)
-        self.keys[self._slot(pairs)] = pairs
-        kept = self.keys[self._slot(pairs)] == pairs
-        self.counts[self._slot(pairs[kept])] = pair_counts[kept]
-        spare = np.flatnonzero(~kept)
-        spare = spare[np.argsort(pairs[spare])]
-        self.spare_keys, self.spare_counts = np.append(pairs[spare], np.uint32(0xFFFFFFFF)), np.append(pair_counts[spare], np.float32(0))
+        pairs = pairs[order].astype(np.uint32)
+        entries = self._entry(pairs, self._logs(pairs, pair_counts[order].astype(np.float32)))
+        self.table = np.full(PAIR_SLOTS, 0xFFFFFFFF << 32, np.uint64)
+        self.table[self._slot(pairs)] = entries
+        self.spare = np.append(np.sort(entries[self.table[self._slot(pairs)] != entries]), np.uint64(0xFFFFFFFF << 32))
 
     @staticmethod
     def _slot(pairs: np.ndarray) -> np.ndarray:
         return (pairs * np.uint32(2654435761)) >> np.uint32(32 - (PAIR_SLOTS.bit_length() - 1))
 
-    def log_probabilities(self, ids: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Natural log of each probability; the pairs without a count here, and the share each has without it.
+    @staticmethod
+    def _entry(pairs: np.ndarray, logs: np.ndarray) -> np.ndarray:
+        """A pair in the upper half of a number, and what it gives in the lower."""
+        return pairs.astype(np.uint64) << np.uint64(32) | logs.view(np.uint32)
+
+    def _logs(self, pairs: np.ndarray, seen: np.ndarray) -> np.ndarray:
+        """Natural log of the probability that each pair has if it occurs `seen` times."""
+        before, ids = np.divmod(pairs, np.uint32(self.size))
+        return np.log((seen + self.share[ids]) / (self.after[before, self.classes[ids]] + self.weight))
+
+    def log_probabilities(self, ids: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Natural log of each probability; places of the pairs without a count here, the pairs, and the share each has without it.
 
         A pair that occurs n times adds log(1 + n / share).
         """
         after_start = np.concatenate([[start], ids]).astype(np.uint32)
-        before = after_start[:-1]
-        pairs = before * np.uint32(self.size) + after_start[1:]
-        slot, share = self._slot(pairs), self.share[ids]
-        found = self.keys[slot] == pairs
-        seen = np.where(found, self.counts[slot], np.float32(0))
-        rare = np.flatnonzero(~found)
-        place = self.spare_keys.searchsorted(pairs[rare])
-        listed = self.spare_keys[place] == pairs[rare]
-        seen[rare[listed]] = self.spare_counts[place[listed]]
-        rare = rare[~listed]
-        return np.log((seen + share) / (self.after[before, self.classes[ids]] + self.weight)), pairs[rare], share[rare]
-
-
-def cut(ids: np.ndarray, start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Windows over one text: inputs (from the start symbol on), targets, and which to score."""
-    at, fresh = windows(len(ids))
+        pairs = after_start[:-1] * np.uint32(self.size) + after_start[1:]
+        entries = self.table.take(self._slot(pairs))
+        rare = np.flatnonzero((entries >> np.uint64(32)) != pairs)
+        listed = self.spare[self.spare.searchsorted(pairs[rare].astype(np.uint64) << np.uint64(32))]
+        entries[rare] = listed
+        logs = entries.astype(np.uint32).view(np.float32)
+        rare = rare[(listed >> np.uint64(32)) != pairs[rare]]
+        logs[rare] = self._logs(pairs[rare], np.float32(0))
+        return logs, rare, pairs[rare], self.share[ids[rare]]
+
+
+def cut(ids: np.ndarray, start: int, lengths: Sequence[int] | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows over texts: inputs (from the start symbol on), targets, and which to score.
+
+    `ids` is one text, or texts of the given lengths that each end in the start
+    symbol. What follows a text in its last window is never scored.
+    """
+    lengths = [len(ids)] if lengths is None else lengths
+    at, fresh = (np.concatenate(part) for part in zip(*map(windows, lengths)))
+    each = [len(windows(n)[0]) for n in lengths]
     padded = np.full(len(ids) + 1 + WINDOW, start, np.int64)
     padded[1 : len(ids) + 1] = ids
-    places = at[:, None] + np.arange(WINDOW)
-    scored = (np.arange(WINDOW) >= fresh[:, None]) & (places < len(ids))
+    left = np.repeat(lengths, each) - at
+    places = (at + np.repeat(np.cumsum(lengths) - lengths, each))[:, None] + np.arange(WINDOW)
+    scored = (np.arange(WINDOW) >= fresh[:, None]) & (np.arange(WINDOW) < left[:, None])
     return padded[places], padded[places + 1], scored
 
 

@@ -387,6 +387,31 @@ def test_model_counts_every_pair_of_subwords(spark, monkeypatch):
     assert few == pytest.approx(every, rel=1e-5)
 
 
+@needs_tokenizers
+def test_words_and_pairs_are_counted_from_encoded_texts(spark):
+    """Once a text is encoded, its subwords alone tell its words, those with Unicode spaces inside too."""
+    texts = [prose(i, 60) for i in range(30)] + [None, "", "Ab ba ab\u00a0ba \u00a0 x\u2003\u2003y ab\u00a0ba"]
+    ranks = byte_bpe.read_ranks()
+    units = lm_scoring.subwords(ranks)
+    tokens = [(t or "").lower().encode().split() for t in texts]
+    ids = [units.encode(t).tolist() for t in tokens]
+    counts = lm_scoring.corpus_counts(lm_scoring.encoded(table(spark, [*enumerate(texts)]), ranks), ranks).where("n > 0").collect()
+    found = {kind: sorted(r.n for r in counts if r.kind == kind) for kind in (lm_scoring.WORD, lm_scoring.SUBWORD, lm_scoring.PAIR)}
+    assert found[lm_scoring.WORD] == sorted(Counter(w for t in tokens for w in [*t, None]).values())
+    assert found[lm_scoring.SUBWORD] == sorted(Counter(i for t in ids for i in t).values())
+    assert found[lm_scoring.PAIR] == sorted(Counter(p for t in ids for p in zip([units.end, *t], t)).values())
+
+
+def test_windows_over_many_texts_score_as_over_one():
+    draw = np.random.default_rng(0)
+    model = attention.Attention(draw.integers(0, 9, (64, 64)))
+    model.weights = draw.normal(scale=0.2, size=model.weights.shape).astype(np.float32)
+    texts = [np.append(draw.integers(1, 64, n), 0) for n in (0, 1, 30, 31, 32, 55, 200)]
+    apart = np.concatenate([model.log_probabilities(*attention.cut(t, 0)) for t in texts])
+    joined = model.log_probabilities(*attention.cut(np.concatenate(texts), 0, [*map(len, texts)]))
+    assert joined == pytest.approx(apart, abs=1e-5) and len(joined) == sum(map(len, texts))
+
+
 @needs_tokenizers
 def test_attention_learns_from_every_document(spark, monkeypatch):
     monkeypatch.setattr(lm_scoring, "TASK_SUBWORDS", 20_000)  # several tasks, whose weights are averaged
